@@ -227,20 +227,15 @@ def top_price_quarters(spark: SparkSession, data_dir: str, k: int = 2) -> DataFr
 # ---------------------------------------------------------------------------
 
 def mv_generation_monthly_frame(wh: Warehouse) -> DataFrame:
-    t = wh.dim_time().select("period", "quarter")
-    f = wh.fact_generation().join(F.broadcast(t), "period", "left")
-    return f.groupBy("period", "year", "quarter", "fuel_type_id", "fuel_name", "fuel_category", "is_renewable").agg(
-        F.sum("net_generation_mwh").alias("total_generation_mwh"), F.count(F.lit(1)).alias("record_count"))
+    from gridwright.plans.loads import generation_summary
+
+    return generation_summary(wh.fact_generation(), wh.dim_time())
 
 
 def mv_retail_economic_frame(wh: Warehouse) -> DataFrame:
-    t = wh.dim_time().select("period", "quarter")
-    f = (wh.fact_energy_economy().join(F.broadcast(t), "period", "left")
-         .join(F.broadcast(wh.dim_sector()), "sector_id", "left"))
-    return f.groupBy("period", "year", "quarter", "sector_id", "sector_name").agg(
-        F.avg("price_cents_kwh").alias("avg_price_cents_kwh"), F.sum("retail_sales_mwh").alias("total_sales_mwh"),
-        F.sum("revenue_million_usd").alias("total_revenue_usd_mn"), F.avg("cpi_pct_yoy").alias("avg_cpi_pct_yoy"),
-        F.avg("gdp_current_usd_mn").alias("avg_gdp_usd_mn"), F.avg("unemployment_rate").alias("avg_unemployment_rate"))
+    from gridwright.plans.loads import retail_summary
+
+    return retail_summary(wh.fact_energy_economy(), wh.dim_time(), wh.dim_sector())
 
 
 def mv_generation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
