@@ -1,7 +1,391 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+"""Reference SQL (DuckDB dialect) stating what queries return, used to test the Spark plans.
 
-The raw tables are registered as views under their own names.  Each statement
-restates a query's definition independently of the Spark implementation.
+The raw tables are registered as views under their own names.  Each statement restates
+a query's definition independently of the Spark implementation: windows with
+row_number where the Spark plans use max_by aggregates, explicit calendars where the
+Spark plans compute ids arithmetically, and so on.  Shared steps are CTE fragments;
+every entry of QUERIES is one complete statement.
 """
 
-QUERIES: dict[str, str] = {}
+from __future__ import annotations
+
+# Plain decimal test and parse (trimmed text, optional sign, digits, fraction, exponent).
+_PLAIN = r"'[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
+
+
+def _num(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({x}), {_PLAIN}) THEN TRY_CAST(trim({x}) AS DOUBLE) END)"
+
+
+def _api_period(x: str) -> str:
+    t = f"trim({x})"
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}') "
+            f"AND TRY_CAST(split_part({t}, '-', 2) AS INT) BETWEEN 1 AND 12 "
+            f"THEN split_part({t}, '-', 1) || '-' || lpad(split_part({t}, '-', 2), 2, '0') END)")
+
+
+def _indicator_period(x: str) -> str:
+    t = f"trim({x})"
+    m = f"regexp_extract({t}, '^[0-9]{{4}}M([0-9]+)$', 1)"
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}M[0-9]{{1,2}}') AND TRY_CAST({m} AS INT) BETWEEN 1 AND 12 "
+            f"THEN substr({t}, 1, 4) || '-' || lpad({m}, 2, '0') "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}') AND TRY_CAST(substr({t}, 6, 2) AS INT) BETWEEN 1 AND 12 "
+            f"THEN {t} "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}(\\.0)?') THEN substr({t}, 1, 4) || '-01' END)")
+
+
+# Fuel code -> name / category / renewable flag; unknown codes are Other / Other / false.
+_FUEL_NAME = ("CASE fuel_type_id WHEN 'COL' THEN 'Coal' WHEN 'NG' THEN 'Natural Gas' WHEN 'NUC' THEN 'Nuclear' "
+              "WHEN 'WND' THEN 'Wind' WHEN 'SUN' THEN 'Solar' WHEN 'HYC' THEN 'Hydroelectric' "
+              "WHEN 'GEO' THEN 'Geothermal' WHEN 'OTH' THEN 'Other' ELSE 'Other' END")
+_FUEL_CATEGORY = ("CASE WHEN fuel_type_id IN ('COL', 'NG') THEN 'Fossil' WHEN fuel_type_id = 'NUC' THEN 'Nuclear' "
+                  "WHEN fuel_type_id IN ('WND', 'SUN', 'HYC', 'GEO') THEN 'Renewable' ELSE 'Other' END")
+_FUEL_RENEWABLE = "(fuel_type_id IN ('WND', 'SUN', 'HYC', 'GEO'))"
+
+_PARTS = ("CAST(substr(period, 1, 4) AS INT) AS year, CAST(substr(period, 6, 2) AS INT) AS month, "
+          "(CAST(substr(period, 6, 2) AS INT) - 1) // 3 + 1 AS quarter")
+
+CALENDAR_CTE = """
+dim_time AS (
+    SELECT strftime(d, '%Y-%m') AS period, CAST(row_number() OVER (ORDER BY d) AS INT) AS time_id,
+           CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, CAST(quarter(d) AS INT) AS quarter,
+           strftime(d, '%B') AS month_name
+    FROM range(TIMESTAMP '2022-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) t(d)
+),
+dim_sector AS (
+    SELECT * FROM (VALUES ('ALL', 'All Sectors'), ('RES', 'Residential'), ('COM', 'Commercial'),
+                          ('IND', 'Industrial')) s(sector_id, sector_name)
+)"""
+
+CLEAN_GENERATION_CTE = f"""
+ok_fetch AS (SELECT fetch_id, route, started_at FROM fetch_runs WHERE lower(trim(status)) = 'success'),
+gen_typed AS (
+    SELECT r.fetch_id, r.row_seq, {_api_period('r.period')} AS period, trim(r.fueltypeid) AS fuel_type_id,
+           {_num('r.generation')} AS net_generation_mwh
+    FROM generation_records r
+    WHERE r.fetch_id IN (SELECT fetch_id FROM ok_fetch) AND upper(trim(r.location)) = 'US'
+      AND {_num('r.sectorid')} = 1
+),
+gen_dedup AS (
+    SELECT fetch_id, period, fuel_type_id, net_generation_mwh, min(row_seq) AS row_seq
+    FROM gen_typed WHERE period IS NOT NULL GROUP BY ALL
+),
+clean_generation AS (
+    SELECT fetch_id, row_seq, period, {_PARTS}, fuel_type_id, {_FUEL_NAME} AS fuel_name,
+           {_FUEL_CATEGORY} AS fuel_category, {_FUEL_RENEWABLE} AS is_renewable, net_generation_mwh
+    FROM gen_dedup
+)"""
+
+CLEAN_RETAIL_CTE = f"""
+ok_fetch_r AS (SELECT fetch_id FROM fetch_runs WHERE lower(trim(status)) = 'success'),
+ret_typed AS (
+    SELECT r.fetch_id, r.row_seq, {_api_period('r.period')} AS period, upper(trim(r.stateid)) AS state_id,
+           upper(trim(r.sectorid)) AS sector_id, trim(r.sector_name) AS sector_name,
+           {_num('r.sales')} AS retail_sales_mwh, {_num('r.price')} AS price_cents_kwh,
+           {_num('r.revenue')} AS revenue_million_usd
+    FROM retail_records r
+    WHERE r.fetch_id IN (SELECT fetch_id FROM ok_fetch_r) AND upper(trim(r.stateid)) = 'US'
+),
+ret_dedup AS (
+    SELECT fetch_id, period, state_id, sector_id, sector_name, retail_sales_mwh, price_cents_kwh,
+           revenue_million_usd, min(row_seq) AS row_seq
+    FROM ret_typed WHERE period IS NOT NULL GROUP BY ALL
+),
+clean_retail AS (
+    SELECT fetch_id, row_seq, period, {_PARTS}, state_id, sector_id, sector_name, retail_sales_mwh,
+           price_cents_kwh, revenue_million_usd
+    FROM ret_dedup
+)"""
+
+_COUNTRIES = [("United States", "US", "united_states"), ("China", "CN", "china"), ("Germany", "DE", "germany"),
+              ("Japan", "JP", "japan"), ("India", "IN", "india"), ("United Kingdom", "GB", "united_kingdom"),
+              ("France", "FR", "france"), ("Brazil", "BR", "brazil")]
+
+_PRESENCE = ", ".join(f"bool_or({c} IS NOT NULL) AS has_{c}" for _, _, c in _COUNTRIES)
+_UNPIVOT = "\n    UNION ALL\n    ".join(
+    f"SELECT w.file_name, w.line_no, w.period_raw, '{n}' AS country_name, '{k}' AS country_code, w.{c} AS cell "
+    f"FROM indicator_wide w JOIN file_presence p USING (file_name) WHERE p.has_{c}"
+    for n, k, c in _COUNTRIES)
+
+EXTRACT_INDICATORS_CTE = f"""
+file_presence AS (SELECT file_name, {_PRESENCE} FROM indicator_wide GROUP BY file_name),
+ind_long AS (
+    {_UNPIVOT}
+),
+extracted AS (
+    SELECT file_name, nullif(regexp_extract(file_name, 'wb_(.+?)_([0-9]{{8}})_', 1), '') AS indicator,
+           TRY_CAST(strptime(regexp_extract(file_name, 'wb_(.+?)_([0-9]{{8}})_', 2), '%Y%m%d') AS DATE) AS vintage,
+           line_no, period_raw, country_name, country_code, {_num('cell')} AS value
+    FROM ind_long
+),
+clean_ind AS (
+    SELECT file_name, indicator, vintage, line_no, {_indicator_period('period_raw')} AS period, country_name,
+           country_code, value
+    FROM extracted
+),
+clean_indicators AS (SELECT * FROM clean_ind WHERE period BETWEEN '2022-01' AND '2024-12')"""
+
+INDICATOR_FACT_CTE = f"""
+{EXTRACT_INDICATORS_CTE},
+ind_pick AS (
+    SELECT indicator, country_code, period, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY indicator, country_code, period
+                                     ORDER BY vintage DESC, file_name DESC, line_no ASC) AS rn
+        FROM clean_indicators) WHERE rn = 1
+),
+ind_panel AS (
+    SELECT period, country_code,
+           bool_or(indicator = 'cpi') AS has_cpi,
+           max(value) FILTER (WHERE indicator = 'cpi') AS cpi_pct_yoy,
+           max(value) FILTER (WHERE indicator = 'industrial') AS industrial_prod_usd,
+           max(value) FILTER (WHERE indicator = 'exchange_rate') AS exchange_rate_lcu_usd,
+           max(value) FILTER (WHERE indicator = 'unemployment') AS unemployment_rate,
+           max(value) FILTER (WHERE indicator = 'gdp') AS gdp_raw
+    FROM ind_pick GROUP BY period, country_code
+),
+gdp_grid AS (
+    SELECT c.country_code, m.period, p.gdp_raw
+    FROM (SELECT DISTINCT country_code FROM ind_panel WHERE has_cpi) c
+    CROSS JOIN (SELECT strftime(d, '%Y-%m') AS period
+                FROM range(TIMESTAMP '2022-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) t(d)) m
+    LEFT JOIN ind_panel p ON p.country_code = c.country_code AND p.period = m.period
+),
+gdp_filled AS (
+    SELECT country_code, period,
+           last_value(gdp_raw IGNORE NULLS) OVER (PARTITION BY country_code ORDER BY period
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gdp_current_usd_mn
+    FROM gdp_grid
+),
+fact_indicators AS (
+    SELECT p.period, CAST(substr(p.period, 1, 4) AS INT) AS year,
+           (CAST(substr(p.period, 6, 2) AS INT) - 1) // 3 + 1 AS quarter,
+           CAST(substr(p.period, 6, 2) AS INT) AS month, p.country_code,
+           CASE p.country_code {' '.join(f"WHEN '{k}' THEN '{n}'" for n, k, _ in _COUNTRIES)} END AS country_name,
+           p.cpi_pct_yoy, p.industrial_prod_usd, p.exchange_rate_lcu_usd, p.unemployment_rate,
+           g.gdp_current_usd_mn
+    FROM ind_panel p JOIN gdp_filled g ON g.country_code = p.country_code AND g.period = p.period
+    WHERE p.has_cpi
+)"""
+
+FACT_GENERATION_CTE = f"""
+{CALENDAR_CTE},
+{CLEAN_GENERATION_CTE},
+gen_batch AS (
+    SELECT * FROM (
+        SELECT c.*, f.started_at,
+               row_number() OVER (PARTITION BY c.fetch_id, c.period, c.fuel_type_id ORDER BY c.row_seq) AS rn
+        FROM clean_generation c JOIN ok_fetch f USING (fetch_id)
+        WHERE f.route = 'electricity/electric-power-operational-data') WHERE rn = 1
+),
+gen_winner AS (
+    SELECT period, fetch_id FROM (
+        SELECT period, fetch_id, row_number() OVER (PARTITION BY period ORDER BY started_at DESC, fetch_id DESC) AS rn
+        FROM (SELECT DISTINCT period, fetch_id, started_at FROM gen_batch)) WHERE rn = 1
+),
+fact_generation AS (
+    SELECT b.period, b.fuel_type_id, b.fetch_id, t.time_id, b.fuel_name, b.fuel_category, b.is_renewable,
+           b.net_generation_mwh, b.year
+    FROM gen_batch b JOIN gen_winner w USING (period, fetch_id) LEFT JOIN dim_time t USING (period)
+)"""
+
+FACT_ENERGY_CTE = f"""
+{INDICATOR_FACT_CTE},
+{CALENDAR_CTE},
+{CLEAN_RETAIL_CTE},
+ok_retail AS (SELECT fetch_id, started_at FROM fetch_runs
+              WHERE lower(trim(status)) = 'success' AND route = 'electricity/retail-sales'),
+ret_batch AS (
+    SELECT * FROM (
+        SELECT c.*, f.started_at,
+               row_number() OVER (PARTITION BY c.fetch_id, c.period, c.sector_id ORDER BY c.row_seq) AS rn
+        FROM clean_retail c JOIN ok_retail f USING (fetch_id)
+        WHERE c.sector_id IN ('ALL', 'RES', 'COM', 'IND')) WHERE rn = 1
+),
+ret_winner AS (
+    SELECT period, fetch_id FROM (
+        SELECT period, fetch_id, row_number() OVER (PARTITION BY period ORDER BY started_at DESC, fetch_id DESC) AS rn
+        FROM (SELECT DISTINCT period, fetch_id, started_at FROM ret_batch)) WHERE rn = 1
+),
+fact_energy_economy AS (
+    SELECT b.period, b.sector_id, 'US' AS country_code, b.fetch_id, t.time_id, b.year, b.price_cents_kwh,
+           b.retail_sales_mwh, b.revenue_million_usd, i.cpi_pct_yoy, i.gdp_current_usd_mn, i.industrial_prod_usd,
+           i.unemployment_rate, i.exchange_rate_lcu_usd
+    FROM ret_batch b JOIN ret_winner w USING (period, fetch_id) LEFT JOIN dim_time t USING (period)
+    LEFT JOIN (SELECT * FROM fact_indicators WHERE country_code = 'US') i USING (period)
+)"""
+
+_STAR = """(SELECT f.*, t.quarter AS dim_quarter, t.month AS dim_month, t.month_name, t.year AS dim_year, s.sector_name
+            FROM fact_energy_economy f JOIN dim_time t USING (time_id) JOIN dim_sector s USING (sector_id))"""
+
+CLEAN_GENERATION_SQL = f"WITH {CLEAN_GENERATION_CTE} SELECT * FROM clean_generation"
+
+CLEAN_RETAIL_SQL = f"WITH {CLEAN_RETAIL_CTE} SELECT * FROM clean_retail"
+
+LATEST_GENERATION_VALUES_SQL = f"""
+WITH ok AS (SELECT fetch_id, started_at FROM fetch_runs WHERE lower(trim(status)) = 'success'),
+keyed AS (
+    SELECT r.fetch_id, r.row_seq, {_api_period('r.period')} AS period, upper(trim(r.location)) AS location,
+           CASE WHEN {_num('r.sectorid')} = floor({_num('r.sectorid')}) THEN CAST({_num('r.sectorid')} AS INT) END
+               AS sector_id,
+           trim(r.fueltypeid) AS fuel_type_id, {_num('r.generation')} AS net_generation_mwh, ok.started_at
+    FROM generation_records r JOIN ok USING (fetch_id)
+)
+SELECT period, location, sector_id, fuel_type_id, net_generation_mwh, fetch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY period, location, sector_id, fuel_type_id
+                                 ORDER BY started_at DESC, fetch_id DESC, row_seq ASC) AS rn
+    FROM keyed
+    WHERE period IS NOT NULL AND location IS NOT NULL AND sector_id IS NOT NULL AND fuel_type_id IS NOT NULL)
+WHERE rn = 1"""
+
+LATEST_RETAIL_VALUES_SQL = f"""
+WITH ok AS (SELECT fetch_id, started_at FROM fetch_runs WHERE lower(trim(status)) = 'success'),
+keyed AS (
+    SELECT r.fetch_id, r.row_seq, {_api_period('r.period')} AS period, upper(trim(r.stateid)) AS state_id,
+           upper(trim(r.sectorid)) AS sector_id, {_num('r.price')} AS price_cents_kwh,
+           {_num('r.sales')} AS retail_sales_mwh, {_num('r.revenue')} AS revenue_million_usd, ok.started_at
+    FROM retail_records r JOIN ok USING (fetch_id)
+)
+SELECT period, state_id, sector_id, price_cents_kwh, retail_sales_mwh, revenue_million_usd, fetch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY period, state_id, sector_id
+                                 ORDER BY started_at DESC, fetch_id DESC, row_seq ASC) AS rn
+    FROM keyed WHERE period IS NOT NULL)
+WHERE rn = 1"""
+
+EXTRACT_INDICATOR_FILES_SQL = f"WITH {EXTRACT_INDICATORS_CTE} SELECT * FROM extracted"
+
+CLEAN_INDICATORS_SQL = f"WITH {EXTRACT_INDICATORS_CTE} SELECT * FROM clean_indicators"
+
+CLEAN_INDICATORS_DROPNA_SQL = f"""
+WITH {EXTRACT_INDICATORS_CTE}
+SELECT indicator, country_code, period, value, file_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY indicator, country_code, period
+                                 ORDER BY vintage DESC, file_name DESC, line_no ASC) AS rn
+    FROM clean_indicators WHERE value IS NOT NULL) WHERE rn = 1"""
+
+NORMALIZE_PERIOD_VALUES_SQL = f"""
+SELECT period_raw, {_indicator_period('period_raw')} AS period, count(*) AS rows
+FROM indicator_wide GROUP BY period_raw"""
+
+NUMERIC_PARSE_FAILURES_SQL = f"""
+WITH vals AS (
+    SELECT 'generation_records' AS table_name, 'generation' AS column_name, generation AS raw FROM generation_records
+    UNION ALL SELECT 'retail_records', 'customers', customers FROM retail_records
+    UNION ALL SELECT 'retail_records', 'price', price FROM retail_records
+    UNION ALL SELECT 'retail_records', 'revenue', revenue FROM retail_records
+    UNION ALL SELECT 'retail_records', 'sales', sales FROM retail_records
+)
+SELECT table_name, column_name, trim(raw) AS raw_text, count(*) AS rows FROM vals
+WHERE raw IS NOT NULL AND trim(raw) <> '' AND NOT regexp_full_match(trim(raw), {_PLAIN})
+GROUP BY ALL"""
+
+BUILD_FACT_INDICATORS_SQL = f"WITH {INDICATOR_FACT_CTE} SELECT * FROM fact_indicators"
+
+REPLACE_PERIODS_FACT_GENERATION_SQL = f"WITH {FACT_GENERATION_CTE} SELECT * FROM fact_generation"
+
+REPLACE_PERIODS_FACT_ENERGY_ECONOMY_SQL = f"WITH {FACT_ENERGY_CTE} SELECT * FROM fact_energy_economy"
+
+REVENUE_SHARE_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+g AS (
+    SELECT dim_year AS year, sector_name, sum(revenue_million_usd) AS total, avg(revenue_million_usd) AS mean
+    FROM {_STAR} WHERE sector_id NOT IN ('ALL', 'OTH') GROUP BY ALL
+)
+SELECT year, sector_name, round(total, 2) AS total_revenue_musd, round(mean, 2) AS avg_monthly_revenue,
+       round(100.0 * total / nullif(sum(total) OVER (PARTITION BY year), 0), 2) AS revenue_share_pct
+FROM g"""
+
+MONTHLY_PRICE_VS_CPI_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT period, dim_year AS year, dim_month AS month, 'Q' || dim_quarter AS quarter_label, sector_name,
+       round(avg(price_cents_kwh), 4) AS avg_price, round(avg(cpi_pct_yoy), 4) AS avg_cpi
+FROM {_STAR} WHERE sector_id = 'IND' GROUP BY period, dim_year, dim_month, dim_quarter, sector_name"""
+
+SECTOR_RECORD_COUNTS_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT s.sector_name, count(*) AS record_count
+FROM fact_energy_economy f JOIN dim_sector s USING (sector_id) GROUP BY s.sector_name"""
+
+CPI_COVERAGE_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT country_code, count(*) AS total_rows, count(cpi_pct_yoy) AS non_null_cpi, min(period) AS first_period,
+       max(period) AS last_period, round(avg(cpi_pct_yoy), 4) AS avg_cpi
+FROM fact_energy_economy WHERE sector_id = 'ALL' GROUP BY country_code"""
+
+MV_GENERATION_MONTHLY_SQL = f"""
+WITH {FACT_GENERATION_CTE}
+SELECT f.period, f.year, t.quarter, f.fuel_type_id, f.fuel_name, f.fuel_category, f.is_renewable,
+       sum(f.net_generation_mwh) AS total_generation_mwh, count(*) AS record_count
+FROM fact_generation f LEFT JOIN dim_time t USING (period) GROUP BY ALL"""
+
+YEARLY_ENERGY_MIX_SQL = f"""
+WITH {FACT_GENERATION_CTE},
+y AS (
+    SELECT year,
+           coalesce(sum(net_generation_mwh) FILTER (WHERE fuel_category = 'Fossil'), 0) AS fossil,
+           coalesce(sum(net_generation_mwh) FILTER (WHERE fuel_category = 'Nuclear'), 0) AS nuclear,
+           coalesce(sum(net_generation_mwh) FILTER (WHERE fuel_category = 'Renewable'), 0) AS renewable,
+           coalesce(sum(net_generation_mwh) FILTER (WHERE fuel_category = 'Other'), 0) AS other
+    FROM fact_generation GROUP BY year
+)
+SELECT year, fossil, nuclear, renewable, other,
+       CASE WHEN fossil + nuclear + renewable + other > 0
+            THEN 100.0 * renewable / (fossil + nuclear + renewable + other) ELSE 0 END AS renewable_pct
+FROM y"""
+
+CUBE_ENERGY_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+base AS (SELECT *, (CAST(substr(period, 6, 2) AS INT) - 1) // 3 + 1 AS quarter
+         FROM fact_energy_economy WHERE sector_id <> 'ALL')
+SELECT CAST(3 - grouping(year) - grouping(quarter) - grouping(period) AS INT) AS time_level,
+       CAST(1 - grouping(sector_id) AS INT) AS sector_level, year, quarter, period, sector_id,
+       avg(price_cents_kwh) AS avg_price_cents_kwh, sum(retail_sales_mwh) AS total_sales_mwh,
+       count(*) AS base_rows
+FROM base
+GROUP BY GROUPING SETS ((), (sector_id), (year), (year, sector_id), (year, quarter), (year, quarter, sector_id),
+                        (year, quarter, period), (year, quarter, period, sector_id))"""
+
+FUEL_TYPE_COUNTS_SQL = f"""
+WITH {CLEAN_GENERATION_CTE}
+SELECT fuel_type_id, count(*) AS rows FROM clean_generation GROUP BY fuel_type_id"""
+
+DISTINCT_GENERATION_RECORDS_SQL = "SELECT DISTINCT * FROM generation_records"
+
+ANNUAL_TO_MONTHLY_GDP_SQL = f"""
+WITH {EXTRACT_INDICATORS_CTE},
+gdp AS (
+    SELECT country_code, CAST(substr(period, 1, 4) AS INT) AS year, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY country_code, period
+                                     ORDER BY vintage DESC, file_name DESC, line_no ASC) AS rn
+        FROM clean_indicators WHERE indicator = 'gdp' AND period LIKE '%-01') WHERE rn = 1
+)
+SELECT c.code AS country_code, CAST(y.y AS VARCHAR) || '-' || lpad(CAST(m.m AS VARCHAR), 2, '0') AS period,
+       CAST(y.y AS INT) AS year, CAST(m.m AS INT) AS month, g.value AS gdp_current_usd_mn
+FROM (VALUES {', '.join(f"('{k}')" for _, k, _ in _COUNTRIES)}) c(code)
+CROSS JOIN (VALUES (2022), (2023), (2024)) y(y)
+CROSS JOIN range(1, 13) m(m)
+LEFT JOIN gdp g ON g.country_code = c.code AND g.year = y.y"""
+
+QUERIES: dict[str, str] = {
+    "clean_generation": CLEAN_GENERATION_SQL,
+    "clean_retail": CLEAN_RETAIL_SQL,
+    "latest_generation_values": LATEST_GENERATION_VALUES_SQL,
+    "latest_retail_values": LATEST_RETAIL_VALUES_SQL,
+    "extract_indicator_files": EXTRACT_INDICATOR_FILES_SQL,
+    "clean_indicators": CLEAN_INDICATORS_SQL,
+    "clean_indicators_dropna": CLEAN_INDICATORS_DROPNA_SQL,
+    "normalize_period_values": NORMALIZE_PERIOD_VALUES_SQL,
+    "numeric_parse_failures": NUMERIC_PARSE_FAILURES_SQL,
+    "build_fact_indicators": BUILD_FACT_INDICATORS_SQL,
+    "replace_periods_fact_generation": REPLACE_PERIODS_FACT_GENERATION_SQL,
+    "replace_periods_fact_energy_economy": REPLACE_PERIODS_FACT_ENERGY_ECONOMY_SQL,
+    "revenue_share": REVENUE_SHARE_SQL,
+    "monthly_price_vs_cpi": MONTHLY_PRICE_VS_CPI_SQL,
+    "sector_record_counts": SECTOR_RECORD_COUNTS_SQL,
+    "cpi_coverage": CPI_COVERAGE_SQL,
+    "mv_generation_monthly": MV_GENERATION_MONTHLY_SQL,
+    "yearly_energy_mix": YEARLY_ENERGY_MIX_SQL,
+    "cube_energy": CUBE_ENERGY_SQL,
+    "fuel_type_counts": FUEL_TYPE_COUNTS_SQL,
+    "distinct_generation_records": DISTINCT_GENERATION_RECORDS_SQL,
+    "annual_to_monthly_gdp": ANNUAL_TO_MONTHLY_GDP_SQL,
+}
