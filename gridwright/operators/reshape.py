@@ -82,3 +82,45 @@ def add_period_parts(df: DataFrame, period: str = "period",
     if with_month_name:
         out = out.withColumn("month_name", month_name(period))
     return out
+
+
+def transpose_panel(df: DataFrame, index: str, labels: Sequence[str], name: str = "label") -> DataFrame:
+    """Swap entity and period axes: rows become columns and columns rows (unpivot, then pivot)."""
+    long = df.unpivot([index], list(labels), name, "_value")
+    keys = [r[0] for r in df.select(index).distinct().orderBy(index).collect()]
+    return long.groupBy(name).pivot(index, keys).agg(F.first("_value"))
+
+
+def densify_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, period: str = "period") -> DataFrame:
+    """Every month in [start, end] for every observed key, values left-joined (NULL where absent).
+
+    The grid is generated by exploding the month sequence per key, not by a join.
+    """
+    grid = (df.select(*keys).distinct()
+            .select(*keys, F.explode(month_sequence(start, end)).alias("_d"))
+            .select(*keys, F.date_format("_d", "yyyy-MM").alias(period)))
+    return grid.join(df, [*keys, period], "left")
+
+
+def surrogate_keys(df: DataFrame, order_by: Sequence[str], out: str, start: int = 1,
+                   partition: str | None = None) -> DataFrame:
+    """Dense ids in `order_by` order, starting at `start`.
+
+    Without `partition` one window numbers all rows (for dimensions, bounded by their
+    member lists).  With `partition`, rows are numbered within each partition value and
+    offset by the cumulative counts of the earlier values, which come from a small
+    per-value aggregate, so the numbering of fact rows is spread over the partitions.
+    """
+    from pyspark.sql import Window
+
+    if partition is None:
+        w = Window.partitionBy(F.lit(0)).orderBy(*order_by)
+        return df.withColumn(out, (F.row_number().over(w) + (start - 1)).cast("long"))
+    counts = df.groupBy(partition).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy(partition)) - F.col("_n")).select(
+        partition, "_offset")
+    inner = Window.partitionBy(partition).orderBy(*order_by)
+    return (df.join(F.broadcast(offsets), partition, "inner")
+            .withColumn(out, (F.col("_offset") + F.row_number().over(inner) + (start - 1)).cast("long"))
+            .drop("_offset"))

@@ -14,6 +14,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "gridw
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC"))
     if checkpoint_dir:
         b = b.config("spark.checkpoint.dir", checkpoint_dir)

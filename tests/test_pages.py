@@ -68,3 +68,22 @@ def test_fetch_completeness(spark):
     assert (got[10].pages_total, got[10].pages_accepted, got[10].records) == (8, 3, 3)
     assert got[10].reported_total == 3 and got[10].complete is True
     assert got[11].reported_total is None and got[11].complete is None
+
+
+def test_paged_api_reader_over_saved_pages(spark, scratch):
+    from gridwright.sources.paged_api import PagedApiDataSource
+
+    # three made-up pages of two records each, served from files by offset
+    for offset in (0, 2, 4):
+        data = [{"period": f"2024-0{offset + i + 1}", "price": 10.50 + i, "note": None} for i in range(2)]
+        if offset == 4:
+            data = data[:1]
+        body = '{"response": {"total": "5", "data": ' + json.dumps(data).replace("10.5,", "10.50,") + "}}"
+        with open(f"{scratch}/{offset}.json", "w") as fh:
+            fh.write(body)
+    spark.dataSource.register(PagedApiDataSource)
+    df = (spark.read.format("paged_api").option("url", "https://example.invalid/v2/route/data")
+          .option("page_size", "2").option("transport", f"dir:{scratch}").load())
+    rows = sorted((r.request_offset, r.record_index, dict(r.fields)) for r in df.collect())
+    assert [r[:2] for r in rows] == [(0, 0), (0, 1), (2, 0), (2, 1), (4, 0)]
+    assert rows[0][2] == {"period": "2024-01", "price": "10.50"}
