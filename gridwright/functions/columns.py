@@ -28,7 +28,8 @@ def to_number(c: Column | str) -> Column:
 
 def whole_number_int(c: Column | str) -> Column:
     """Numeric text read as a number and kept as INT only when it is whole ('1.0' -> 1)."""
-    v = to_number(c)
+    t = F.trim(_col(c))
+    v = F.when(t.rlike(PLAIN_NUMBER), t).try_cast("double")
     return F.when((v % 1 == 0) & (F.abs(v) < 2147483648.0), v.cast("int"))
 
 
@@ -39,11 +40,9 @@ def _month_text(year: Column, month: Column) -> Column:
 def api_period(c: Column | str) -> Column:
     """API period text: trimmed 'YYYY-MM' or 'YYYY-M' with month 1-12 -> 'YYYY-MM', else NULL."""
     t = F.trim(_col(c))
-    pattern = r"^([0-9]{4})-([0-9]{1,2})$"
-    year = F.regexp_extract(t, pattern, 1)
-    month = F.regexp_extract(t, pattern, 2)
-    ok = t.rlike(pattern) & month.try_cast("int").between(1, 12)
-    return F.when(ok, _month_text(year, month))
+    month = F.regexp_extract(t, r"^[0-9]{4}-([0-9]{1,2})$", 1)
+    ok = month.try_cast("int").between(1, 12)
+    return F.when(ok, _month_text(F.substring(t, 1, 4), month))
 
 
 def indicator_period(c: Column | str) -> Column:

@@ -7,6 +7,7 @@ declared as STRING and coerced later by the cleaning jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -58,12 +59,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from `data_dir` with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one raw table from `data_dir` with its declared schema.
+
+    Raw files often arrive as a few large row groups, which Spark cannot split.  When
+    the scan yields fewer partitions than the cluster has cores, the rows are spread
+    over the cores by a hash of the whole row (deterministic, so a retried task sees
+    the same rows) and the per-row parsing that follows runs in parallel; on inputs
+    with enough splits the scan is returned unchanged (no extra shuffle).
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, F.xxhash64(*df.columns))
+    return df
 
 
 class RawTables:
