@@ -338,3 +338,18 @@ def state_yoy_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("state_id", "sector_id", "year", "avg_price", "avg_price_prev_year",
                       F.try_divide((F.col("avg_price") - F.col("avg_price_prev_year")) * 100.0,
                                    F.col("avg_price_prev_year")).alias("yoy_change_pct"))
+
+
+def production_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country x quarter mean industrial production in billions, one column per quarter 'YYYY-Qn'.
+
+    The quarter columns are those of the warehouse's analysis window (a fixed, ordered
+    list), so the result keeps one schema whatever quarters the data holds.
+    """
+    wh = _wh(spark, data_dir)
+    f = wh.fact_indicators().withColumn("quarter_label", quarter_label("year", "quarter", "YYYY-Qn"))
+    first, last = int(wh.start[:4]), int(wh.end[:4])
+    labels = [f"{y}-Q{q}" for y in range(first, last + 1) for q in range(1, 5)
+              if wh.start <= f"{y}-{3 * q:02d}" and f"{y}-{3 * q - 2:02d}" <= wh.end]
+    wide = f.groupBy("country_code").pivot("quarter_label", labels).agg(F.avg("industrial_prod_usd") / 1e9)
+    return wide.select("country_code", *labels)

@@ -7,7 +7,6 @@ declared as STRING and coerced later by the cleaning jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -64,9 +63,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
     Raw files often arrive as a few large row groups, which Spark cannot split.  When
     the scan yields fewer partitions than the cluster has cores, the rows are spread
-    over the cores by a hash of the whole row (deterministic, so a retried task sees
-    the same rows) and the per-row parsing that follows runs in parallel; on inputs
-    with enough splits the scan is returned unchanged (no extra shuffle).
+    round-robin over the cores so the per-row parsing that follows runs in parallel.
+    Round-robin needs no column, so column pruning and filter pushdown still reach
+    the scan.  On inputs with enough splits the scan is returned unchanged.
     """
     reader = spark.read
     if name in SCHEMAS:
@@ -75,7 +74,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, F.xxhash64(*df.columns))
+            df = df.repartition(cores)
     return df
 
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridwright.session import shared_dir
 from gridwright.sources.sinks import path_exists, replace_periods_write
 
 
 def read_touched(spark: SparkSession, path: str, ddl: str, part: str, keys: DataFrame) -> DataFrame:
-    """Stored rows of the partitions named in `keys` (an empty frame when nothing is stored yet)."""
+    """Stored rows of the partitions named in `keys` (an empty frame when nothing is stored yet).
+
+    The semi join on the partition column lets dynamic partition pruning skip the
+    partitions a micro-batch does not touch.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], ddl)
     stored = spark.read.schema(ddl).parquet(path)
-    return stored.join(F.broadcast(keys.select(part).distinct()), part, "left_semi")
+    return stored.join(keys.select(part).distinct(), part, "left_semi")
 
 
 def overwrite_partitions(merged: DataFrame, path: str, part: str) -> None:

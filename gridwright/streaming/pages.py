@@ -43,7 +43,7 @@ def merge_pages(batch: DataFrame, fetch_runs: DataFrame, target: str) -> None:
     spark = batch.sparkSession
     winners_path, records_path = f"{target}/page_winners", f"{target}/records"
     routes = fetch_runs.filter(F.col("route").isin(C.ROUTE_GENERATION, C.ROUTE_RETAIL)).select("fetch_id", "route")
-    valid = with_validity(batch.join(F.broadcast(routes), "fetch_id", "inner")).filter(F.col("cause").isNull())
+    valid = with_validity(batch.join(routes, "fetch_id", "inner")).filter(F.col("cause").isNull())
     cand = valid.select("fetch_id", "request_offset", "page_id", "received_at")
     old_w = read_touched(spark, winners_path, WINNERS_DDL, "fetch_id", cand)
     new_w = cand.unionByName(old_w).groupBy("fetch_id", "request_offset").agg(
