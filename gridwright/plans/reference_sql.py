@@ -389,3 +389,487 @@ QUERIES: dict[str, str] = {
     "distinct_generation_records": DISTINCT_GENERATION_RECORDS_SQL,
     "annual_to_monthly_gdp": ANNUAL_TO_MONTHLY_GDP_SQL,
 }
+
+
+# ---------------------------------------------------------------------------
+# Reports, cubes, slices, batches and profiles
+# ---------------------------------------------------------------------------
+
+_REGIONS = ("(VALUES ('US', 'United States', 'North America', 'High'), ('CN', 'China', 'Asia Pacific', 'Upper-Middle'), "
+            "('DE', 'Germany', 'Europe', 'High'), ('JP', 'Japan', 'Asia Pacific', 'High'), "
+            "('IN', 'India', 'Asia Pacific', 'Lower-Middle'), ('GB', 'United Kingdom', 'Europe', 'High'), "
+            "('FR', 'France', 'Europe', 'High'), ('BR', 'Brazil', 'South America', 'Upper-Middle')) "
+            "dc(country_code, country_name, region, income_group)")
+
+QUARTERLY_PRICE_BY_SECTOR_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT dim_year AS year, dim_quarter AS quarter, 'Q' || dim_quarter AS quarter_label, sector_name,
+       round(avg(price_cents_kwh), 4) AS avg_price, round(max(price_cents_kwh), 4) AS max_price,
+       round(min(price_cents_kwh), 4) AS min_price, round(avg(cpi_pct_yoy), 4) AS avg_cpi
+FROM {_STAR} WHERE sector_id NOT IN ('ALL', 'OTH') GROUP BY dim_year, dim_quarter, sector_name"""
+
+YOY_PRICE_CHANGE_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+y AS (SELECT dim_year AS year, sector_name, avg(price_cents_kwh) AS p
+      FROM {_STAR} WHERE sector_id IN ('RES', 'COM', 'IND') GROUP BY dim_year, sector_name)
+SELECT c.sector_name, c.year, round(c.p, 4) AS avg_price_current, round(v.p, 4) AS avg_price_prev_year,
+       round(100.0 * (c.p - v.p) / nullif(v.p, 0), 2) AS yoy_change_pct
+FROM y c LEFT JOIN y v ON v.sector_name = c.sector_name AND v.year = c.year - 1
+WHERE c.year IN (2023, 2024)"""
+
+QUARTERLY_PRODUCTION_VS_SALES_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT dim_year AS year, dim_quarter AS quarter, 'Q' || dim_quarter AS quarter_label,
+       round(avg(industrial_prod_usd), 2) AS avg_industrial_prod, round(sum(retail_sales_mwh), 2) AS total_retail_mwh,
+       round(avg(price_cents_kwh), 4) AS avg_price_cents_kwh, round(avg(unemployment_rate), 4) AS avg_unemployment
+FROM {_STAR} WHERE sector_id = 'IND' GROUP BY dim_year, dim_quarter"""
+
+_EXCHANGE_MONTHLY = f"""
+xm AS (
+    SELECT period, dim_year AS year, dim_month AS month, month_name,
+           round(avg(exchange_rate_lcu_usd), 4) AS avg_exchange_rate, round(avg(price_cents_kwh), 4) AS avg_price_cents_kwh,
+           round(avg(gdp_current_usd_mn), 2) AS avg_gdp_usd_mn
+    FROM {_STAR} WHERE sector_id = 'ALL' GROUP BY period, dim_year, dim_month, month_name
+)"""
+
+EXCHANGE_RATE_VS_PRICE_SQL = f"WITH {FACT_ENERGY_CTE}, {_EXCHANGE_MONTHLY} SELECT * FROM xm"
+
+EXCHANGE_RATE_QUARTERLY_MEANS_SQL = f"""
+WITH {FACT_ENERGY_CTE}, {_EXCHANGE_MONTHLY}
+SELECT year, (month - 1) // 3 + 1 AS quarter, year || 'Q' || ((month - 1) // 3 + 1) AS quarter_label,
+       avg(avg_exchange_rate) AS avg_exchange_rate, avg(avg_price_cents_kwh) AS avg_price_cents_kwh
+FROM xm GROUP BY year, (month - 1) // 3 + 1"""
+
+MEASURE_AVAILABILITY_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT s.sector_name, count(exchange_rate_lcu_usd) AS non_null_exchange, count(*) AS total_records,
+       round(avg(exchange_rate_lcu_usd), 4) AS avg_exchange
+FROM fact_energy_economy f JOIN dim_sector s USING (sector_id) GROUP BY s.sector_name
+HAVING count(exchange_rate_lcu_usd) > 0"""
+
+PRICE_COVERAGE_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT sector_id, count(*) AS total_rows, min(period) AS first_period, max(period) AS last_period,
+       round(avg(price_cents_kwh), 4) AS avg_price
+FROM fact_energy_economy WHERE country_code = 'US' GROUP BY sector_id"""
+
+REVENUE_ESTIMATE_CHECK_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT period, sector_id, revenue_million_usd, retail_sales_mwh * price_cents_kwh / 100 AS revenue_estimate,
+       100 * (revenue_million_usd - retail_sales_mwh * price_cents_kwh / 100)
+           / nullif(retail_sales_mwh * price_cents_kwh / 100, 0) AS diff_pct
+FROM fact_energy_economy"""
+
+TOP_PRICE_QUARTERS_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+q AS (SELECT CAST(substr(period, 1, 4) AS INT) AS year, (CAST(substr(period, 6, 2) AS INT) - 1) // 3 + 1 AS quarter,
+             avg(price_cents_kwh) AS p
+      FROM fact_energy_economy WHERE sector_id = 'IND' GROUP BY ALL HAVING count(price_cents_kwh) > 0)
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY p DESC, year, quarter) AS INT) AS rank, year, quarter,
+           year || '-Q' || quarter AS quarter_label, p AS avg_price_cents_kwh FROM q) WHERE rank <= 2"""
+
+PEAK_MONTHS_PRICE_CPI_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+m AS (SELECT period, round(avg(price_cents_kwh), 4) AS avg_price, round(avg(cpi_pct_yoy), 4) AS avg_cpi
+      FROM {_STAR} WHERE sector_id = 'IND' GROUP BY period),
+pp AS (SELECT min(period) AS p FROM m WHERE avg_price = (SELECT max(avg_price) FROM m)),
+cp AS (SELECT min(period) AS p FROM m WHERE avg_cpi = (SELECT max(avg_cpi) FROM m))
+SELECT pp.p AS price_peak_period, cp.p AS cpi_peak_period,
+       CASE WHEN pp.p IS NOT NULL AND cp.p IS NOT NULL THEN pp.p = cp.p END AS same_month
+FROM pp, cp"""
+
+MV_RETAIL_ECONOMIC_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT f.period, f.year, t.quarter, f.sector_id, s.sector_name, avg(price_cents_kwh) AS avg_price_cents_kwh,
+       sum(retail_sales_mwh) AS total_sales_mwh, sum(revenue_million_usd) AS total_revenue_usd_mn,
+       avg(cpi_pct_yoy) AS avg_cpi_pct_yoy, avg(gdp_current_usd_mn) AS avg_gdp_usd_mn,
+       avg(unemployment_rate) AS avg_unemployment_rate
+FROM fact_energy_economy f LEFT JOIN dim_time t USING (period) LEFT JOIN dim_sector s USING (sector_id)
+GROUP BY f.period, f.year, t.quarter, f.sector_id, s.sector_name"""
+
+QUARTERLY_ENERGY_MIX_SQL = f"""
+WITH {FACT_GENERATION_CTE},
+g AS (SELECT substr(period, 1, 4) || 'Q' || ((CAST(substr(period, 6, 2) AS INT) - 1) // 3 + 1) AS quarter_label,
+             fuel_category, net_generation_mwh FROM fact_generation),
+grid AS (SELECT q.quarter_label, c.fuel_category FROM (SELECT DISTINCT quarter_label FROM g) q,
+         (SELECT DISTINCT fuel_category FROM g) c),
+t AS (SELECT grid.quarter_label, grid.fuel_category, coalesce(sum(g.net_generation_mwh), 0) AS total
+      FROM grid LEFT JOIN g USING (quarter_label, fuel_category) GROUP BY ALL)
+SELECT quarter_label, fuel_category, total,
+       100.0 * total / nullif(sum(total) OVER (PARTITION BY quarter_label), 0) AS pct FROM t"""
+
+GENERATION_FUEL_IMBALANCE_SQL = f"""
+WITH {FACT_GENERATION_CTE},
+t AS (SELECT fuel_type_id, coalesce(sum(net_generation_mwh), 0) AS total FROM fact_generation GROUP BY fuel_type_id)
+SELECT fuel_type_id, total, 100.0 * total / nullif((SELECT sum(total) FROM t), 0) AS share_pct,
+       CASE WHEN (SELECT min(total) FROM t) <= 0 THEN 'Infinity'::DOUBLE ELSE total / (SELECT min(total) FROM t) END
+           AS ratio_to_min
+FROM t"""
+
+PRODUCTION_MEAN_IMBALANCE_SQL = f"""
+WITH {INDICATOR_FACT_CTE},
+t AS (SELECT country_code, avg(industrial_prod_usd) AS mean_value FROM fact_indicators GROUP BY country_code
+      HAVING count(industrial_prod_usd) > 0)
+SELECT country_code, mean_value,
+       CASE WHEN (SELECT min(mean_value) FROM t) <= 0 THEN 'Infinity'::DOUBLE
+            ELSE (SELECT max(mean_value) FROM t) / (SELECT min(mean_value) FROM t) END AS max_min_ratio
+FROM t"""
+
+_MACRO_BASE = f"macro AS (SELECT f.*, dc.region FROM fact_indicators f LEFT JOIN {_REGIONS} USING (country_code))"
+
+CUBE_MACRO_SQL = f"""
+WITH {INDICATOR_FACT_CTE}, {_MACRO_BASE}
+SELECT CAST(3 - grouping(year) - grouping(quarter) - grouping(period) AS INT) AS time_level,
+       CAST(2 - grouping(region) - grouping(country_code) AS INT) AS geo_level,
+       year, quarter, period, region, country_code,
+       avg(cpi_pct_yoy) AS avg_cpi_pct_yoy, avg(industrial_prod_usd) AS avg_industrial_prod_usd,
+       avg(exchange_rate_lcu_usd) AS avg_exchange_rate_lcu_usd, avg(unemployment_rate) AS avg_unemployment_rate,
+       avg(gdp_current_usd_mn) AS avg_gdp_current_usd_mn, count(*) AS base_rows
+FROM macro
+GROUP BY GROUPING SETS (
+    (), (region), (region, country_code),
+    (year), (year, region), (year, region, country_code),
+    (year, quarter), (year, quarter, region), (year, quarter, region, country_code),
+    (year, quarter, period), (year, quarter, period, region), (year, quarter, period, region, country_code))"""
+
+CUBE_GENERATION_SQL = f"""
+WITH {FACT_GENERATION_CTE}
+SELECT CAST(2 - grouping(fuel_category) - grouping(fuel_name) AS INT) AS fuel_level,
+       CAST(2 - grouping(year) - grouping(period) AS INT) AS time_level,
+       fuel_category, fuel_name, year, period, sum(net_generation_mwh) AS total_generation_mwh, count(*) AS base_rows
+FROM fact_generation
+GROUP BY GROUPING SETS ((), (year), (year, period), (fuel_category), (fuel_category, year),
+                        (fuel_category, year, period), (fuel_category, fuel_name), (fuel_category, fuel_name, year),
+                        (fuel_category, fuel_name, year, period))"""
+
+CUBE_PRODUCTION_GEO_TIME_SQL = f"""
+WITH {INDICATOR_FACT_CTE}, {_MACRO_BASE}
+SELECT CAST(1 - grouping(year) AS INT) AS time_level, CAST(2 - grouping(region) - grouping(country_code) AS INT) AS geo_level,
+       year, region, country_code, avg(industrial_prod_usd) AS avg_industrial_prod_usd
+FROM macro
+GROUP BY GROUPING SETS ((), (region), (region, country_code), (year), (year, region), (year, region, country_code))"""
+
+CUBE_CPI_YEAR_COUNTRY_SQL = f"""
+WITH {INDICATOR_FACT_CTE}
+SELECT year, country_code, avg(cpi_pct_yoy) AS avg_cpi_pct_yoy FROM fact_indicators GROUP BY year, country_code"""
+
+CUBE_CPI_YEAR_REGION_SQL = f"""
+WITH {INDICATOR_FACT_CTE}, {_MACRO_BASE}
+SELECT year, region, avg(cpi_pct_yoy) AS avg_cpi_pct_yoy FROM macro GROUP BY year, region"""
+
+CUBE_GDP_COUNTRY_YEAR_SQL = f"""
+WITH {INDICATOR_FACT_CTE}
+SELECT country_code, year, avg(gdp_current_usd_mn) AS avg_gdp_current_usd_mn FROM fact_indicators
+GROUP BY country_code, year"""
+
+_LATEST_FETCH = """
+    SELECT fetch_id FROM fetch_runs
+    WHERE lower(trim(status)) = 'success' AND route = '{route}' AND request_start = '2022-01' AND request_end = '2024-12'
+      AND TRY_CAST(json_extract(facets, '$.{facet}') AS VARCHAR[]) = ['US']
+    ORDER BY started_at DESC, fetch_id DESC LIMIT 1"""
+
+BUILD_FACT_GENERATION_SQL = f"""
+WITH {FACT_GENERATION_CTE}
+SELECT b.period, t.time_id, b.fuel_type_id, b.fuel_name, b.fuel_category, b.is_renewable, b.net_generation_mwh,
+       b.year
+FROM gen_batch b LEFT JOIN dim_time t USING (period)
+WHERE b.fetch_id = ({_LATEST_FETCH.format(route='electricity/electric-power-operational-data', facet='location')})"""
+
+BUILD_FACT_ENERGY_ECONOMY_SQL = f"""
+WITH {FACT_ENERGY_CTE}
+SELECT b.period, t.time_id, b.sector_id, 'US' AS country_code, b.year, b.price_cents_kwh, b.retail_sales_mwh,
+       b.revenue_million_usd, i.cpi_pct_yoy, i.gdp_current_usd_mn, i.industrial_prod_usd, i.unemployment_rate,
+       i.exchange_rate_lcu_usd
+FROM ret_batch b LEFT JOIN dim_time t USING (period)
+LEFT JOIN (SELECT * FROM fact_indicators WHERE country_code = 'US') i USING (period)
+WHERE b.fetch_id = ({_LATEST_FETCH.format(route='electricity/retail-sales', facet='stateid')})"""
+
+_GEN_KEYED = f"""
+ok AS (SELECT fetch_id, started_at FROM fetch_runs WHERE lower(trim(status)) = 'success'),
+keyed AS (
+    SELECT r.fetch_id, r.row_seq, {_api_period('r.period')} AS period, upper(trim(r.location)) AS location,
+           CASE WHEN {_num('r.sectorid')} = floor({_num('r.sectorid')}) THEN CAST({_num('r.sectorid')} AS INT) END
+               AS sector_id,
+           trim(r.fueltypeid) AS fuel_type_id, {_num('r.generation')} AS v, ok.started_at
+    FROM generation_records r JOIN ok USING (fetch_id)
+),
+keyed_ok AS (SELECT * FROM keyed WHERE period IS NOT NULL AND location IS NOT NULL AND sector_id IS NOT NULL
+             AND fuel_type_id IS NOT NULL)"""
+
+GENERATION_REVISIONS_SQL = f"""
+WITH {_GEN_KEYED},
+per_fetch AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY period, location, sector_id, fuel_type_id, fetch_id
+                                                ORDER BY row_seq) AS rn FROM keyed_ok) WHERE rn = 1
+),
+seq AS (
+    SELECT *, lag(v) OVER (PARTITION BY period, location, sector_id, fuel_type_id ORDER BY started_at, fetch_id) AS prev,
+           row_number() OVER (PARTITION BY period, location, sector_id, fuel_type_id ORDER BY started_at, fetch_id) AS pos,
+           count(*) OVER (PARTITION BY period, location, sector_id, fuel_type_id) AS cnt
+    FROM per_fetch
+)
+SELECT period, location, sector_id, fuel_type_id, count(*) AS fetches, count(DISTINCT v) AS distinct_values,
+       max(v) FILTER (WHERE pos = 1) AS first_value, max(v) FILTER (WHERE pos = cnt) AS latest_value,
+       max(abs(v - prev)) AS max_abs_revision
+FROM seq GROUP BY period, location, sector_id, fuel_type_id"""
+
+GENERATION_MONTHLY_BY_LOCATION_SQL = f"""
+WITH latest AS ({LATEST_GENERATION_VALUES_SQL})
+SELECT period, location, fuel_type_id, {_FUEL_NAME} AS fuel_name, {_FUEL_CATEGORY} AS fuel_category,
+       {_FUEL_RENEWABLE} AS is_renewable, sum(net_generation_mwh) AS total_generation_mwh, count(*) AS record_count
+FROM latest WHERE sector_id = 1 GROUP BY period, location, fuel_type_id"""
+
+STATE_YOY_PRICE_CHANGE_SQL = f"""
+WITH latest AS ({LATEST_RETAIL_VALUES_SQL}),
+y AS (SELECT state_id, sector_id, CAST(substr(period, 1, 4) AS INT) AS year, avg(price_cents_kwh) AS p
+      FROM latest GROUP BY ALL HAVING avg(price_cents_kwh) IS NOT NULL)
+SELECT c.state_id, c.sector_id, c.year, c.p AS avg_price, v.p AS avg_price_prev_year,
+       100.0 * (c.p - v.p) / nullif(v.p, 0) AS yoy_change_pct
+FROM y c LEFT JOIN y v ON v.state_id = c.state_id AND v.sector_id = c.sector_id AND v.year = c.year - 1"""
+
+MISSING_BY_COUNTRY_SQL = f"""
+WITH {EXTRACT_INDICATORS_CTE}
+SELECT indicator, country_code, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS missing,
+       round(100.0 * count(*) FILTER (WHERE value IS NULL) / count(*), 2) AS pct
+FROM extracted GROUP BY indicator, country_code"""
+
+INDICATOR_COVERAGE_SQL = f"""
+WITH d AS ({CLEAN_INDICATORS_DROPNA_SQL})
+SELECT indicator, country_code, count(*) AS months, min(period) AS first_period, max(period) AS last_period,
+       min(value) AS min_value, max(value) AS max_value
+FROM d GROUP BY indicator, country_code"""
+
+_MACRO_LONG = """
+macro_long AS (
+    SELECT 'cpi_pct_yoy' AS measure, cpi_pct_yoy AS value FROM fact_indicators
+    UNION ALL SELECT 'industrial_prod_usd', industrial_prod_usd FROM fact_indicators
+    UNION ALL SELECT 'exchange_rate_lcu_usd', exchange_rate_lcu_usd FROM fact_indicators
+    UNION ALL SELECT 'unemployment_rate', unemployment_rate FROM fact_indicators
+    UNION ALL SELECT 'gdp_current_usd_mn', gdp_current_usd_mn FROM fact_indicators
+)"""
+
+FACT_INDICATOR_DESCRIBE_SQL = f"""
+WITH {INDICATOR_FACT_CTE}, {_MACRO_LONG},
+m AS (SELECT * FROM (VALUES ('cpi_pct_yoy'), ('industrial_prod_usd'), ('exchange_rate_lcu_usd'),
+                            ('unemployment_rate'), ('gdp_current_usd_mn')) v(measure))
+SELECT m.measure, count(value) AS count, round(avg(value), 3) AS mean,
+       round(CASE WHEN count(value) >= 2 THEN stddev_samp(value) END, 3) AS std, round(min(value), 3) AS min,
+       round(quantile_cont(value, 0.25), 3) AS q25, round(quantile_cont(value, 0.5), 3) AS q50,
+       round(quantile_cont(value, 0.75), 3) AS q75, round(max(value), 3) AS max
+FROM m LEFT JOIN macro_long l USING (measure) GROUP BY m.measure"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH {INDICATOR_FACT_CTE}, {_MACRO_LONG},
+q AS (SELECT measure, count(value) AS count, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
+             min(value) AS min, max(value) AS max FROM macro_long WHERE value IS NOT NULL GROUP BY measure),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.measure, f.count, f.q1, f.q3, f.lower, f.upper,
+       count(*) FILTER (WHERE l.value < f.lower OR l.value > f.upper) AS outliers,
+       round(100.0 * count(*) FILTER (WHERE l.value < f.lower OR l.value > f.upper) / f.count, 2) AS pct,
+       f.min, f.max
+FROM f JOIN macro_long l ON l.measure = f.measure AND l.value IS NOT NULL
+GROUP BY f.measure, f.count, f.q1, f.q3, f.lower, f.upper, f.min, f.max"""
+
+IQR_OUTLIERS_BY_LOCATION_FUEL_SQL = f"""
+WITH latest AS ({LATEST_GENERATION_VALUES_SQL}),
+v AS (SELECT location, fuel_type_id, net_generation_mwh AS x FROM latest WHERE net_generation_mwh IS NOT NULL),
+q AS (SELECT location, fuel_type_id, count(*) AS count, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY ALL),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.location, f.fuel_type_id, f.count, f.q1, f.q3, f.lower, f.upper,
+       count(*) FILTER (WHERE v.x < f.lower OR v.x > f.upper) AS outliers
+FROM f JOIN v USING (location, fuel_type_id)
+GROUP BY f.location, f.fuel_type_id, f.count, f.q1, f.q3, f.lower, f.upper"""
+
+_PAGE_CHECK = """
+checked AS (
+    SELECT page_id, fetch_id, request_offset, http_status, received_at, body,
+           CASE WHEN http_status <> 200 THEN 'http_error'
+                WHEN NOT coalesce(json_valid(body), false) THEN 'bad_json'
+                WHEN coalesce(json_type(body, '$.response.data'), '') <> 'ARRAY' THEN 'no_envelope' END AS cause
+    FROM api_pages
+),
+winners AS (
+    SELECT page_id FROM (
+        SELECT page_id, row_number() OVER (PARTITION BY fetch_id, request_offset
+                                           ORDER BY received_at DESC, page_id DESC) AS rn
+        FROM checked WHERE cause IS NULL) WHERE rn = 1
+)"""
+
+REJECTED_PAGES_SQL = f"""
+WITH {_PAGE_CHECK}
+SELECT page_id, fetch_id, request_offset, http_status, coalesce(cause, 'superseded') AS reason
+FROM checked WHERE page_id NOT IN (SELECT page_id FROM winners)"""
+
+FETCH_COMPLETENESS_SQL = f"""
+WITH {_PAGE_CHECK},
+acc AS (SELECT c.*, json_array_length(body, '$.response.data') AS n,
+               TRY_CAST(trim(json_extract_string(body, '$.response.total')) AS BIGINT) AS total
+        FROM checked c WHERE page_id IN (SELECT page_id FROM winners)),
+first_acc AS (SELECT fetch_id, total FROM (
+    SELECT fetch_id, total, row_number() OVER (PARTITION BY fetch_id ORDER BY request_offset, page_id) AS rn FROM acc)
+    WHERE rn = 1),
+per AS (SELECT fetch_id, count(*) AS pages_total FROM api_pages GROUP BY fetch_id),
+got AS (SELECT fetch_id, count(*) AS pages_accepted, sum(n) AS records FROM acc GROUP BY fetch_id)
+SELECT p.fetch_id, p.pages_total, coalesce(g.pages_accepted, 0) AS pages_accepted,
+       CAST(coalesce(g.records, 0) AS BIGINT) AS records, f.total AS reported_total,
+       CASE WHEN f.total IS NOT NULL THEN coalesce(g.records, 0) = f.total END AS complete
+FROM per p LEFT JOIN got g USING (fetch_id) LEFT JOIN first_acc f USING (fetch_id)"""
+
+_TARGET_NAMES = "('United States', 'China', 'Germany', 'Japan', 'India', 'United Kingdom', 'France', 'Brazil')"
+
+WORKBOOK_SCAN_SQL = f"""
+WITH books AS (SELECT workbook_id, split_part(file_name, '_monthly_', 1) AS indicator FROM workbook_files
+               WHERE contains(file_name, '_monthly_')),
+sheets AS (SELECT DISTINCT c.workbook_id, sheet_index, sheet_name FROM sheet_cells c JOIN books USING (workbook_id)),
+pick AS (SELECT workbook_id, sheet_index FROM (
+    SELECT *, row_number() OVER (PARTITION BY workbook_id ORDER BY sheet_name <> 'monthly', sheet_index) AS rn
+    FROM sheets) WHERE rn = 1),
+cells AS (SELECT c.* FROM sheet_cells c JOIN pick USING (workbook_id, sheet_index)),
+head AS (SELECT workbook_id, col_idx, trim(cell) AS country_name FROM cells WHERE row_idx = 0 AND col_idx >= 1),
+lab AS (SELECT workbook_id, row_idx,
+               CASE WHEN regexp_full_match(trim(cell), '[0-9]{{4}}M[0-9]{{1,2}}')
+                         AND TRY_CAST(regexp_extract(trim(cell), 'M([0-9]+)$', 1) AS INT) BETWEEN 1 AND 12
+                    THEN substr(trim(cell), 1, 4) || '-' || lpad(regexp_extract(trim(cell), 'M([0-9]+)$', 1), 2, '0')
+               END AS period
+        FROM cells WHERE row_idx >= 1 AND col_idx = 0)
+SELECT v.workbook_id, b.indicator, l.period, h.country_name, {_num('v.cell')} AS value
+FROM cells v JOIN lab l USING (workbook_id, row_idx) JOIN head h USING (workbook_id, col_idx)
+JOIN books b USING (workbook_id)
+WHERE v.row_idx >= 1 AND v.col_idx >= 1 AND l.period IS NOT NULL AND substr(l.period, 1, 4) IN ('2022', '2023', '2024')
+  AND h.country_name IN {_TARGET_NAMES} AND {_num('v.cell')} IS NOT NULL"""
+
+HEADER_DETECT_SCAN_SQL = f"""
+WITH books AS (SELECT workbook_id, split_part(file_name, '_bycountry_', 1) AS indicator FROM workbook_files
+               WHERE contains(file_name, '_bycountry_')),
+pick AS (SELECT c.workbook_id, min(sheet_index) AS sheet_index FROM sheet_cells c JOIN books USING (workbook_id)
+         GROUP BY c.workbook_id),
+cells AS (SELECT c.* FROM sheet_cells c JOIN pick USING (workbook_id, sheet_index)),
+hrow AS (SELECT workbook_id, min(row_idx) AS header_row FROM (
+    SELECT workbook_id, row_idx FROM cells GROUP BY workbook_id, row_idx
+    HAVING count(*) FILTER (WHERE cell IS NOT NULL AND trim(cell) <> '') > 5) GROUP BY workbook_id),
+head AS (SELECT c.* FROM cells c JOIN hrow h ON h.workbook_id = c.workbook_id AND c.row_idx = h.header_row),
+ccol AS (SELECT workbook_id, min(col_idx) AS country_col FROM head WHERE trim(cell) = 'Country Name' GROUP BY workbook_id),
+pcol AS (SELECT workbook_id, col_idx, substr(trim(cell), 1, 4) || '-' || substr(trim(cell), 6, 2) AS period FROM head
+         WHERE regexp_full_match(trim(cell), '[0-9]{{4}}M[0-9]{{2}}') AND TRY_CAST(substr(trim(cell), 6, 2) AS INT) BETWEEN 1 AND 12),
+body AS (SELECT c.* FROM cells c JOIN hrow h ON h.workbook_id = c.workbook_id AND c.row_idx > h.header_row),
+names AS (SELECT b.workbook_id, b.row_idx, trim(b.cell) AS country_name FROM body b
+          JOIN ccol c ON c.workbook_id = b.workbook_id AND b.col_idx = c.country_col)
+SELECT b.workbook_id, k.indicator, n.country_name, p.period, {_num('b.cell')} AS value
+FROM body b JOIN pcol p USING (workbook_id, col_idx) JOIN names n USING (workbook_id, row_idx)
+JOIN books k USING (workbook_id)
+WHERE n.country_name IN {_TARGET_NAMES} AND {_num('b.cell')} IS NOT NULL"""
+
+UPSERT_DIM_COUNTRY_SQL = f"""
+WITH dim AS (SELECT row_number() OVER () AS country_id, * FROM {_REGIONS}),
+ch AS (SELECT upper(trim(country_code)) AS code, trim(country_name) AS name, region, income_group, changed_at, change_id
+       FROM country_members WHERE upper(trim(country_code)) <> ''),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY changed_at DESC, change_id DESC) AS rn
+                        FROM ch) WHERE rn = 1),
+firsts AS (SELECT code, min((changed_at, change_id)) AS f FROM ch GROUP BY code),
+new AS (SELECT code, 8 + row_number() OVER (ORDER BY f, code) AS country_id FROM firsts
+        WHERE code NOT IN (SELECT country_code FROM dim))
+SELECT CAST(coalesce(d.country_id, n.country_id) AS INT) AS country_id, coalesce(d.country_code, l.code) AS country_code,
+       CASE WHEN l.code IS NOT NULL THEN l.name ELSE d.country_name END AS country_name,
+       CASE WHEN l.code IS NOT NULL THEN l.region ELSE d.region END AS region,
+       CASE WHEN l.code IS NOT NULL THEN l.income_group ELSE d.income_group END AS income_group
+FROM dim d FULL OUTER JOIN last l ON l.code = d.country_code LEFT JOIN new n ON n.code = l.code"""
+
+MISSING_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR trim(' + c + ') = ' + chr(39) * 2 if s else ''}) AS missing, "
+    f"round(100.0 * count(*) FILTER (WHERE {c} IS NULL{' OR trim(' + c + ') = ' + chr(39) * 2 if s else ''}) "
+    f"/ count(*), 2) AS pct FROM {t}) WHERE missing > 0"
+    for t, cols in [
+        ("generation_records", [("fetch_id", 0), ("row_seq", 0), ("period", 1), ("location", 1),
+                                ("state_description", 1), ("sectorid", 1), ("sector_description", 1),
+                                ("fueltypeid", 1), ("fuel_type_description", 1), ("generation", 1),
+                                ("generation_units", 1)]),
+        ("retail_records", [("fetch_id", 0), ("row_seq", 0), ("period", 1), ("stateid", 1),
+                            ("state_description", 1), ("sectorid", 1), ("sector_name", 1), ("customers", 1),
+                            ("price", 1), ("revenue", 1), ("sales", 1), ("price_units", 1), ("revenue_units", 1),
+                            ("sales_units", 1)])]
+    for c, s in cols)
+
+PRODUCTION_MATRIX_SQL = f"""
+WITH {INDICATOR_FACT_CTE}
+SELECT country_code, {', '.join(f"avg(industrial_prod_usd) FILTER (WHERE year = {y} AND quarter = {q}) / 1e9 AS \"{y}-Q{q}\"" for y in (2022, 2023, 2024) for q in (1, 2, 3, 4))}
+FROM fact_indicators GROUP BY country_code"""
+
+QUERIES.update({
+    "quarterly_price_by_sector": QUARTERLY_PRICE_BY_SECTOR_SQL,
+    "yoy_price_change": YOY_PRICE_CHANGE_SQL,
+    "quarterly_production_vs_sales": QUARTERLY_PRODUCTION_VS_SALES_SQL,
+    "exchange_rate_vs_price": EXCHANGE_RATE_VS_PRICE_SQL,
+    "exchange_rate_quarterly_means": EXCHANGE_RATE_QUARTERLY_MEANS_SQL,
+    "measure_availability": MEASURE_AVAILABILITY_SQL,
+    "price_coverage": PRICE_COVERAGE_SQL,
+    "revenue_estimate_check": REVENUE_ESTIMATE_CHECK_SQL,
+    "top_price_quarters": TOP_PRICE_QUARTERS_SQL,
+    "peak_months_price_cpi": PEAK_MONTHS_PRICE_CPI_SQL,
+    "mv_retail_economic": MV_RETAIL_ECONOMIC_SQL,
+    "quarterly_energy_mix": QUARTERLY_ENERGY_MIX_SQL,
+    "generation_fuel_imbalance": GENERATION_FUEL_IMBALANCE_SQL,
+    "production_mean_imbalance": PRODUCTION_MEAN_IMBALANCE_SQL,
+    "cube_macro": CUBE_MACRO_SQL,
+    "cube_generation": CUBE_GENERATION_SQL,
+    "cube_production_geo_time": CUBE_PRODUCTION_GEO_TIME_SQL,
+    "cube_cpi_year_country": CUBE_CPI_YEAR_COUNTRY_SQL,
+    "cube_cpi_year_region": CUBE_CPI_YEAR_REGION_SQL,
+    "cube_gdp_country_year": CUBE_GDP_COUNTRY_YEAR_SQL,
+    "build_fact_generation": BUILD_FACT_GENERATION_SQL,
+    "build_fact_energy_economy": BUILD_FACT_ENERGY_ECONOMY_SQL,
+    "generation_revisions": GENERATION_REVISIONS_SQL,
+    "generation_monthly_by_location": GENERATION_MONTHLY_BY_LOCATION_SQL,
+    "state_yoy_price_change": STATE_YOY_PRICE_CHANGE_SQL,
+    "missing_by_country": MISSING_BY_COUNTRY_SQL,
+    "indicator_coverage": INDICATOR_COVERAGE_SQL,
+    "fact_indicator_describe": FACT_INDICATOR_DESCRIBE_SQL,
+    "iqr_outliers": IQR_OUTLIERS_SQL,
+    "iqr_outliers_by_location_fuel": IQR_OUTLIERS_BY_LOCATION_FUEL_SQL,
+    "rejected_pages": REJECTED_PAGES_SQL,
+    "fetch_completeness": FETCH_COMPLETENESS_SQL,
+    "workbook_scan": WORKBOOK_SCAN_SQL,
+    "header_detect_scan": HEADER_DETECT_SCAN_SQL,
+    "upsert_dim_country": UPSERT_DIM_COUNTRY_SQL,
+    "missing_by_column": MISSING_BY_COLUMN_SQL,
+    "production_matrix": PRODUCTION_MATRIX_SQL,
+})
+
+
+def _decimal_rounding(sql: str) -> str:
+    """Rewrite round(x, d) to round the decimal text of x, halves away from zero.
+
+    DuckDB rounds the binary value of a double, so a mean such as 21.33125 (stored just
+    below the half) would round down; the queries round the decimal value it denotes.
+    """
+    out, i = [], 0
+    while True:
+        j = sql.find("round(", i)
+        if j < 0 or (j > 0 and (sql[j - 1].isalnum() or sql[j - 1] == "_")):
+            if j < 0:
+                out.append(sql[i:])
+                return "".join(out)
+            out.append(sql[i:j + 6])
+            i = j + 6
+            continue
+        depth, k, comma = 0, j + 6, None
+        while True:
+            ch = sql[k]
+            if ch == "(":
+                depth += 1
+            elif ch == ")":
+                if depth == 0:
+                    break
+                depth -= 1
+            elif ch == "," and depth == 0:
+                comma = k
+            k += 1
+        arg, digits = _decimal_rounding(sql[j + 6:comma]), sql[comma + 1:k].strip()
+        out.append(sql[i:j])
+        out.append(f"CAST(round(CAST(CAST({arg} AS VARCHAR) AS DECIMAL(38, 20)), {digits}) AS DOUBLE)")
+        i = k + 1
+
+
+QUERIES = {name: _decimal_rounding(sql) for name, sql in QUERIES.items()}

@@ -46,6 +46,26 @@ def _key(row):
     return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
 
 
+def _decimals(x: float) -> int | None:
+    for d in range(0, 5):
+        if abs(round(x, d) - x) < 1e-12 * max(1.0, abs(x)):
+            return d
+    return None
+
+
+def _rounding_neighbours(a: float, b: float) -> bool:
+    """Both values rounded to d decimals and one unit apart in the last one.
+
+    A mean or interpolated quartile that lies on a half is computed one ulp apart by
+    engines that sum in different orders, which moves the rounded value by one unit.
+    """
+    da, db = _decimals(a), _decimals(b)
+    if da is None or db is None:
+        return False
+    d = max(da, db, 1)
+    return abs(a - b) <= 10.0 ** -d * (1 + 1e-9)
+
+
 def _close(a, b, rel=1e-9, abs_=1e-9):
     if a is None or b is None:
         return a is None and b is None
@@ -56,7 +76,7 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
             return False
         if math.isinf(fa) or math.isinf(fb):
             return fa == fb
-        return math.isclose(fa, fb, rel_tol=rel, abs_tol=abs_)
+        return math.isclose(fa, fb, rel_tol=rel, abs_tol=abs_) or _rounding_neighbours(fa, fb)
     return str(a) == str(b)
 
 
