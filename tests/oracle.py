@@ -62,8 +62,8 @@ def _rounding_neighbours(a: float, b: float) -> bool:
     da, db = _decimals(a), _decimals(b)
     if da is None or db is None:
         return False
-    d = max(da, db, 1)
-    return abs(a - b) <= 10.0 ** -d * (1 + 1e-9)
+    d = max(da, db)
+    return d >= 2 and abs(a - b) <= 10.0 ** -d * (1 + 1e-9)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):
