@@ -838,6 +838,208 @@ QUERIES.update({
 })
 
 
+# ---------------------------------------------------------------------------
+# Mix, volatility, anomalies, correlations, verdicts, profiles and page extracts
+# ---------------------------------------------------------------------------
+
+BOTH_FACTS_CTE = FACT_ENERGY_CTE + ",\n" + FACT_GENERATION_CTE.replace(CALENDAR_CTE + ",", "", 1)
+
+_MIX = """
+mix_g AS (SELECT period, sum(net_generation_mwh) AS total,
+                 sum(net_generation_mwh) FILTER (WHERE is_renewable) AS renew,
+                 sum(net_generation_mwh) FILTER (WHERE fuel_category = 'Fossil') AS fossil
+          FROM fact_generation GROUP BY period),
+us_cpi AS (SELECT period, cpi_pct_yoy FROM fact_energy_economy WHERE country_code = 'US' AND sector_id = 'ALL'),
+cpi_vol AS (SELECT period, CASE WHEN count(cpi_pct_yoy) OVER w = 6 THEN stddev_samp(cpi_pct_yoy) OVER w END AS cpi_volatility
+            FROM us_cpi WHERE cpi_pct_yoy IS NOT NULL
+            WINDOW w AS (ORDER BY period ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)),
+mix AS (SELECT g.period, 100.0 * renew / nullif(total, 0) AS renew_share, 100.0 * fossil / nullif(total, 0) AS fossil_share,
+               c.cpi_pct_yoy, v.cpi_volatility
+        FROM mix_g g LEFT JOIN us_cpi c USING (period) LEFT JOIN cpi_vol v USING (period))"""
+
+MONTHLY_MIX_VOLATILITY_SQL = f"WITH {BOTH_FACTS_CTE}, {_MIX} SELECT * FROM mix"
+
+YEARLY_MIX_SHARES_SQL = f"""
+WITH {BOTH_FACTS_CTE}, {_MIX},
+y AS (SELECT CAST(substr(period, 1, 4) AS INT) AS year, round(avg(renew_share), 2) AS renew_share,
+             round(avg(fossil_share), 2) AS fossil_share FROM mix GROUP BY 1)
+SELECT year, renew_share, fossil_share,
+       (SELECT renew_share FROM y ORDER BY year DESC LIMIT 1) - (SELECT renew_share FROM y ORDER BY year LIMIT 1)
+           AS renew_change,
+       (SELECT fossil_share FROM y ORDER BY year DESC LIMIT 1) - (SELECT fossil_share FROM y ORDER BY year LIMIT 1)
+           AS fossil_change
+FROM y"""
+
+ZSCORE_ANOMALIES_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+mm AS (SELECT period, avg(price_cents_kwh) AS p, avg(cpi_pct_yoy) AS c, avg(industrial_prod_usd) AS i,
+              avg(retail_sales_mwh) AS s FROM fact_energy_economy WHERE country_code = 'US' GROUP BY period),
+long AS (SELECT 'price_cents_kwh' AS indicator, period, p AS v FROM mm
+         UNION ALL SELECT 'cpi_pct_yoy', period, c FROM mm
+         UNION ALL SELECT 'industrial_prod_usd', period, i FROM mm
+         UNION ALL SELECT 'retail_sales_mwh', period, s FROM mm),
+imp AS (SELECT indicator, period, coalesce(v, avg(v) OVER (PARTITION BY indicator)) AS x FROM long),
+st AS (SELECT *, avg(x) OVER (PARTITION BY indicator) AS mu, stddev_pop(x) OVER (PARTITION BY indicator) AS sd FROM imp)
+SELECT indicator, period, (x - mu) / sd AS z FROM st WHERE sd > 0 AND abs((x - mu) / sd) > 2"""
+
+_SIMULTANEOUS = """
+base AS (SELECT period, price_cents_kwh, cpi_pct_yoy, industrial_prod_usd, unemployment_rate
+         FROM fact_energy_economy WHERE country_code = 'US' AND sector_id = 'ALL'),
+long AS (SELECT 'price' AS indicator, period, price_cents_kwh AS v FROM base
+         UNION ALL SELECT 'cpi', period, cpi_pct_yoy FROM base
+         UNION ALL SELECT 'industrial', period, industrial_prod_usd FROM base
+         UNION ALL SELECT 'unemployment', period, unemployment_rate FROM base),
+cnt AS (SELECT indicator, count(v) AS n FROM long GROUP BY indicator),
+imp AS (SELECT l.indicator, l.period, coalesce(l.v, avg(l.v) OVER (PARTITION BY l.indicator)) AS x
+        FROM long l JOIN cnt USING (indicator) WHERE cnt.n > 10),
+st AS (SELECT *, (x - avg(x) OVER (PARTITION BY indicator))
+                 / nullif(stddev_pop(x) OVER (PARTITION BY indicator), 0) AS z FROM imp),
+k AS (SELECT count(*) AS k FROM cnt WHERE n > 10),
+sim AS (SELECT b.period, max(abs(st.z)) AS max_abs_z, CAST(count(*) FILTER (WHERE abs(st.z) > 2) AS INT) AS n_anomalies,
+               count(*) FILTER (WHERE abs(st.z) > 2) >= greatest(2, (SELECT k FROM k) // 2) AS simultaneous,
+               b.period BETWEEN '2022-06' AND '2022-08' AS in_window
+        FROM base b LEFT JOIN st USING (period) GROUP BY b.period)"""
+
+SIMULTANEOUS_ANOMALIES_SQL = f"WITH {FACT_ENERGY_CTE}, {_SIMULTANEOUS} SELECT * FROM sim"
+
+H4_ANOMALY_WINDOW_SQL = f"""
+WITH {FACT_ENERGY_CTE}, {_SIMULTANEOUS},
+w AS (SELECT count(*) AS window_months, avg(max_abs_z) AS mean_max_abs_z, CAST(min(n_anomalies) AS INT) AS min_anomalies
+      FROM sim WHERE in_window)
+SELECT window_months, mean_max_abs_z, min_anomalies,
+       CASE WHEN mean_max_abs_z > 2 AND min_anomalies >= 2 THEN 'supported'
+            WHEN mean_max_abs_z > 1.5 THEN 'partly supported' ELSE 'not supported' END AS verdict
+FROM w"""
+
+_EIGHT = ["price_cents_kwh", "retail_sales_mwh", "revenue_million_usd", "cpi_pct_yoy", "gdp_current_usd_mn",
+          "industrial_prod_usd", "unemployment_rate", "exchange_rate_lcu_usd"]
+
+
+def _pair_r(a: str, b: str) -> str:
+    if a == b:
+        return f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 THEN 1.0 END"
+    return f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({a}, {b}) END"
+
+
+CORRELATION_MATRIX_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+rows8 AS (SELECT * FROM fact_energy_economy WHERE country_code = 'US' AND sector_id = 'ALL'
+          AND {' AND '.join(f'{c} IS NOT NULL' for c in _EIGHT)})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, count(*) AS n, {_pair_r(a, b)} AS r FROM rows8" for a in _EIGHT for b in _EIGHT)
+
+PRODUCTION_PRICE_TREND_SQL = f"""
+WITH q AS ({QUARTERLY_PRODUCTION_VS_SALES_SQL}),
+d AS (SELECT year, quarter, avg_industrial_prod AS x, avg_price_cents_kwh AS y FROM q
+      WHERE avg_industrial_prod IS NOT NULL AND avg_price_cents_kwh IS NOT NULL),
+f AS (SELECT count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, corr(x, y) AS r,
+             var_pop(x) AS vx, var_pop(y) AS vy FROM d),
+g AS (SELECT n, CASE WHEN vx > 0 AND n >= 2 THEN slope END AS slope, CASE WHEN vx > 0 AND n >= 2 THEN intercept END AS intercept,
+             CASE WHEN vx > 0 AND vy > 0 AND n >= 2 THEN r END AS r FROM f)
+SELECT d.year, d.quarter, d.x, d.y, g.intercept + g.slope * d.x AS fitted, g.n, g.r, g.slope, g.intercept,
+       CASE WHEN g.r > 0.5 THEN 'supported' WHEN g.r < -0.5 THEN 'reversed' ELSE 'not supported' END AS verdict
+FROM d, g"""
+
+REVENUE_SHARE_VERDICTS_SQL = f"""
+WITH rs AS ({REVENUE_SHARE_SQL})
+SELECT 'industrial_share_' || year AS test, revenue_share_pct AS value,
+       CASE WHEN revenue_share_pct > 30 THEN 'strong' ELSE 'weak' END AS verdict
+FROM rs WHERE sector_name = 'Industrial'
+UNION ALL
+SELECT 'residential_shift', s24 - s23, CASE WHEN abs(s24 - s23) > 1 THEN 'shift' ELSE 'no shift' END
+FROM (SELECT max(revenue_share_pct) FILTER (WHERE year = 2023) AS s23, max(revenue_share_pct) FILTER (WHERE year = 2024) AS s24,
+             count(*) FILTER (WHERE year = 2023) AS n23, count(*) FILTER (WHERE year = 2024) AS n24
+      FROM rs WHERE sector_name = 'Residential') WHERE n23 > 0 AND n24 > 0"""
+
+# Raw table columns with their kind: 's' text, 'n' numeric, 'o' other.
+_RAW_COLUMNS = {
+    "generation_records": "fetch_id n, row_seq n, period s, location s, state_description s, sectorid s, "
+                          "sector_description s, fueltypeid s, fuel_type_description s, generation s, generation_units s",
+    "retail_records": "fetch_id n, row_seq n, period s, stateid s, state_description s, sectorid s, sector_name s, "
+                      "customers s, price s, revenue s, sales s, price_units s, revenue_units s, sales_units s",
+    "fetch_runs": "fetch_id n, route s, frequency s, request_start s, request_end s, facets s, page_size n, attempt n, "
+                  "started_at o, finished_at o, status s, reported_total n",
+    "api_pages": "page_id n, fetch_id n, request_offset n, http_status n, received_at o, body s",
+    "indicator_wide": "file_name s, line_no n, period_raw s, united_states s, china s, germany s, japan s, india s, "
+                      "united_kingdom s, france s, brazil s, canada s, italy s, mexico s",
+    "workbook_files": "workbook_id n, file_name s, uploaded_at o, byte_size n",
+    "sheet_cells": "workbook_id n, sheet_index n, sheet_name s, row_idx n, col_idx n, cell s",
+    "country_members": "change_id n, country_code s, country_name s, region s, income_group s, changed_at o",
+}
+
+
+def _quality_row(table: str, spec: str) -> str:
+    cols = [c.split() for c in spec.split(", ")]
+    missing = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL{' OR trim(' + c + ') = ' + chr(39) * 2 if k == 's' else ''})"
+                         for c, k in cols)
+    numeric = sum(k == "n" for _, k in cols)
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows, {len(cols)} AS columns, ({missing}) AS missing_cells, "
+            f"({missing}) / (count(*) * {len(cols)}) AS sparsity, {numeric} AS numeric_columns FROM {table}")
+
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_quality_row(t, c) for t, c in _RAW_COLUMNS.items())
+
+FACT_CONTRACT_VIOLATIONS_SQL = f"""
+WITH {CLEAN_GENERATION_CTE}, {CLEAN_RETAIL_CTE},
+g AS (SELECT c.fetch_id, c.period || '|' || c.fuel_type_id AS key_text,
+             (length(c.fuel_type_id) > 5 OR length(c.fuel_name) > 50) AS too_long
+      FROM clean_generation c JOIN fetch_runs f USING (fetch_id)
+      WHERE f.route = 'electricity/electric-power-operational-data'),
+r AS (SELECT c.fetch_id, c.period || '|' || c.sector_id AS key_text, length(c.sector_id) > 5 AS too_long
+      FROM clean_retail c JOIN fetch_runs f USING (fetch_id)
+      WHERE f.route = 'electricity/retail-sales' AND c.sector_id IN ('ALL', 'RES', 'COM', 'IND')),
+k AS (SELECT 'fact_generation' AS table_name, fetch_id, key_text, count(*) AS n, count(*) FILTER (WHERE too_long) AS l
+      FROM g GROUP BY ALL
+      UNION ALL
+      SELECT 'fact_energy_economy', fetch_id, key_text, count(*), count(*) FILTER (WHERE too_long) FROM r GROUP BY ALL)
+SELECT table_name, fetch_id, key_text, 'duplicate_key' AS rule, n AS rows FROM k WHERE n > 1
+UNION ALL
+SELECT table_name, fetch_id, key_text, 'too_long', l FROM k WHERE l > 0"""
+
+_QUOTED_BODY = (r"""regexp_replace(body, '("[^"\\]*"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(\s*[,}}\]])', """
+                r"""'\1"\2"\3', 'g')""")
+
+
+def _page_extract(route: str, fields: list[tuple[str, str]]) -> str:
+    cols = ", ".join(f"json_extract_string(e, '$.\"{k}\"') AS {c}" for k, c in fields)
+    return f"""
+WITH {_PAGE_CHECK},
+acc AS (SELECT c.fetch_id, c.request_offset, {_QUOTED_BODY} AS qbody
+        FROM checked c JOIN fetch_runs f USING (fetch_id)
+        WHERE c.page_id IN (SELECT page_id FROM winners) AND f.route = '{route}'),
+els AS (SELECT fetch_id, request_offset, CAST(i - 1 AS INT) AS record_index, els[i] AS e
+        FROM (SELECT fetch_id, request_offset, CAST(json_extract(qbody, '$.response.data') AS JSON[]) AS els FROM acc),
+             range(1, 1 + len(els)) r(i))
+SELECT fetch_id, request_offset, record_index, {cols} FROM els"""
+
+
+EXTRACT_GENERATION_PAGES_SQL = _page_extract("electricity/electric-power-operational-data", [
+    ("period", "period"), ("location", "location"), ("stateDescription", "state_description"),
+    ("sectorid", "sectorid"), ("sectorDescription", "sector_description"), ("fueltypeid", "fueltypeid"),
+    ("fuelTypeDescription", "fuel_type_description"), ("generation", "generation"),
+    ("generation-units", "generation_units")])
+
+EXTRACT_RETAIL_PAGES_SQL = _page_extract("electricity/retail-sales", [
+    ("period", "period"), ("stateid", "stateid"), ("stateDescription", "state_description"), ("sectorid", "sectorid"),
+    ("sectorName", "sector_name"), ("price", "price"), ("revenue", "revenue"), ("sales", "sales"),
+    ("price-units", "price_units"), ("revenue-units", "revenue_units"), ("sales-units", "sales_units")])
+
+QUERIES.update({
+    "monthly_mix_volatility": MONTHLY_MIX_VOLATILITY_SQL,
+    "yearly_mix_shares": YEARLY_MIX_SHARES_SQL,
+    "zscore_anomalies": ZSCORE_ANOMALIES_SQL,
+    "simultaneous_anomalies": SIMULTANEOUS_ANOMALIES_SQL,
+    "h4_anomaly_window": H4_ANOMALY_WINDOW_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "production_price_trend": PRODUCTION_PRICE_TREND_SQL,
+    "revenue_share_verdicts": REVENUE_SHARE_VERDICTS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "fact_contract_violations": FACT_CONTRACT_VIOLATIONS_SQL,
+    "extract_generation_pages": EXTRACT_GENERATION_PAGES_SQL,
+    "extract_retail_pages": EXTRACT_RETAIL_PAGES_SQL,
+})
+
+
 def _decimal_rounding(sql: str) -> str:
     """Rewrite round(x, d) to round the decimal text of x, halves away from zero.
 
