@@ -1040,6 +1040,55 @@ QUERIES.update({
 })
 
 
+WORKBOOK_FILE_STATUS_SQL = f"""
+WITH has AS (SELECT DISTINCT workbook_id FROM sheet_cells),
+msheet AS (SELECT workbook_id, sheet_name FROM (
+    SELECT workbook_id, sheet_name, row_number() OVER (PARTITION BY workbook_id ORDER BY sheet_name <> 'monthly', sheet_index) AS rn
+    FROM (SELECT DISTINCT workbook_id, sheet_index, sheet_name FROM sheet_cells)) WHERE rn = 1),
+fsheet AS (SELECT workbook_id, sheet_name FROM (
+    SELECT workbook_id, sheet_name, row_number() OVER (PARTITION BY workbook_id ORDER BY sheet_index) AS rn
+    FROM (SELECT DISTINCT workbook_id, sheet_index, sheet_name FROM sheet_cells)) WHERE rn = 1),
+mrows AS (SELECT workbook_id, count(*) AS n FROM ({WORKBOOK_SCAN_SQL}) GROUP BY workbook_id),
+brows AS (SELECT workbook_id, count(*) AS n FROM ({HEADER_DETECT_SCAN_SQL}) GROUP BY workbook_id)
+SELECT f.workbook_id, f.file_name, CASE WHEN h.workbook_id IS NULL THEN 'error' ELSE 'ok' END AS status,
+       CASE WHEN h.workbook_id IS NULL THEN NULL WHEN contains(f.file_name, '_monthly_') THEN m.sheet_name
+            WHEN contains(f.file_name, '_bycountry_') THEN b.sheet_name END AS sheet_used,
+       CASE WHEN h.workbook_id IS NULL THEN 0 WHEN contains(f.file_name, '_monthly_') THEN coalesce(mr.n, 0)
+            WHEN contains(f.file_name, '_bycountry_') THEN coalesce(br.n, 0) ELSE 0 END AS long_rows
+FROM workbook_files f LEFT JOIN has h USING (workbook_id) LEFT JOIN msheet m USING (workbook_id)
+LEFT JOIN fsheet b USING (workbook_id) LEFT JOIN mrows mr USING (workbook_id) LEFT JOIN brows br USING (workbook_id)"""
+
+ADHOC_WAREHOUSE_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+yearly AS (SELECT f.year, s.sector_name, avg(f.price_cents_kwh) AS avg_price, count(*) AS months
+           FROM fact_energy_economy f JOIN dim_sector s ON s.sector_id = f.sector_id GROUP BY f.year, s.sector_name)
+SELECT year, sector_name, avg_price, months,
+       CAST(rank() OVER (PARTITION BY year ORDER BY avg_price DESC) AS INT) AS price_rank
+FROM yearly"""
+
+_SQL_TYPES = ("CASE data_type WHEN 'VARCHAR' THEN 'STRING' WHEN 'INTEGER' THEN 'INT' "
+              "WHEN 'TIMESTAMP' THEN 'TIMESTAMP' ELSE data_type END")
+
+TABLE_OVERVIEW_SQL = f"""
+WITH cols AS (
+    SELECT table_name, CAST(ordinal_position AS INT) AS position, column_name, {_SQL_TYPES} AS data_type,
+           is_nullable = 'YES' AS nullable
+    FROM information_schema.columns
+    WHERE table_name IN ({', '.join(f"'{t}'" for t in _RAW_COLUMNS)})
+),
+counts AS ({' UNION ALL '.join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _RAW_COLUMNS)})
+SELECT c.table_name, c.position, c.column_name, c.data_type, c.nullable, n.row_count
+FROM cols c JOIN counts n USING (table_name)"""
+
+QUERIES.update({
+    "workbook_file_status": WORKBOOK_FILE_STATUS_SQL,
+    "adhoc_warehouse_sql": ADHOC_WAREHOUSE_SQL,
+    "table_overview": TABLE_OVERVIEW_SQL,
+    "resumable_generation_load": REPLACE_PERIODS_FACT_GENERATION_SQL,
+    "stream_generation_replace": REPLACE_PERIODS_FACT_GENERATION_SQL,
+})
+
+
 def _decimal_rounding(sql: str) -> str:
     """Rewrite round(x, d) to round the decimal text of x, halves away from zero.
 
