@@ -129,3 +129,34 @@ def significance_label(p: Column | str) -> Column:
     return (F.when(pc.isNull(), F.lit(None).cast("string"))
             .when(pc < 0.001, "***").when(pc < 0.01, "**").when(pc < 0.05, "*")
             .otherwise("ns"))
+
+
+def period_label(period: Column | str, style: str) -> Column:
+    """Label of a 'YYYY-MM' period: 'YYYYMmm' (2022M01), 'Qn', 'YYYYQn' or 'YYYY-Qn'."""
+    parts = period_parts(period)
+    if style == "YYYYMmm":
+        p = _col(period)
+        return F.concat(F.substring(p, 1, 4), F.lit("M"), F.substring(p, 6, 2))
+    return quarter_label(parts["year"], parts["quarter"], style)
+
+
+def map_lookup(c: Column | str, mapping: dict, default: object | None = None) -> Column:
+    """Look a value up in a fixed mapping (a literal map); unmapped values get `default`."""
+    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    found = F.try_element_at(m, _col(c))
+    return found if default is None else F.coalesce(found, F.lit(default))
+
+
+def rowwise_max_abs(cols: list[str]) -> Column:
+    """Largest absolute value across columns (NULLs skipped; NULL when all are NULL)."""
+    return F.greatest(*[F.abs(F.col(c)) for c in cols])
+
+
+def rowwise_count_above(cols: list[str], threshold: float) -> Column:
+    """Number of columns whose absolute value exceeds `threshold`."""
+    return sum(F.coalesce((F.abs(F.col(c)) > threshold).cast("int"), F.lit(0)) for c in cols)
+
+
+def direction_label(r: Column | str) -> Column:
+    """'negative' when r < 0, else 'positive'."""
+    return F.when(_col(r) < 0, F.lit("negative")).otherwise(F.lit("positive"))

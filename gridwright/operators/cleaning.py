@@ -79,3 +79,18 @@ def with_global(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner")
             .drop(key))
+
+
+def conform_types(df: DataFrame, schema: dict[str, str], period: str | None = None) -> DataFrame:
+    """Cast columns to the given SQL types (labels to string, date parts to int) with safe casts.
+
+    When `period` names a 'YYYY-MM' column, absent year, month and quarter columns are
+    derived from it.
+    """
+    from gridwright.functions.columns import period_parts
+
+    out = df.withColumns({c: F.col(c).try_cast(t) for c, t in schema.items() if c in df.columns})
+    if period is not None:
+        parts = period_parts(period)
+        out = out.withColumns({k: v for k, v in parts.items() if k not in out.columns})
+    return out

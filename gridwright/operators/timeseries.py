@@ -60,3 +60,41 @@ def average_rank(df: DataFrame, keys: Sequence[str], col: str, out: str | None =
 def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "idx") -> DataFrame:
     """1-based row position per series."""
     return df.withColumn(out, F.row_number().over(series_window(keys, order)))
+
+
+def lagged_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], x: str, y: str,
+                 lags: Sequence[int]) -> DataFrame:
+    """Pairs x at row i with y at row i + k for every lag k, by row position within each series.
+
+    Rows are numbered per series, the x side is exploded over the lags and joined to the
+    y side on (keys, position); the result has one row per (keys, lag, position).
+    """
+    indexed = row_index(df, keys, order, "_pos")
+    xs = indexed.select(*keys, "_pos", F.col(x).alias("x"),
+                        F.explode(F.array(*[F.lit(int(k)) for k in lags])).alias("lag"))
+    xs = xs.withColumn("_tpos", F.col("_pos") + F.col("lag"))
+    ys = indexed.select(*keys, F.col("_pos").alias("_tpos"), F.col(y).alias("y"))
+    return xs.join(ys, [*keys, "_tpos"], "inner").drop("_tpos")
+
+
+def zscore(df: DataFrame, keys: Sequence[str], cols: Sequence[str], suffix: str = "_z") -> DataFrame:
+    """Mean-impute NULLs, then standardize by the population std of the imputed series.
+
+    The series statistics come from one grouped aggregate joined back by key; a
+    constant series gives NULL scores.
+    """
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
+                                  *[F.avg(c).alias(f"_m_{c}") for c in cols],
+                                  *[F.var_pop(c).alias(f"_v_{c}") for c in cols],
+                                  *[F.count(c).alias(f"_n_{c}") for c in cols])
+    if keys:
+        joined = df.join(stats, list(keys), "inner")
+    else:
+        from gridwright.operators.cleaning import with_global
+        joined = with_global(df, stats)
+    out = joined
+    for c in cols:
+        std = F.sqrt(F.col(f"_v_{c}") * F.col(f"_n_{c}") / F.col("_rows"))
+        val = F.coalesce(F.col(c), F.col(f"_m_{c}"))
+        out = out.withColumn(f"{c}{suffix}", F.when(std > 0, (val - F.col(f"_m_{c}")) / std))
+    return out.select(*df.columns, *[f"{c}{suffix}" for c in cols])

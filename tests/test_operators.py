@@ -125,3 +125,47 @@ def test_with_global_attaches_one_row(spark):
     df = spark.createDataFrame([(1,), (2,)], "a int")
     g = df.agg(F.sum("a").alias("total"))
     assert sorted((r.a, r.total) for r in with_global(df, g).collect()) == [(1, 3), (2, 3)]
+
+
+def test_lagged_pairs_by_position(spark):
+    from gridwright.operators.timeseries import lagged_pairs
+
+    rows = [("a", p, float(i), float(10 * i)) for i, p in enumerate(["2022-01", "2022-03", "2022-04", "2022-07"])]
+    out = lagged_pairs(spark.createDataFrame(rows, "k string, p string, x double, y double"), ["k"], ["p"], "x", "y",
+                       [0, 2])
+    got = sorted((r.lag, r.x, r.y) for r in out.collect())
+    assert got == [(0, 0.0, 0.0), (0, 1.0, 10.0), (0, 2.0, 20.0), (0, 3.0, 30.0), (2, 0.0, 20.0), (2, 1.0, 30.0)]
+
+
+def test_zscore_imputes_and_uses_population_std(spark):
+    from gridwright.operators.timeseries import zscore
+
+    vals = [1.0, 2.0, None, 5.0]
+    df = spark.createDataFrame([("s", i, v) for i, v in enumerate(vals)], "k string, i int, v double")
+    got = [r.v_z for r in zscore(df, ["k"], ["v"]).orderBy("i").collect()]
+    s = np.array([1.0, 2.0, np.mean([1, 2, 5]), 5.0])
+    want = (s - s.mean()) / s.std()
+    assert got == pytest.approx(list(want))
+    const = spark.createDataFrame([("c", 1, 3.0), ("c", 2, 3.0)], "k string, i int, v double")
+    assert [r.v_z for r in zscore(const, ["k"], ["v"]).collect()] == [None, None]
+
+
+def test_top_k_and_peak_period(spark):
+    from gridwright.operators.ordering import peak_period, top_k
+
+    rows = [("2022Q1", 5.0), ("2022Q2", 7.0), ("2022Q3", 7.0), ("2022Q4", None)]
+    df = spark.createDataFrame(rows, "q string, v double")
+    got = [(r["rank"], r.q) for r in top_k(df, "v", 2, ["q"]).orderBy("rank").collect()]
+    assert got == [(1, "2022Q2"), (2, "2022Q3")]
+    peaks = spark.createDataFrame([("s", "2022-01", None), ("s", "2022-02", 3.0), ("s", "2022-03", 3.0)],
+                                  "k string, p string, v double")
+    assert peak_period(peaks, ["k"], "p", "v").collect()[0].v_peak_period == "2022-02"
+
+
+def test_period_labels_and_lookup(spark):
+    from gridwright.functions.columns import map_lookup, period_label
+
+    df = spark.createDataFrame([("2022-01", "US"), ("2023-11", "XX")], "p string, c string")
+    rows = df.select(period_label("p", "YYYYMmm").alias("a"), period_label("p", "YYYY-Qn").alias("b"),
+                     map_lookup("c", {"US": "North America"}, "Unknown").alias("r")).collect()
+    assert [tuple(r) for r in rows] == [("2022M01", "2022-Q1", "North America"), ("2023M11", "2023-Q4", "Unknown")]
