@@ -33,8 +33,7 @@ def _flatten(accepted: DataFrame) -> DataFrame:
     parts = []
     for route, fields in ((C.ROUTE_GENERATION, C.GENERATION_FIELDS), (C.ROUTE_RETAIL, C.RETAIL_FIELDS)):
         rows = accepted.filter(F.col("route") == route)
-        parts.append(records_as_fields(rows, fields, route).join(
-            rows.select("fetch_id", "request_offset", "page_id"), ["fetch_id", "request_offset"], "inner"))
+        parts.append(records_as_fields(rows, fields, route, carry=["page_id"]))
     return parts[0].unionByName(parts[1])
 
 
