@@ -118,3 +118,23 @@ def test_fact_ddl_matches_columns(name):
     expected = {"fact_generation": WH.GENERATION_FACT_COLUMNS, "fact_energy_economy": WH.ENERGY_FACT_COLUMNS,
                 "fact_worldbank_indicators": WH.INDICATOR_FACT_COLUMNS}[name]
     assert sorted(cols) == sorted(expected)
+
+
+def test_daily_run_is_idempotent(spark, small_dir, scratch):
+    from gridwright.plans.loads import run_daily_load
+
+    target = f"{scratch}/warehouse"
+    first = run_daily_load(spark, small_dir, target)
+    snap = {name: _rows(read_partitioned(spark, path, FACT_DDL[name], [c.split()[0] for c in FACT_DDL[name].split(", ")])
+                        if name in FACT_DDL else spark.read.parquet(path))
+            for name, path in first.items()}
+    second = run_daily_load(spark, small_dir, target)
+    assert set(second) == set(first)
+    for name, path in second.items():
+        df = (read_partitioned(spark, path, FACT_DDL[name], [c.split()[0] for c in FACT_DDL[name].split(", ")])
+              if name in FACT_DDL else spark.read.parquet(path))
+        assert _rows(df) == snap[name], name
+    wh = Warehouse(spark, small_dir)
+    stored = read_partitioned(spark, second["fact_generation"], FACT_DDL["fact_generation"], GENERATION_FACT_COLUMNS)
+    assert _rows(stored) == _rows(wh.daily_generation_batch().select(*GENERATION_FACT_COLUMNS))
+    assert second["dim_country"].endswith("v=2")
