@@ -1089,6 +1089,23 @@ QUERIES.update({
 })
 
 
+GENERATION_BY_STATE_MIX_SQL = f"""
+WITH latest AS ({LATEST_GENERATION_VALUES_SQL}),
+m AS (SELECT location, CAST(substr(period, 1, 4) AS INT) AS year, period, {_FUEL_CATEGORY} AS cat, net_generation_mwh AS v
+      FROM latest WHERE sector_id = 1 AND fuel_type_id IN ('COL', 'NG', 'NUC', 'WND', 'SUN', 'HYC', 'GEO', 'OTH')),
+g AS (SELECT location, year, coalesce(sum(v) FILTER (WHERE cat = 'Fossil'), 0) AS fossil,
+             coalesce(sum(v) FILTER (WHERE cat = 'Nuclear'), 0) AS nuclear,
+             coalesce(sum(v) FILTER (WHERE cat = 'Renewable'), 0) AS renewable,
+             coalesce(sum(v) FILTER (WHERE cat = 'Other'), 0) AS other, count(DISTINCT period) AS months
+      FROM m GROUP BY location, year)
+SELECT location, year, fossil, nuclear, renewable, other,
+       CASE WHEN fossil + nuclear + renewable + other > 0
+            THEN 100.0 * renewable / (fossil + nuclear + renewable + other) END AS renewable_pct, months
+FROM g"""
+
+QUERIES["generation_by_state_mix"] = GENERATION_BY_STATE_MIX_SQL
+
+
 def _decimal_rounding(sql: str) -> str:
     """Rewrite round(x, d) to round the decimal text of x, halves away from zero.
 

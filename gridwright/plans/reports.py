@@ -353,3 +353,27 @@ def production_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
               if wh.start <= f"{y}-{3 * q:02d}" and f"{y}-{3 * q - 2:02d}" <= wh.end]
     wide = f.groupBy("country_code").pivot("quarter_label", labels).agg(F.avg("industrial_prod_usd") / 1e9)
     return wide.select("country_code", *labels)
+
+
+def generation_by_state_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly utility-sector generation mix per location from current values.
+
+    Sums the current values of the mapped fuel codes by category for every location and
+    year; codes outside the fuel map (totals such as ALL or REN stored beside their
+    parts, and minor fuels) are left out so nothing is counted twice.  renewable_pct is
+    a ratio of sums, NULL when the mapped total is not positive.
+    """
+    cur = _wh(spark, data_dir).latest_generation_values().filter(
+        (F.col("sector_id") == C.UTILITY_SECTOR) & F.col("fuel_type_id").isin(list(C.FUEL_MAP)))
+    cat = fuel_attributes("fuel_type_id")["fuel_category"]
+    v = F.col("net_generation_mwh")
+
+    def part(name):
+        return F.coalesce(F.sum(F.when(cat == name, v)), F.lit(0.0))
+
+    g = cur.groupBy("location", F.substring("period", 1, 4).cast("int").alias("year")).agg(
+        part("Fossil").alias("fossil"), part("Nuclear").alias("nuclear"), part("Renewable").alias("renewable"),
+        part("Other").alias("other"), F.count_distinct("period").alias("months"))
+    total = F.col("fossil") + F.col("nuclear") + F.col("renewable") + F.col("other")
+    return g.select("location", "year", "fossil", "nuclear", "renewable", "other",
+                    F.when(total > 0, F.col("renewable") * 100.0 / total).alias("renewable_pct"), "months")
