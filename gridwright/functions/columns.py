@@ -96,6 +96,11 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     return F.round(_col(c), digits)
 
 
+def round_half_even(c: Column | str, digits: int) -> Column:
+    """Round to `digits` decimals, halves to the even neighbour (banker's rounding)."""
+    return F.bround(_col(c), digits)
+
+
 def safe_ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:
     """scale * num / den, NULL when either side is NULL or the denominator is 0."""
     return F.try_divide(_col(num) * F.lit(scale), _col(den))

@@ -18,7 +18,7 @@ from gridwright.plans.warehouse import (
     Warehouse,
 )
 from gridwright.session import shared_dir
-from gridwright.sources.contracts import TABLE_SPECS, assert_no_violations, table_violations
+from gridwright.sources.contracts import TABLE_SPECS, assert_no_violations, ensure_table, table_violations
 from gridwright.sources.sinks import (
     latest_version_path,
     next_version_path,
@@ -134,6 +134,7 @@ def run_daily_load(spark: SparkSession, data_dir: str, target: str) -> dict[str,
         overwrite_table(df, paths[name])
     for name, df in facts.items():
         paths[name] = f"{target}/{name}"
+        ensure_table(spark, paths[name], name, partition_by=["period"])
         replace_periods_write(df, paths[name])
     stored = {name: read_partitioned(spark, paths[name], FACT_DDL[name], df.columns) for name, df in facts.items()}
     dim_time_df = spark.read.parquet(paths["dim_time"])
