@@ -1104,6 +1104,7 @@ SELECT location, year, fossil, nuclear, renewable, other,
 FROM g"""
 
 QUERIES["generation_by_state_mix"] = GENERATION_BY_STATE_MIX_SQL
+QUERIES["stream_retail_replace"] = REPLACE_PERIODS_FACT_ENERGY_ECONOMY_SQL
 
 
 def _decimal_rounding(sql: str) -> str:

@@ -138,3 +138,19 @@ def test_daily_run_is_idempotent(spark, small_dir, scratch):
     stored = read_partitioned(spark, second["fact_generation"], FACT_DDL["fact_generation"], GENERATION_FACT_COLUMNS)
     assert _rows(stored) == _rows(wh.daily_generation_batch().select(*GENERATION_FACT_COLUMNS))
     assert second["dim_country"].endswith("v=2")
+
+
+def test_stream_retail_matches_batch_with_late_fetches(spark, small_dir, scratch):
+    from gridwright.streaming.retail import read_retail_fact, run_retail_stream
+
+    wh = Warehouse(spark, small_dir)
+    want = _rows(wh.fact_energy_economy())
+    raw = wh.raw.retail_records
+    ids = [r[0] for r in raw.select("fetch_id").distinct().orderBy(F.desc("fetch_id")).collect()]
+    landing = f"{scratch}/retail_landing"
+    os.makedirs(landing)
+    for i, fid in enumerate(ids):
+        _land(raw.filter(F.col("fetch_id") == fid), landing, f"batch_{i:04d}.parquet")
+    target = f"{scratch}/retail_stream"
+    run_retail_stream(spark, landing, wh.raw.fetch_runs, target, max_files_per_trigger=2, file_glob="batch_*.parquet")
+    assert _rows(read_retail_fact(spark, target, wh.fact_indicators())) == want
