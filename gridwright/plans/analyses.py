@@ -49,19 +49,23 @@ def _direction(r):
 
 
 def h1_frame(wh: Warehouse) -> DataFrame:
+    """Pearson and rank correlation per country from one ranked pass over the pairs.
+
+    Ranks are tie-averaged within each country (a window per country over its monthly
+    pairs); one grouped aggregate then gives both correlations.
+    """
     pairs = country_pairs(wh, "IND", "price_cents_kwh", "industrial_prod_usd")
-    pear = pearson_test(pairs, ["country_code"], "x", "y", min_n=5)
-    g7 = pairs.filter(F.col("country_code").isin(C.G7_CODES))
-    ranked = average_rank(average_rank(g7, ["country_code"], "x", "rx"), ["country_code"], "y", "ry")
-    spear = pearson_test(ranked, ["country_code"], "rx", "ry").select(
-        "country_code", F.col("r").alias("spearman_r"), F.col("p").alias("spearman_p"))
-    out = pear.join(spear, "country_code", "left")
+    ranked = average_rank(average_rank(pairs, ["country_code"], "x", "rx"), ["country_code"], "y", "ry")
+    g = ranked.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("n"), pearson_r("x", "y").alias("r"), pearson_r("rx", "ry").alias("sr"))
+    g = g.filter(F.col("n") >= 5)
     in_g7 = F.col("country_code").isin(C.G7_CODES)
-    return out.select(
+    p = two_sided_t_p("r", "n")
+    return g.select(
         "country_code", in_g7.alias("in_g7"), F.col("n").cast("long").alias("n"),
-        F.col("r").alias("pearson_r"), F.col("p").alias("pearson_p"), significance_label("p").alias("sig"),
-        _direction("r").alias("direction"), F.when(in_g7, F.col("spearman_r")).alias("spearman_r"),
-        F.when(in_g7, F.col("spearman_p")).alias("spearman_p"))
+        F.col("r").alias("pearson_r"), p.alias("pearson_p"), significance_label(p).alias("sig"),
+        _direction("r").alias("direction"), F.when(in_g7, F.col("sr")).alias("spearman_r"),
+        F.when(in_g7, two_sided_t_p("sr", "n")).alias("spearman_p"))
 
 
 def h1_price_vs_production(spark: SparkSession, data_dir: str) -> DataFrame:
