@@ -354,15 +354,32 @@ def attach_us_indicators(facts: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Warehouse tables derived from the raw inputs of one folder (all lazy, memoized)."""
+    """Warehouse tables derived from the raw inputs of one folder (all lazy, memoized).
+
+    With `stored_dir` (the folder a load wrote), the three facts are read from their
+    stored period-partitioned tables instead of being recomputed from the raw records,
+    so reports run over the loaded star schema.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, start: str = C.PERIOD_START,
-                 end: str = C.PERIOD_END):
+                 end: str = C.PERIOD_END, stored_dir: str | None = None):
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
         self.start, self.end = start, end
+        self.stored_dir = stored_dir.rstrip("/") if stored_dir else None
         self._memo: dict[str, DataFrame] = {}
 
+    def _stored(self, table: str, columns: list[str]) -> DataFrame | None:
+        if not self.stored_dir:
+            return None
+        from gridwright.sources.contracts import TABLE_SPECS
+        from gridwright.sources.sinks import path_exists, read_partitioned
+
+        path = f"{self.stored_dir}/{table}"
+        if not path_exists(self.spark, path):
+            return None
+        return read_partitioned(self.spark, path, TABLE_SPECS[table]["ddl"], columns)
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
@@ -406,7 +423,10 @@ class Warehouse:
 
     # facts
     def fact_indicators(self) -> DataFrame:
-        return self._get("fact_indicators", lambda: indicator_fact(self.clean_indicators(), self.start, self.end))
+        def build():
+            stored = self._stored("fact_worldbank_indicators", INDICATOR_FACT_COLUMNS)
+            return stored if stored is not None else indicator_fact(self.clean_indicators(), self.start, self.end)
+        return self._get("fact_indicators", build)
 
     def generation_batches(self) -> DataFrame:
         return self._get("generation_batches", lambda: generation_batches(
@@ -418,12 +438,19 @@ class Warehouse:
 
     def fact_generation(self) -> DataFrame:
         """Generation fact after every successful fetch replaced its periods."""
-        return self._get("fact_generation", lambda: replace_periods(self.generation_batches()).select(
-            *GENERATION_FACT_COLUMNS))
+        def build():
+            stored = self._stored("fact_generation", GENERATION_FACT_COLUMNS)
+            if stored is not None:
+                return stored
+            return replace_periods(self.generation_batches()).select(*GENERATION_FACT_COLUMNS)
+        return self._get("fact_generation", build)
 
     def fact_energy_economy(self) -> DataFrame:
         """Retail-economy fact after every successful fetch replaced its periods."""
         def build():
+            stored = self._stored("fact_energy_economy", ENERGY_FACT_COLUMNS)
+            if stored is not None:
+                return stored
             final = replace_periods(self.energy_batches())
             return attach_us_indicators(final, self.fact_indicators()).select(*ENERGY_FACT_COLUMNS)
         return self._get("fact_energy_economy", build)

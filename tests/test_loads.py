@@ -154,3 +154,17 @@ def test_stream_retail_matches_batch_with_late_fetches(spark, small_dir, scratch
     target = f"{scratch}/retail_stream"
     run_retail_stream(spark, landing, wh.raw.fetch_runs, target, max_files_per_trigger=2, file_glob="batch_*.parquet")
     assert _rows(read_retail_fact(spark, target, wh.fact_indicators())) == want
+
+
+def test_reports_over_the_stored_warehouse(spark, small_dir, scratch):
+    from gridwright.plans.loads import run_daily_load
+    from gridwright.plans.reports import revenue_share_frame
+
+    target = f"{scratch}/stored"
+    paths = run_daily_load(spark, small_dir, target)
+    stored = Warehouse(spark, small_dir, stored_dir=target)
+    direct = read_partitioned(spark, paths["fact_energy_economy"], FACT_DDL["fact_energy_economy"],
+                              WH.ENERGY_FACT_COLUMNS)
+    assert _rows(stored.fact_energy_economy()) == _rows(direct)
+    assert revenue_share_frame(stored).count() > 0
+    assert _rows(stored.fact_indicators()) == _rows(Warehouse(spark, small_dir).fact_indicators())
