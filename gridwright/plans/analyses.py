@@ -208,7 +208,7 @@ def yearly_mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_mix_shares_frame(_wh(spark, data_dir))
 
 
-def _zscores(series: DataFrame, cols, min_values: int | None) -> tuple[DataFrame, int | None]:
+def _zscores(series: DataFrame, cols, min_values: int | None) -> DataFrame:
     """Adds z_<col> per column: NULLs imputed by the mean, population std of the imputed series."""
     stats = series.agg(F.count(F.lit(1)).alias("_rows"),
                        *[F.avg(c).alias(f"_m_{c}") for c in cols],
@@ -224,13 +224,13 @@ def _zscores(series: DataFrame, cols, min_values: int | None) -> tuple[DataFrame
             zc = F.when(F.col(f"_n_{c}") > min_values, zc)
         out[f"z_{c}"] = zc
         out[f"counted_{c}"] = (F.col(f"_n_{c}") > min_values) if min_values is not None else F.lit(True)
-    return z.withColumns(out), None
+    return z.withColumns(out)
 
 
 def simultaneous_anomalies_frame(wh: Warehouse, threshold: float = 2.0, min_values: int = 10) -> DataFrame:
     cols = ["price_cents_kwh", "cpi_pct_yoy", "industrial_prod_usd", "unemployment_rate"]
     f = wh.fact_energy_economy().filter((F.col("country_code") == "US") & (F.col("sector_id") == C.TOTAL_SECTOR))
-    z, _ = _zscores(f.select("period", *cols), cols, min_values)
+    z = _zscores(f.select("period", *cols), cols, min_values)
     k = sum(F.col(f"counted_{c}").cast("int") for c in cols)
     absz = [F.abs(F.col(f"z_{c}")) for c in cols]
     n_anom = sum(F.coalesce((a > threshold).cast("int"), F.lit(0)) for a in absz)
@@ -265,7 +265,7 @@ def zscore_anomalies(spark: SparkSession, data_dir: str, threshold: float = 2.0)
     cols = ["price_cents_kwh", "cpi_pct_yoy", "industrial_prod_usd", "retail_sales_mwh"]
     f = _wh(spark, data_dir).fact_energy_economy().filter(F.col("country_code") == "US")
     monthly = f.groupBy("period").agg(*[F.avg(c).alias(c) for c in cols])
-    z, _ = _zscores(monthly, cols, None)
+    z = _zscores(monthly, cols, None)
     long = z.select("period", F.explode(F.array(*[
         F.struct(F.lit(c).alias("indicator"), F.col(f"z_{c}").alias("z")) for c in cols])).alias("s"))
     return long.select(F.col("s.indicator").alias("indicator"), "period", F.col("s.z").alias("z")).filter(
