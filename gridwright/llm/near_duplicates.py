@@ -174,6 +174,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """docs with one document of every component, that of the smallest key; equal rows count once."""
+    result = near_duplicates(docs, key, text)
+    kept = result.where("kept").select(F.col(key).alias("_key")).distinct()
+    rows = docs.withColumn("_hash", F.xxhash64(text))
+    return rows.join(kept, rows[key].eqNullSafe(kept["_key"]), "left_semi").dropDuplicates([key, "_hash"]).select(*docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component and verdict of every document."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -34,13 +34,14 @@ def map_texts(
     docs: DataFrame,
     text: str,
     schema: StructType,
-    make: Callable[[], Callable[[list[str | None]], dict[str, Sequence]]],
+    make: Callable[[], Callable[..., dict[str, Sequence]]],
     keep_text: bool = False,
+    key: str | None = None,
 ) -> DataFrame:
     """Append the columns of schema, computed from the text column, to every row of docs.
 
-    make runs once per task and returns the function that turns a list of texts into the new
-    columns. Columns of docs that share a name with a new one (without regard to case) are
+    make runs once per task and returns the function that turns a list of texts (and, with key,
+    the list of that column's values) into the new columns. Columns of docs that share a name with a new one (without regard to case) are
     replaced. Rows are neither shuffled nor dropped; the text itself goes unless keep_text.
     """
     new = schema.fieldNames()
@@ -57,8 +58,8 @@ def map_texts(
         for batch in batches:
             at = 0
             for group in groups_of_texts(batch.column(text).to_pylist()):
-                columns = apply(group)
                 part = batch.slice(at, len(group))
+                columns = apply(group, part.column(key).to_pylist()) if key else apply(group)
                 at += len(group)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(n).cast(arrow.field(n).type) for n in names]
