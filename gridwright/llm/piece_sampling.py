@@ -173,7 +173,10 @@ class PieceSampler:
         return b"".join(map(self.text.__getitem__, pieces)).decode("utf-8", "surrogatepass")
 
 
-_sampler = lru_cache(maxsize=1)(PieceSampler)  # one for all tasks of a worker process
+@lru_cache(maxsize=1)
+def _sampler(model: str) -> PieceSampler:
+    """One sampler for all tasks of a worker process."""
+    return PieceSampler(model)
 
 
 def _encode(model: str) -> Callable[[list[str | None], list], dict[str, list]]:
