@@ -6,33 +6,37 @@ These values define the warehouse configuration.  They are parameters of the job
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 # Analysis window of the warehouse, inclusive, as YYYY-MM.
 PERIOD_START = "2022-01"
 PERIOD_END = "2024-12"
 
-# Target countries in warehouse order: (name, ISO-2 code, wide-file column).
-TARGET_COUNTRIES = [
-    ("United States", "US", "united_states"),
-    ("China", "CN", "china"),
-    ("Germany", "DE", "germany"),
-    ("Japan", "JP", "japan"),
-    ("India", "IN", "india"),
-    ("United Kingdom", "GB", "united_kingdom"),
-    ("France", "FR", "france"),
-    ("Brazil", "BR", "brazil"),
-]
 
-# Region and income group of each target country (country dimension attributes).
-COUNTRY_REGION = {
-    "US": "North America", "CN": "Asia Pacific", "DE": "Europe",
-    "JP": "Asia Pacific", "IN": "Asia Pacific", "GB": "Europe",
-    "FR": "Europe", "BR": "South America",
-}
-COUNTRY_INCOME = {
-    "US": "High", "CN": "Upper-Middle", "DE": "High",
-    "JP": "High", "IN": "Lower-Middle", "GB": "High",
-    "FR": "High", "BR": "Upper-Middle",
-}
+class Country(NamedTuple):
+    """A member of the country dimension, and its column in the wide indicator files."""
+
+    country_id: int
+    country_code: str
+    country_name: str
+    region: str
+    income_group: str
+    column: str
+
+
+COUNTRIES = [
+    Country(1, "US", "United States", "North America", "High", "united_states"),
+    Country(2, "CN", "China", "Asia Pacific", "Upper-Middle", "china"),
+    Country(3, "DE", "Germany", "Europe", "High", "germany"),
+    Country(4, "JP", "Japan", "Asia Pacific", "High", "japan"),
+    Country(5, "IN", "India", "Asia Pacific", "Lower-Middle", "india"),
+    Country(6, "GB", "United Kingdom", "Europe", "High", "united_kingdom"),
+    Country(7, "FR", "France", "Europe", "High", "france"),
+    Country(8, "BR", "Brazil", "South America", "Upper-Middle", "brazil"),
+]
+TARGET_COUNTRIES = [(c.country_name, c.country_code, c.column) for c in COUNTRIES]
+COUNTRY_REGION = {c.country_code: c.region for c in COUNTRIES}
+COUNTRY_INCOME = {c.country_code: c.income_group for c in COUNTRIES}
 UNKNOWN_MEMBER = "Unknown"
 
 # The five-country group used by the rank-correlation test.
@@ -47,17 +51,29 @@ SECTORS = [
 ]
 TOTAL_SECTOR = "ALL"
 
-# Fuel code -> (fuel name, fuel category, is renewable).  Unknown codes are Other/Other/false.
-FUEL_MAP = {
-    "COL": ("Coal", "Fossil", False),
-    "NG": ("Natural Gas", "Fossil", False),
-    "NUC": ("Nuclear", "Nuclear", False),
-    "WND": ("Wind", "Renewable", True),
-    "SUN": ("Solar", "Renewable", True),
-    "HYC": ("Hydroelectric", "Renewable", True),
-    "GEO": ("Geothermal", "Renewable", True),
-    "OTH": ("Other", "Other", False),
-}
+
+class FuelType(NamedTuple):
+    """A member of the fuel dimension."""
+
+    fuel_id: int
+    fuel_type_id: str
+    fuel_name: str
+    fuel_category: str
+    is_renewable: bool
+
+
+FUEL_TYPES = [
+    FuelType(1, "COL", "Coal", "Fossil", False),
+    FuelType(2, "NG", "Natural Gas", "Fossil", False),
+    FuelType(3, "NUC", "Nuclear", "Nuclear", False),
+    FuelType(4, "WND", "Wind", "Renewable", True),
+    FuelType(5, "SUN", "Solar", "Renewable", True),
+    FuelType(6, "HYC", "Hydroelectric", "Renewable", True),
+    FuelType(7, "GEO", "Geothermal", "Renewable", True),
+    FuelType(8, "OTH", "Other", "Other", False),
+]
+# Unknown codes are Other/Other/false.
+FUEL_MAP = {f.fuel_type_id: (f.fuel_name, f.fuel_category, f.is_renewable) for f in FUEL_TYPES}
 FUEL_DEFAULT = ("Other", "Other", False)
 
 # Generation records come from the utility producer sector only.

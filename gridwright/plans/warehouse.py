@@ -265,17 +265,14 @@ def dim_sector(spark: SparkSession) -> DataFrame:
 
 
 def dim_fuel_type(spark: SparkSession) -> DataFrame:
-    rows = [(i + 1, k, n, g, r) for i, (k, (n, g, r)) in enumerate(C.FUEL_MAP.items())]
     return spark.createDataFrame(
-        rows, "fuel_id int, fuel_type_id string, fuel_name string, fuel_category string, is_renewable boolean")
+        C.FUEL_TYPES, "fuel_id int, fuel_type_id string, fuel_name string, fuel_category string, is_renewable boolean")
 
 
 def dim_country(spark: SparkSession) -> DataFrame:
-    rows = [(i + 1, code, name, C.COUNTRY_REGION.get(code, C.UNKNOWN_MEMBER),
-             C.COUNTRY_INCOME.get(code, C.UNKNOWN_MEMBER))
-            for i, (name, code, _) in enumerate(C.TARGET_COUNTRIES)]
-    return spark.createDataFrame(
-        rows, "country_id int, country_code string, country_name string, region string, income_group string")
+    members = spark.createDataFrame(
+        C.COUNTRIES, "country_id int, country_code string, country_name string, region string, income_group string, column string")
+    return members.drop("column")
 
 
 def upsert_dim_country(dim: DataFrame, changes: DataFrame) -> DataFrame:

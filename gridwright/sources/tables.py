@@ -58,24 +58,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one raw table from `data_dir` with its declared schema.
-
-    Raw files often arrive as a few large row groups, which Spark cannot split.  When
-    the scan yields fewer partitions than the cluster has cores, the rows are spread
-    round-robin over the cores so the per-row parsing that follows runs in parallel.
-    Round-robin needs no column, so column pruning and filter pushdown still reach
-    the scan.  On inputs with enough splits the scan is returned unchanged.
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream, as a pattern that names a folder of files or a single file alike.
+
+    Spark takes a plain path for a folder and refuses a file there.
     """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table from `data_dir` with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(data_dir, name))
 
 
 class RawTables:

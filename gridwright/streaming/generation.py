@@ -21,7 +21,7 @@ from gridwright.operators.reshape import time_id
 from gridwright.plans.warehouse import GENERATION_FACT_COLUMNS, clean_generation, with_fetch_order
 from gridwright.session import shared_dir
 from gridwright.sources.sinks import path_exists
-from gridwright.sources.tables import SCHEMAS, table_path
+from gridwright.sources.tables import SCHEMAS, stream_path, table_path
 from gridwright.streaming.merge import overwrite_partitions, read_touched
 
 STATE_DDL = ("period STRING, fuel_type_id STRING, fetch_id BIGINT, started_at TIMESTAMP_NTZ, row_seq INT, "
@@ -74,5 +74,5 @@ def stream_generation_replace(spark: SparkSession, data_dir: str, target: str |
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     target = target or f"{shared_dir(spark)}/gridwright/stream_generation_replace/{tag}"
     fetch_runs = spark.read.schema(SCHEMAS["fetch_runs"]).parquet(table_path(data_dir, "fetch_runs"))
-    run_generation_stream(spark, data_dir, fetch_runs, target, file_glob="generation_records.parquet")
+    run_generation_stream(spark, stream_path(data_dir, "generation_records"), fetch_runs, target)
     return read_generation_fact(spark, target)

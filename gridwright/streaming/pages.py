@@ -20,7 +20,7 @@ from gridwright import config as C
 from gridwright.session import shared_dir
 from gridwright.sources.api_pages import records_as_fields, with_validity
 from gridwright.sources.sinks import path_exists
-from gridwright.sources.tables import SCHEMAS, table_path
+from gridwright.sources.tables import SCHEMAS, stream_path, table_path
 from gridwright.streaming.merge import overwrite_partitions, read_touched
 
 WINNERS_DDL = "fetch_id BIGINT, request_offset INT, page_id BIGINT, received_at TIMESTAMP_NTZ"
@@ -82,5 +82,5 @@ def stream_page_records(spark: SparkSession, data_dir: str, target: str | None =
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     target = target or f"{shared_dir(spark)}/gridwright/stream_page_records/{tag}"
     fetch_runs = spark.read.schema(SCHEMAS["fetch_runs"]).parquet(table_path(data_dir, "fetch_runs"))
-    run_page_stream(spark, data_dir, fetch_runs, target, file_glob="api_pages.parquet")
+    run_page_stream(spark, stream_path(data_dir, "api_pages"), fetch_runs, target)
     return read_page_records(spark, target)

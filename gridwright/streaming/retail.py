@@ -26,7 +26,7 @@ from gridwright.plans.warehouse import (
 )
 from gridwright.session import shared_dir
 from gridwright.sources.sinks import path_exists
-from gridwright.sources.tables import SCHEMAS, table_path
+from gridwright.sources.tables import SCHEMAS, stream_path, table_path
 from gridwright.streaming.merge import overwrite_partitions, read_touched
 
 STATE_DDL = ("period STRING, sector_id STRING, country_code STRING, fetch_id BIGINT, started_at TIMESTAMP_NTZ, "
@@ -81,5 +81,5 @@ def stream_retail_replace(spark: SparkSession, data_dir: str, target: str | None
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     target = target or f"{shared_dir(spark)}/gridwright/stream_retail_replace/{tag}"
     fetch_runs = spark.read.schema(SCHEMAS["fetch_runs"]).parquet(table_path(data_dir, "fetch_runs"))
-    run_retail_stream(spark, data_dir, fetch_runs, target, file_glob="retail_records.parquet")
+    run_retail_stream(spark, stream_path(data_dir, "retail_records"), fetch_runs, target)
     return read_retail_fact(spark, target, Warehouse(spark, data_dir).fact_indicators())

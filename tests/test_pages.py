@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import os
+
+from pyspark.sql import functions as F
 
 from gridwright import config as C
 from gridwright.sources.api_pages import (
@@ -87,3 +90,25 @@ def test_paged_api_reader_over_saved_pages(spark, scratch):
     rows = sorted((r.request_offset, r.record_index, dict(r.fields)) for r in df.collect())
     assert [r[:2] for r in rows] == [(0, 0), (0, 1), (2, 0), (2, 1), (4, 0)]
     assert rows[0][2] == {"period": "2024-01", "price": "10.50"}
+
+
+def test_text_that_looks_like_a_number_keeps_its_page(spark):
+    from gridwright.sources.api_pages import parsed_body
+
+    # Made-up bodies for the test.
+    bodies = ['{"a": ": 5, x", "b": 12.50, "c": [1, -2e3]}', '{"a": "say \\" : 7 }", "b": 0}', '{"a": 01}', '{"a": ']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        F.try_variant_get(parsed_body("body"), "$.a", "string").alias("a"),
+        F.try_variant_get(parsed_body("body"), "$.b", "string").alias("b")).collect()
+    assert [tuple(r) for r in rows] == [(": 5, x", "12.50"), ('say " : 7 }', "0"), (None, None), (None, None)]
+
+
+def test_streamed_page_table_may_be_a_folder(spark, tmp_path):
+    from gridwright.streaming.pages import stream_page_records
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("fetch_runs", "api_pages"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    folder = stream_page_records(spark, f"{tmp_path}/in", f"{tmp_path}/folder")
+    file = stream_page_records(spark, source, f"{tmp_path}/file")
+    assert folder.count() == file.count() > 0
