@@ -48,9 +48,9 @@ SCHEMA = StructType([
 class PieceSampler:
     """Draws segmentations from the lattices of the units met so far.
 
-    The places of all lattices are numbered in one row. Each edge into place p holds p - 1 plus
-    the share of p's weight that comes through it and the edges before it, so one search over
-    all edges draws the last piece of many units at once.
+    The places of all lattices are numbered in one row. The edges into a place lie side by side,
+    the heaviest first, each with the share of the place's weight that comes through it and the
+    ones before it: nearly every draw ends at the first edge or the second.
     """
 
     def __init__(self, model: str):
@@ -82,6 +82,7 @@ class PieceSampler:
     def clear(self) -> None:
         self.ends: dict[str, int] = {}  # last place of each unit
         self.places = 0
+        self.heads = np.empty(0, np.int64)  # first edge into each place
         self.shares, self.back, self.piece = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def matches(self, chars: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,14 +107,15 @@ class PieceSampler:
         limit, first = np.repeat(lasts, sizes), np.repeat(lasts - sizes, sizes)
         start, end, node = self.matches(chars, limit)
         piece, weight = self.ids[node], self.weights[node]
-        # A character that is no piece is spelled in bytes later; until then its code stands for it.
+        # A character that is no piece is spelled in bytes. Where these are several, its code stands for them until the end.
         single = np.ones(len(chars), bool)
         single[start[end == start + 1]] = False
         other = np.flatnonzero(single)
         start, end = np.r_[start, other], np.r_[end, other + 1]
-        piece, weight = np.r_[piece, self.size + chars[other]], np.r_[weight, np.full(len(other), math.exp(-8))]
+        spelled = np.where(chars[other] < 128, np.array(self.bytes)[chars[other] % 128], self.size + chars[other])
+        piece, weight = np.r_[piece, spelled], np.r_[weight, np.full(len(other), math.exp(-8))]
         depth = end - first[start]
-        order = np.lexsort((start, end, depth))
+        order = np.argsort(depth << 48 | end << 8 | end - start)
         start, end, piece, weight, depth = (x[order] for x in (start, end, piece, weight, depth))
         total, through = np.zeros(len(chars) + 1), np.empty(len(start))
         borders = np.searchsorted(depth, np.arange(1, sizes.max() + 2))
@@ -121,14 +123,17 @@ class PieceSampler:
             through[a:b] = weight[a:b] * np.where(start[a:b] == first[start[a:b]], 1.0, total[start[a:b]])
             heads = np.flatnonzero(np.r_[True, end[a + 1:b] != end[a:b - 1]])
             total[end[a:b][heads]] = np.add.reduceat(through[a:b], heads)
-        order = np.lexsort((start, end))
-        start, end, piece, through = (x[order] for x in (start, end, piece, through))
-        sums = np.cumsum(through / total[end])
+        share = through / total[end]
+        order = np.argsort(end << 28 | ((1 - share) * (1 << 19)).astype(np.int64) << 8 | end - start)
+        start, end, piece, share = (x[order] for x in (start, end, piece, share))
         heads = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
         counts = np.diff(np.r_[heads, len(end)])
-        shares = end - 1 + np.clip(sums - np.repeat(np.r_[0.0, sums[heads[1:] - 1]], counts), 0, 1)
-        shares[heads + counts - 1] = end[heads]
-        self.shares = np.r_[self.shares, self.places + shares]
+        for k in range(1, counts.max()):
+            more = heads[counts > k] + k
+            share[more] += share[more - 1]
+        share[heads + counts - 1] = 1
+        self.heads = np.r_[self.heads, len(self.shares) + heads]
+        self.shares = np.r_[self.shares, share]
         self.back = np.r_[self.back, np.where(start == first[start], -1, self.places + start)]
         self.piece = np.r_[self.piece, piece]
         self.ends.update(zip(units, (self.places + lasts).tolist()))
@@ -150,7 +155,11 @@ class PieceSampler:
         length = np.zeros(len(at), np.int64)
         while len(unit):
             draw = (mixed(seed[unit] + np.uint64((len(taken) + 1) * int(MIX[0]) % (1 << 64))) >> np.uint64(11)) * 2.0 ** -53
-            edge = np.searchsorted(self.shares, at - 1 + draw, side="right")
+            edge = self.heads[at - 1]
+            beyond = np.flatnonzero(draw >= self.shares[edge])
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[draw[beyond] >= self.shares[edge[beyond]]]
             taken.append((unit, self.piece[edge]))
             length[unit] += 1
             at = self.back[edge]
@@ -166,8 +175,13 @@ class PieceSampler:
         """pieces with the characters outside the vocabulary written as byte pieces."""
         if not len(pieces) or pieces.max() < self.size:
             return pieces
-        parts = [[p] if p < self.size else [self.bytes[b] for b in chr(p - self.size).encode("utf-8", "surrogatepass")] for p in pieces.tolist()]
-        return np.array([p for part in parts for p in part])
+        at = np.flatnonzero(pieces >= self.size)
+        spelled = [[self.bytes[b] for b in chr(p - self.size).encode("utf-8", "surrogatepass")] for p in pieces[at].tolist()]
+        counts = np.ones(len(pieces), np.int64)
+        counts[at] = [len(s) for s in spelled]
+        out = np.repeat(pieces, counts)
+        out[np.repeat(pieces >= self.size, counts)] = [b for s in spelled for b in s]
+        return out
 
     def decode(self, pieces: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, pieces)).decode("utf-8", "surrogatepass")
