@@ -6,7 +6,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from gridwright import config as C
 from gridwright.plans import warehouse as WH
@@ -23,7 +22,6 @@ from gridwright.sources.sinks import (
     latest_version_path,
     next_version_path,
     overwrite_table,
-    path_exists,
     read_partitioned,
     replace_periods_write,
 )
@@ -167,42 +165,32 @@ def daily_warehouse_etl(spark: SparkSession, data_dir: str, target: str | None =
 # Resumable load
 # ---------------------------------------------------------------------------
 
-def resumable_generation_load(spark: SparkSession, data_dir: str, target: str | None = None,
-                              chunk_fetches: int = 64, stop_after_chunks: int | None = None) -> DataFrame:
-    """Apply every successful generation fetch in order, committing durably, resuming after a stop.
+def resumable_generation_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply every successful generation fetch that no earlier run has applied, in one pass.
 
-    Fetches are grouped in order into chunks of `chunk_fetches`; a chunk is applied as
-    one period-replacing write (within a chunk the last fetch per period wins, which is
-    what applying its fetches one by one gives) and then recorded in a commit log.
-    A restart skips chunks in the log.  A chunk written but not yet logged is applied
-    again on restart, which leaves the same table.  `stop_after_chunks` stops early
-    (to exercise the restart).
+    Each run writes a new version of the fact beside the list of all fetches in it, and the end
+    of that list publishes the version: readers and later runs never see a half-written one.
+    A fetch that arrives late replaces a period only if it started after the fetch stored there.
+    Without new fetches nothing is written. Old versions stay in place.
     """
     target = target or default_target(spark, data_dir, "resumable_generation_load")
-    fact_path, log_path = f"{target}/fact_generation", f"{target}/_commits"
-    wh = Warehouse(spark, data_dir)
-    batches = wh.generation_batches()
-    fetches = batches.select("fetch_id", "started_at").distinct()
-    order = Window.partitionBy(F.lit(0)).orderBy("started_at", "fetch_id")
-    fetches = fetches.withColumn("chunk", ((F.row_number().over(order) - 1) / chunk_fetches).cast("int"))
-    n_chunks = fetches.agg(F.max("chunk")).collect()[0][0]
-    committed = set()
-    if path_exists(spark, log_path):
-        committed = {r[0] for r in spark.read.parquet(log_path).select("chunk").distinct().collect()}
-    done = 0
-    for chunk in range(0 if n_chunks is None else n_chunks + 1):
-        if chunk in committed:
-            continue
-        if stop_after_chunks is not None and done >= stop_after_chunks:
-            break
-        ids = fetches.filter(F.col("chunk") == chunk).select("fetch_id")
-        final = WH.replace_periods(batches.join(F.broadcast(ids), "fetch_id", "left_semi"))
-        replace_periods_write(final.select(*GENERATION_FACT_COLUMNS), fact_path)
-        spark.createDataFrame([(chunk,)], "chunk int").write.mode("append").parquet(log_path)
-        done += 1
-    if not path_exists(spark, fact_path):
-        return spark.createDataFrame([], FACT_DDL["fact_generation"]).select(*GENERATION_FACT_COLUMNS)
-    return read_partitioned(spark, fact_path, FACT_DDL["fact_generation"], GENERATION_FACT_COLUMNS)
+    columns = [*GENERATION_FACT_COLUMNS, "started_at"]
+    batches = Warehouse(spark, data_dir).generation_batches().select(*columns)
+    latest = latest_version_path(spark, target, "fetches/_SUCCESS")
+    if latest:
+        applied = spark.read.parquet(f"{latest}/fetches")
+        stored = spark.read.parquet(f"{latest}/fact").select(*columns)
+        batches = batches.join(applied, "fetch_id", "left_anti").select(*columns)
+    shared_dir(spark)
+    batches = batches.checkpoint()
+    if not latest or not batches.isEmpty():
+        fetches = batches.select("fetch_id").distinct()
+        if latest:
+            batches, fetches = stored.unionByName(batches), applied.unionByName(fetches)
+        latest = next_version_path(spark, target)
+        WH.replace_periods(batches).select(*columns).write.parquet(f"{latest}/fact")
+        fetches.write.parquet(f"{latest}/fetches")
+    return spark.read.parquet(f"{latest}/fact").select(*GENERATION_FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

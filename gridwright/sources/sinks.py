@@ -47,7 +47,8 @@ def next_version_path(spark: SparkSession, base: str) -> str:
     return f"{base}/v={max(versions, default=0) + 1}"
 
 
-def latest_version_path(spark: SparkSession, base: str) -> str | None:
+def latest_version_path(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """Path of the newest version under `base` that holds `marker`, the file written last."""
     if not path_exists(spark, base):
         return None
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
@@ -55,7 +56,7 @@ def latest_version_path(spark: SparkSession, base: str) -> str | None:
     versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(jvm_path)
                 if s.isDirectory() and s.getPath().getName().startswith("v=")
                 and s.getPath().getName()[2:].isdigit()
-                and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+                and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), marker))]
     return f"{base}/v={max(versions)}" if versions else None
 
 

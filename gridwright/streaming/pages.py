@@ -71,10 +71,17 @@ def run_page_stream(spark: SparkSession, source_dir: str, fetch_runs: DataFrame,
 
 
 def read_page_records(spark: SparkSession, target: str) -> DataFrame:
+    """Records of the accepted pages.
+
+    A fetch whose last page with records lost to an empty one keeps its old files, since an empty
+    merge rewrites no partition; the winners tell which records still count.
+    """
     path = f"{target}/records"
     if not path_exists(spark, path):
         return spark.createDataFrame([], RECORDS_DDL).select(*OUTPUT_COLUMNS)
-    return spark.read.schema(RECORDS_DDL).parquet(path).select(*OUTPUT_COLUMNS)
+    winners = spark.read.schema(WINNERS_DDL).parquet(f"{target}/page_winners").select("fetch_id", "page_id")
+    records = spark.read.schema(RECORDS_DDL).parquet(path)
+    return records.join(winners, ["fetch_id", "page_id"], "left_semi").select(*OUTPUT_COLUMNS)
 
 
 def stream_page_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

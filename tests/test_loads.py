@@ -13,7 +13,7 @@ from gridwright.plans.warehouse import GENERATION_FACT_COLUMNS, Warehouse
 from gridwright.sources.sinks import read_partitioned, replace_periods_write
 from gridwright.sources.tables import SCHEMAS
 from gridwright.streaming.generation import read_generation_fact, run_generation_stream
-from gridwright.streaming.pages import read_page_records, run_page_stream
+from gridwright.streaming.pages import merge_pages, read_page_records, run_page_stream
 
 
 def _rows(df, cols=None):
@@ -53,16 +53,38 @@ def test_upsert_dim_country(spark):
     assert _rows(WH.upsert_dim_country(once, changes)) == _rows(once)
 
 
-def test_resumable_load_resumes_to_the_full_result(spark, small_dir, scratch):
+def test_resumable_load_applies_new_and_late_fetches(spark, small_dir, scratch):
+    data, target = f"{scratch}/growing", f"{scratch}/resumable"
+    os.makedirs(data)
+    for name in os.listdir(small_dir):
+        if name != "fetch_runs.parquet":
+            os.symlink(f"{small_dir}/{name}", f"{data}/{name}")
     wh = Warehouse(spark, small_dir)
+    runs = wh.raw.fetch_runs
+    ids = [r.fetch_id for r in wh.generation_batches().select("fetch_id", "started_at").distinct().orderBy("started_at").collect()]
+    known = F.col("fetch_id").isin(ids[1::2])  # the others arrive late, among them older ones
+    runs.where(known).write.parquet(f"{data}/fetch_runs.parquet")
+    assert _rows(resumable_generation_load(spark, data, target)) == _rows(Warehouse(spark, data).fact_generation())
+    runs.where(~known).write.mode("append").parquet(f"{data}/fetch_runs.parquet")
+    os.makedirs(f"{target}/v=2/fact")  # left by a run that stopped half-way
     want = _rows(wh.fact_generation())
-    target = f"{scratch}/resumable"
-    partial = resumable_generation_load(spark, small_dir, target=target, chunk_fetches=2, stop_after_chunks=1)
-    assert partial.count() <= len(want)
-    done = resumable_generation_load(spark, small_dir, target=target, chunk_fetches=2)
-    assert _rows(done, GENERATION_FACT_COLUMNS) == want
-    again = resumable_generation_load(spark, small_dir, target=target, chunk_fetches=2)
-    assert _rows(again, GENERATION_FACT_COLUMNS) == want
+    assert _rows(resumable_generation_load(spark, data, target)) == want
+    versions = os.listdir(target)
+    assert _rows(resumable_generation_load(spark, data, target)) == want
+    assert os.listdir(target) == versions
+
+
+def test_stream_pages_retracts_records_for_an_empty_retry(spark, scratch):
+    schema = SCHEMAS["api_pages"]
+    run = spark.createDataFrame([(1, C.ROUTE_GENERATION)], "fetch_id long, route string")
+    full = '{"response": {"total": 1, "data": [{"period": "2022-01", "generation": 5}]}}'
+    empty = '{"response": {"total": 0, "data": []}}'
+    for i, body in enumerate((full, empty)):  # both pages are made up for the test
+        page = {"page_id": i, "fetch_id": 1, "request_offset": 0, "http_status": 200, "body": body,
+                "received_at": dt.datetime(2025, 1, 1 + i)}
+        batch = spark.createDataFrame([tuple(page[n] for n in schema.names)], schema)
+        merge_pages(batch, run, f"{scratch}/retry")
+        assert read_page_records(spark, f"{scratch}/retry").count() == 1 - i
 
 
 def _land(df, landing, name):
