@@ -4,8 +4,9 @@ Every run of at least RUN sentences and LEAST_WORDS words is hashed and matched
 The document with the smallest key keeps a repeated run; everywhere else, the sentences under it
 are removed, as are later repeats inside one document.
 
-A sentence ends with its line or its full stop. Inside longer ones, every word whose hash is a
-multiple of CUT also ends one: a passage pasted into other text then brings its own ends along.
+A sentence ends with its line or its full stop, and also at every word that has the smallest
+hash of some WINDOW words around it. A passage pasted into other text thus brings its own ends
+along, closely enough that any passage of over 50 words holds a whole run, punctuated or not.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from gridwright.llm.components import stored
 from gridwright.llm.shingles import STEP, WordHashes, mixed
 from gridwright.llm.texts import map_texts
 
-RUN, LEAST_WORDS, CUT = 3, 20, 12
+RUN, LEAST_WORDS, WINDOW = 3, 20, 8
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 
@@ -37,14 +38,27 @@ RUNS = StructType([
 
 
 class SentenceHashes(WordHashes):
-    """Word hashes whose lowest bit says that the word ends a sentence."""
+    """Word hashes whose lowest bit says that the word ends with a full stop."""
 
     def __missing__(self, word: bytes) -> int:
         value = super().__missing__(word)
-        self[word] = value = value >> 1 << 1 | (word[-1:] in b".!?" or value % CUT == 0)
+        self[word] = value = value >> 1 << 1 | (word[-1:] in b".!?")
         return value
 
 
+def smallest_nearby(h: np.ndarray) -> np.ndarray:
+    """Whether each value is the smallest of some WINDOW consecutive ones; of equal ones the last counts."""
+    before, after = np.zeros(len(h), np.int8), np.zeros(len(h), np.int8)
+    left, right = np.ones(len(h), bool), np.ones(len(h), bool)
+    for k in range(1, min(WINDOW, len(h))):
+        left[:k], right[-k:] = False, False
+        left[k:] &= h[:-k] >= h[k:]
+        right[:-k] &= h[k:] > h[:-k]
+        before += left
+        after += right
+    return before + after + 1 >= WINDOW
+
+
 def sentence_runs(text: str, hashes: SentenceHashes) -> tuple[np.ndarray, ...]:
     """Per sentence: the hash of the run that starts there, its start and end in code points, and whether there is one."""
     data = text.encode("utf-8", "surrogatepass")
@@ -54,7 +68,7 @@ def sentence_runs(text: str, hashes: SentenceHashes) -> tuple[np.ndarray, ...]:
         none = np.empty(0, np.int64)
         return none, none, none, none.astype(bool)
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    last = (h & np.uint64(1)).astype(bool)
+    last = (h & np.uint64(1)).astype(bool) | smallest_nearby(h >> np.uint64(1))
     last[np.cumsum([len(line) for line in lines if line]) - 1] = True
     begins = np.flatnonzero(np.r_[True, last[:-1]])
     stops = np.r_[begins[1:], len(words)]

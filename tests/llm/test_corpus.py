@@ -49,6 +49,21 @@ def test_permutation_is_one(spark):
         assert sorted(got) == list(range(n))
 
 
+def test_every_shared_passage_of_over_50_words_holds_a_shared_run():
+    rng, hashes = random.Random(9), passages.SentenceHashes()
+
+    def words(n):
+        return [rng.choice("abcdefghijklmnop") + rng.choice("abcdefghijklmnop") for _ in range(n)]
+
+    for _ in range(300):
+        passage = words(51)
+        found = []
+        for _ in range(2):
+            runs, _, _, whole = passages.sentence_runs(" ".join(words(rng.randrange(90)) + passage + words(rng.randrange(90))), hashes)
+            found.append(set(runs[whole].tolist()))
+        assert found[0] & found[1]
+
+
 def test_repeated_passage_stays_with_the_smallest_key(spark):
     rng = random.Random(6)
     prose = lambda n: " ".join(" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(9)) + "." for _ in range(n))
