@@ -30,10 +30,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A run of at least so many words that occurs again counts as a repeated passage.
 PASSAGE_WORDS = 10
-#: Largest share of words in repeated passages.
-MAX_PASSAGE_SHARE = 0.5
-#: Longest repeated passage, as a share of the text's words.
-MAX_LONGEST_SHARE = 0.35
+#: Largest share of words in repeated passages. Ordinary texts stay below it: they repeat a sentence or two.
+MAX_PASSAGE_SHARE = 0.3
+#: Longest repeated passage, as a share of the text's words. Two copies of it cover twice as much, so
+#: this limit is below half of the one above.
+MAX_LONGEST_SHARE = 0.125
 SYMBOLS = "#*$%&|<>"
 
 SCHEMA = StructType([
@@ -134,13 +135,13 @@ def assess_repetition(docs: DataFrame, text: str = "text", keep_text: bool = Fal
     repeated_spans holds the repeated passages as [first word, word after the last]. A null,
     empty or blank text has no words and fails; repeated rows get equal results.
     """
-    words = F.col("n_words")
+    words, longest = F.col("n_words"), F.col("longest_repeat")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
     return (
         map_texts(docs, text, SCHEMA, lambda: measure, keep_text)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("passage_words") <= MAX_PASSAGE_SHARE * words)
-                    & (F.col("longest_repeat") <= MAX_LONGEST_SHARE * words))
+                    & ((longest < PASSAGE_WORDS) | (longest <= MAX_LONGEST_SHARE * words)))
     )
 
 
