@@ -32,8 +32,8 @@ VALUE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*VALUE_KINDS, "term")
 #: Words on either side of a value that count as near it, and how far they are looked for.
 NEAR_WORDS, NEAR_CHARS = 8, 240
-#: A term needs this many independent contexts with a value before it can disclose it.
-LEAST_CONTEXTS = 3.0
+#: Weight, in contexts, of the assumption that a term says nothing about a value.
+PRIOR_CONTEXTS = 1.0
 #: Disclosed share of a value's information from which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -101,10 +101,12 @@ def terms_near(text: str, spans: list[Span], hashes: WordHashes) -> list[tuple]:
         terms = [(text[a:b].strip(EDGES).lower(), a, b) for a, b in near]
         terms = [t for t in terms if t[0]]
         if terms:
-            # The smallest word hash: copies of a passage share it, even with a few words changed.
-            context = min(hashes[t[0].encode("utf-8", "surrogatepass")] for t in terms) >> 1
+            # The smallest hash of the other words: copies of a passage share it, even with a few words changed.
+            low = sorted({hashes[t[0].encode("utf-8", "surrogatepass")] for t in terms})[:2]
             value = digest(f"{kind}:{text[start:end].lower()}")
-            rows += [(value, context, *t) for t in terms]
+            for t in terms:
+                others = [h for h in low if h != hashes[t[0].encode("utf-8", "surrogatepass")]]
+                rows.append((value, others[0] >> 1 if others else 0, *t))
     return rows
 
 
@@ -126,8 +128,10 @@ def _find() -> Callable[[list[str | None]], dict[str, list]]:
 def disclosing_terms(near: DataFrame) -> DataFrame:
     """(value, term, disclosed) for the terms that give a value away, from rows (value, context, term).
 
-    disclosed is PMI(value; term) / information of the value: 1 when the term occurs near no
-    other value. Contexts count by their effective number, so that thousands of copies of one
+    disclosed is PMI(value; term) / information of the value: close to 1 when the term occurs near
+    no other value. The share of the term's mentions that are near the value is drawn towards the
+    value's share of all mentions, the less the more contexts were seen; so rare values are
+    covered too. Contexts count by their effective number, so that thousands of copies of one
     passage weigh as one.
     """
     mentions = near.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
@@ -136,9 +140,10 @@ def disclosing_terms(near: DataFrame) -> DataFrame:
     terms = pairs.groupBy("term").agg(F.sum("both").alias("with_term"))
     values = pairs.groupBy("value").agg(F.sum("both").alias("with_value"))
     total = pairs.agg(F.sum("both").alias("total"))
-    known = pairs.where(F.col("contexts") >= LEAST_CONTEXTS).join(terms, "term").join(values, "value").crossJoin(F.broadcast(total))
-    information = F.log(F.col("total") / F.col("with_value"))
-    disclosed = 1 + F.log(F.col("both") / F.col("with_term")) / information
+    known = pairs.join(terms, "term").join(values, "value").crossJoin(F.broadcast(total))
+    usual = F.col("with_value") / F.col("total")
+    share = (F.col("contexts") * F.col("both") / F.col("with_term") + PRIOR_CONTEXTS * usual) / (F.col("contexts") + PRIOR_CONTEXTS)
+    disclosed = 1 - F.log(share) / F.log(usual)
     return known.where("with_value < total").select("value", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= GENERALISE)
 
 
