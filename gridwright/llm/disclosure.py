@@ -1,18 +1,22 @@
 """Sanitising personal data, and the terms that give it away.
 
-Personal values are found by their form. A reader who meets a masked value still sees the words
-around it, so co-occurrence over the corpus estimates how well each nearby term identifies the
-value: the pointwise mutual information of value and term, as a share of the information that the
-value itself carries. Terms above one threshold are replaced by a general word, above a higher
-one they are removed.
+Personal values are found by their form. A reader who meets a masked value still sees the other
+words of the document, so co-occurrence over the corpus estimates how well each term identifies
+the value: the pointwise mutual information of value and term, as a share of the information that
+the value itself carries. Terms above one threshold are replaced by a general word, above a higher
+one they are removed, wherever they stand in the documents that hold the value.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,13 +29,15 @@ from pyspark.sql.types import (
 )
 
 from gridwright.llm.components import stored
-from gridwright.llm.shingles import WordHashes
+from gridwright.llm.shingles import STEP, WordHashes, mixed
 from gridwright.llm.texts import Span, digest, map_texts, span_list
 
 VALUE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*VALUE_KINDS, "term")
-#: Words on either side of a value that count as near it, and how far they are looked for.
-NEAR_WORDS, NEAR_CHARS = 8, 240
+#: Words in a run by which copies of a text are told from other texts.
+RUN_WORDS = 3
+#: Distinct terms that a task counts before it hands the counts on.
+HELD_TERMS = 500_000
 #: Weight, in contexts, of the assumption that a term says nothing about a value.
 PRIOR_CONTEXTS = 1.0
 #: Disclosed share of a value's information from which a term is generalised, and removed.
@@ -47,15 +53,16 @@ NOT_DIGIT = re.compile(r"[^0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|"
 
-NEAR = StructType([StructField(n, t) for n, t in (
-    ("value", StringType()), ("context", LongType()), ("term", StringType()),
-    ("start", IntegerType()), ("end", IntegerType()))])
 FOUND = StructType([
     StructField("values", ArrayType(StructType([
-        StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())]))),
-    StructField("near", ArrayType(NEAR)),
+        StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType()),
+        StructField("id", LongType())]))),
     StructField("base_sha256", StringType()),
+    StructField("_held", StringType()),
 ])
+SPANS = ArrayType(StructType([
+    StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType()),
+    StructField("mask", StringType())]))
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -89,62 +96,144 @@ def personal_values(text: str) -> list[Span]:
     return spans
 
 
-def terms_near(text: str, spans: list[Span], hashes: WordHashes) -> list[tuple]:
-    """Rows of NEAR: the words around each value. context tells apart surroundings that differ."""
-    taken = [(a, b) for _, a, b in spans]
-    rows = []
-    for kind, start, end in spans:
-        low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-        before = [m.span() for m in WORD.finditer(text, low, start) if m.start() > low or low == 0]
-        after = [m.span() for m in WORD.finditer(text, end, high) if m.end() < high or high == len(text)]
-        near = [(a, b) for a, b in before[-NEAR_WORDS:] + after[:NEAR_WORDS] if not any(a < y and x < b for x, y in taken)]
-        terms = [(text[a:b].strip(EDGES).lower(), a, b) for a, b in near]
-        terms = [t for t in terms if t[0]]
-        if terms:
-            # The smallest hash of the other words: copies of a passage share it, even with a few words changed.
-            low = sorted({hashes[t[0].encode("utf-8", "surrogatepass")] for t in terms})[:2]
-            value = digest(f"{kind}:{text[start:end].lower()}")
-            for t in terms:
-                others = [h for h in low if h != hashes[t[0].encode("utf-8", "surrogatepass")]]
-                rows.append((value, others[0] >> 1 if others else 0, *t))
-    return rows
-
-
-def _find() -> Callable[[list[str | None]], dict[str, list]]:
+def terms_of(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    """The words of a text in lower case and without punctuation, but for those that touch a taken place."""
+    taken, k, reach = sorted(taken), 0, 0
+    for m in WORD.finditer(text):
+        while k < len(taken) and taken[k][0] < m.end():
+            reach, k = max(reach, taken[k][1]), k + 1
+        if m.start() >= reach and (term := m[0].strip(EDGES)):
+            yield term.lower(), m.start(), m.end()
+
+
+def _id(text: str, hashes: WordHashes) -> int:
+    """A signed 64-bit number for a term or value."""
+    return hashes[text.encode("utf-8", "surrogatepass")] - (1 << 63)
+
+
+def _find(keep_text: bool) -> Callable[[list[str | None]], dict[str, list]]:
     hashes = WordHashes()
 
     def run(texts: list[str | None]) -> dict[str, list]:
         found = [personal_values(t or "") for t in texts]
         return {
-            "values": [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found],
-            "near": [[dict(zip(NEAR.fieldNames(), r)) for r in terms_near(t or "", s, hashes)] if s else []
-                     for t, s in zip(texts, found)],
+            "values": [[{"kind": k, "start": a, "end": b, "id": _id(f"{k}:{t[a:b].lower()}", hashes)} for k, a, b in spans]
+                       for t, spans in zip(texts, found)],
             "base_sha256": [digest(span_list(s, VALUE_KINDS)) for s in found],
+            "_held": [t if s and not keep_text else None for t, s in zip(texts, found)],
         }
 
     return run
 
 
-def disclosing_terms(near: DataFrame) -> DataFrame:
-    """(value, term, disclosed) for the terms that give a value away, from rows (value, context, term).
+def contexts(words: np.ndarray) -> dict[int, int]:
+    """For each distinct word hash, the smallest hash of the runs of words without it.
 
-    disclosed is PMI(value; term) / information of the value: close to 1 when the term occurs near
-    no other value. The share of the term's mentions that are near the value is drawn towards the
-    value's share of all mentions, the less the more contexts were seen; so rare values are
-    covered too. Contexts count by their effective number, so that thousands of copies of one
-    passage weigh as one.
+    Copies of a text share it, even with a few words changed.
+    """
+    runs = np.zeros(max(0, len(words) - RUN_WORDS + 1), np.uint64)
+    for k in range(RUN_WORDS):
+        runs = mixed(runs * STEP + words[k:len(runs) + k])
+    terms = np.unique(words).tolist()
+    if not len(runs):
+        return dict.fromkeys(terms, 0)
+    least = int(runs.argmin())
+    out = dict.fromkeys(terms, int(runs[least] >> np.uint64(1)))
+    for term in set(words[least:least + RUN_WORDS].tolist()):
+        without = np.ones(len(runs), bool)
+        for k in range(RUN_WORDS):
+            without &= words[k:len(runs) + k] != np.uint64(term)
+        out[term] = int(runs[without].min() >> np.uint64(1)) if without.any() else 0
+    return out
+
+
+def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (_row, most, term, context) for each distinct term of each document that holds values."""
+    hashes = WordHashes()
+    for batch in batches:
+        for row in batch.to_pylist():
+            ids = [_id(t, hashes) for t, _, _ in terms_of(row["text"], [(v["start"], v["end"]) for v in row["values"]])]
+            if ids:
+                own = contexts(np.array(ids, np.int64).view(np.uint64))
+                terms = np.fromiter(own, np.uint64, len(own)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), row["_row"])), pa.array(np.full(len(own), row["most"], float)), pa.array(terms),
+                     pa.array(np.fromiter(own.values(), np.int64, len(own)))], ["_row", "most", "term", "context"])
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (term, n): the number of texts with each term, summed in the task."""
+    hashes, held = WordHashes(), Counter()
+
+    def counts() -> pa.RecordBatch:
+        out = pa.RecordBatch.from_arrays([pa.array([_id(t, hashes) for t in held], pa.int64()), pa.array(held.values(), pa.int64())], ["term", "n"])
+        held.clear()
+        return out
+
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            held.update({t for t, _, _ in terms_of(text or "", [s[1:] for s in personal_values(text or "")])})
+            if len(held) > HELD_TERMS:
+                yield counts()
+    yield counts()
+
+
+def term_counts(texts: DataFrame) -> DataFrame:
+    """(term, with_term): the number of texts, of the one column given, that hold each term."""
+    return texts.mapInArrow(_count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
+
+
+def disclosing_terms(held: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """(_row, term, disclosed) for the terms that give away a value of their document.
+
+    held has the columns _row, text and values, counts those of term_counts, and total is the
+    number of documents. disclosed is PMI(value; term) / information of the value: close to 1 when
+    the term occurs with no other value. The share of the term's documents that hold the value is
+    drawn towards the value's share of all documents, the less the more contexts were seen; so
+    rare values are covered too. Contexts count by their effective number, so that thousands of
+    copies of one text weigh as one.
     """
-    mentions = near.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
-    pairs = mentions.groupBy("value", "term").agg(
-        F.sum("n").alias("both"), (F.pow(F.sum("n"), 2) / F.sum(F.col("n") * F.col("n"))).alias("contexts"))
-    terms = pairs.groupBy("term").agg(F.sum("both").alias("with_term"))
-    values = pairs.groupBy("value").agg(F.sum("both").alias("with_value"))
-    total = pairs.agg(F.sum("both").alias("total"))
-    known = pairs.join(terms, "term").join(values, "value").crossJoin(F.broadcast(total))
-    usual = F.col("with_value") / F.col("total")
-    share = (F.col("contexts") * F.col("both") / F.col("with_term") + PRIOR_CONTEXTS * usual) / (F.col("contexts") + PRIOR_CONTEXTS)
-    disclosed = 1 - F.log(share) / F.log(usual)
-    return known.where("with_value < total").select("value", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= GENERALISE)
+    mentions = held.select("_row", F.explode(F.array_distinct(F.transform("values", lambda v: v["id"]))).alias("id"))
+    # Values in the same documents have the same terms: one stands for all of them.
+    holders = mentions.groupBy("id").agg(F.count("*").alias("with_value"), F.bit_xor(F.xxhash64("_row")).alias("value"))
+    values = mentions.join(holders, "id").select("_row", "value", "with_value").distinct()
+    # No term in more documents than this can reach the lower threshold.
+    most = F.col("with_value") * F.pow(total / F.col("with_value"), F.lit(1 - GENERALISE)) + 1
+    values = stored(values.where(F.col("with_value") < total).withColumn("most", most))
+    rows = held.join(values.groupBy("_row").agg(F.max("most").alias("most")), "_row").select("_row", "most", "text", "values")
+    terms = (rows.mapInArrow(_document_terms, "_row long, most double, term long, context long")
+             .join(counts, "term").where("with_term <= most").drop("most"))
+    pairs = stored(terms.join(values, "_row").where("with_term <= most").drop("most"))
+    usual = F.col("with_value") / total
+    both, seen = F.col("both"), F.col("contexts")
+    share = (seen * F.least(both / F.col("with_term"), F.lit(1.0)) + PRIOR_CONTEXTS * usual) / (seen + PRIOR_CONTEXTS)
+    known = (
+        pairs.groupBy("value", "term", "with_term", "with_value", "context").agg(F.count("*").alias("n"))
+        .groupBy("value", "term", "with_term", "with_value")
+        .agg(F.sum("n").alias("both"), (F.pow(F.sum("n"), 2) / F.sum(F.col("n") * F.col("n"))).alias("contexts"))
+        .select("value", "term", (1 - F.log(share) / F.log(usual)).alias("disclosed"))
+        .where(F.col("disclosed") >= GENERALISE)
+    )
+    return pairs.join(known, ["value", "term"]).groupBy("_row", "term").agg(F.max("disclosed").alias("disclosed"))
+
+
+@F.pandas_udf(SPANS)
+def _places(text: pd.Series, values: pd.Series, terms: pd.Series) -> pd.Series:
+    """Spans of every place of the terms (term, disclosed) in the text."""
+    hashes = WordHashes()
+
+    def places(t: str | None, spans: list[dict], found: list[dict] | None) -> list[dict]:
+        if t is None or found is None:
+            return []
+        masks = {x["term"]: x["disclosed"] for x in found}
+        out = []
+        for term, start, end in terms_of(t, [(v["start"], v["end"]) for v in spans]):
+            if (disclosed := masks.get(_id(term, hashes))) is not None:
+                mask = "" if disclosed >= REMOVE else "[number]" if any("0" <= c <= "9" for c in term) else "[word]"
+                out.append({"kind": "term", "start": start, "end": end, "mask": mask})
+        return out
+
+    return pd.Series([places(*x) for x in zip(text, values, terms)], dtype=object)
 
 
 @F.pandas_udf(StringType())
@@ -168,21 +257,18 @@ def find_disclosures(docs: DataFrame, text: str = "text", keep_text: bool = Fals
     Offsets are code points. base_sha256 identifies the values alone. Null and empty texts have
     no spans; repeated rows get equal ones.
     """
-    found = stored(map_texts(docs, text, FOUND, _find, keep_text)).withColumn("_row", F.monotonically_increasing_id())
-    near = found.select("_row", F.explode("near").alias("near")).select("_row", "near.*")
-    general = F.when(F.col("term").rlike("[0-9]"), "[number]").otherwise("[word]")
+    found = stored(map_texts(docs, text, FOUND, partial(_find, keep_text), keep_text)).withColumn("_row", F.monotonically_increasing_id())
+    whole = F.col(text if keep_text else "_held")
+    held = found.where(F.size("values") > 0).select("_row", whole.alias("text"), "values")
     terms = (
-        near.join(disclosing_terms(near), ["value", "term"])
-        .groupBy("_row")
-        .agg(F.collect_set(F.struct(
-            F.lit("term").alias("kind"), "start", "end",
-            F.when(F.col("disclosed") >= REMOVE, "").otherwise(general).alias("mask"))).alias("terms"))
+        disclosing_terms(held, term_counts(held.select("text")), found.count())
+        .groupBy("_row").agg(F.collect_list(F.struct("term", "disclosed")).alias("terms"))
     )
     values = F.transform("values", lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         F.concat(F.lit("["), s["kind"], F.lit("]")).alias("mask")))
-    spans = F.concat(values, F.coalesce("terms", F.expr("cast(array() as array<struct<kind:string,start:int,end:int,mask:string>>)")))
-    return found.join(terms, "_row", "left").withColumn("spans", spans).drop("_row", "terms", "values", "near")
+    spans = F.concat(values, _places(F.when(F.col("terms").isNotNull(), whole), "values", "terms"))
+    return found.join(terms, "_row", "left").withColumn("spans", spans).drop("_row", "_held", "terms", "values")
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
