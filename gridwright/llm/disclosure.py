@@ -166,13 +166,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes, held = WordHashes(), Counter()
 
     def counts() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays([pa.array([_id(t, hashes) for t in held], pa.int64()), pa.array(held.values(), pa.int64())], ["term", "n"])
+        out = pa.RecordBatch.from_arrays([pa.array([hashes[t] - (1 << 63) for t in held], pa.int64()), pa.array(held.values(), pa.int64())], ["term", "n"])
         held.clear()
         return out
 
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            held.update({t for t, _, _ in terms_of(text or "", [s[1:] for s in personal_values(text or "")])})
+            # The same words as in terms_of: bytes split at space, \t, \n, \v, \f and \r only.
+            words = set((text or "").lower().encode("utf-8", "surrogatepass").split())
+            held.update({w.strip(EDGES.encode()) for w in words})
             if len(held) > HELD_TERMS:
                 yield counts()
     yield counts()
@@ -261,7 +263,7 @@ def find_disclosures(docs: DataFrame, text: str = "text", keep_text: bool = Fals
     whole = F.col(text if keep_text else "_held")
     held = found.where(F.size("values") > 0).select("_row", whole.alias("text"), "values")
     terms = (
-        disclosing_terms(held, term_counts(held.select("text")), found.count())
+        disclosing_terms(held, term_counts((found if keep_text else docs).select(text)), found.count())
         .groupBy("_row").agg(F.collect_list(F.struct("term", "disclosed")).alias("terms"))
     )
     values = F.transform("values", lambda s: F.struct(
