@@ -1,6 +1,7 @@
 """Main text of web pages: boosted trees over DOM nodes, decoded from the root down.
 
-Every block element gets features of its subtree, attributes, depth and siblings. Boosted trees,
+Every block element, and every run of text that stands directly in the body or outside any element,
+gets features of its subtree, attributes, depth and siblings. Boosted trees,
 trained on generated page layouts, estimate whether it belongs to the article. Decoding picks the
 likeliest set of nodes in which no kept node lies below a dropped one.
 """
@@ -39,13 +40,13 @@ notice pagination popup promo promoted recommended related replies reply respond
 subscribe tags teaser toolbar topbar widget""".split())
 WITHIN = frozenset("article body content entry main post story text".split())
 KINDS = ({"nav", "menu"}, {"aside"}, {"footer"}, {"header"}, {"form", "fieldset"}, {"article", "main"}, {"p", "pre", "blockquote"},
-         {"h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "ul", "ol", "dl"})
+         {"h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "ul", "ol", "dl"}, {"#text"})
 
 NO_KIND = (0.0,) * len(KINDS)
 KIND_FLAGS = {t: tuple(float(t in k) for k in KINDS) for own in KINDS for t in own}
 
 #: Generated pages to learn from, and the size of the model.
-PAGES, TREES, DEPTH = 150, 8, 4
+PAGES, TREES, DEPTH = 250, 8, 4
 
 
 class Node:
@@ -68,6 +69,7 @@ class Page(HTMLParser):
         self.open: list[tuple[str, Node]] = [("html", self.root)]
         self.parts: list[str] = []
         self.silent = self.links = 0
+        self.label: str | None = None
         self.feed(html)
         self.close()
         self.end_block()
@@ -77,9 +79,16 @@ class Page(HTMLParser):
         self.parts = []
         if text:
             node = self.open[-1][1]
+            if node.tag in ("html", "body"):
+                run = Node("#text", {"data-label": self.label}, node)
+                run.link_chars, node.link_chars = node.link_chars, 0
+                node.children.append(run)
+                self.nodes.append(run)
+                node = run
             self.blocks.append((node, text))
             node.chars += len(text)
             node.ends += text.count(".") + text.count("!") + text.count("?")
+        self.label = None
 
     def leave(self, tags: set[str] | frozenset[str], until: frozenset[str]) -> None:
         """Close the innermost open element of tags, unless one of until is met first."""
@@ -107,6 +116,7 @@ class Page(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
             if tag not in VOID:
+                self.label = dict(attrs).get("data-label", self.label) if attrs else self.label
                 self.links += tag == "a"
                 self.open.append((tag, self.open[-1][1]))
             return
@@ -157,7 +167,11 @@ def features(page: Page) -> np.ndarray:
 
 
 def layout(rng: random.Random) -> str:
-    """A made-up page whose elements say in data-label whether they belong to the article."""
+    """A made-up page whose elements say in data-label whether they belong to the article.
+
+    In some pages the article stands directly in the body, or there is no body element. Text
+    without a block element of its own is labelled by a span.
+    """
     words = lambda low, high: " ".join("".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(low, high)))
     prose = lambda: " ".join(words(3, 20).capitalize() + "." for _ in range(rng.randint(1, 9)))
     name = lambda group: rng.choice(sorted(group)) + rng.choice(["", "-box", "_1", " wide"])
@@ -176,11 +190,23 @@ def layout(rng: random.Random) -> str:
         items = "".join(tag("li", 1, words(2, 15)) for _ in range(rng.randint(2, 6)))
         parts.append(rng.choices([tag("p", 1, prose()), tag("p", 1, words(1, 3).capitalize() + "."), tag("h2", 1, words(1, 6)), tag("ul", 1, items),
                                   tag("blockquote", 1, tag("p", 1, prose())), tag("div", 1, prose()), around()], [60, 14, 8, 6, 4, 4, 4])[0])
+    def loose() -> str:
+        links = " | ".join(f'<a href="#">{words(1, 3)}</a>' for _ in range(rng.randint(2, 9)))
+        return tag("span", 0, rng.choice([links, words(1, 8), f"© {words(1, 6)}."]))
+
+    before, after = ("".join(rng.choices([around, loose], [5, 1])[0]() for _ in range(rng.randint(0, 4))) for _ in range(2))
+    if rng.random() < 0.4:
+        alone = rng.random() < 0.4  # a small page of nothing else, perhaps without whole sentences
+        said = lambda: words(1, 8).capitalize() if alone and rng.random() < 0.5 else prose()
+        bare = [tag("span", 1, "<br><br>".join(said() for _ in range(rng.randint(1, 5)))) for _ in range(rng.randint(1, 3))]
+        headed = [x for text in bare for x in (tag(rng.choice(["h1", "h2", "h3"]), 1, words(1, 12)), text)][rng.random() < 0.3:]
+        page = "".join(headed) if alone else f"{before}<hr>{''.join(rng.choice([headed, headed, parts]))}<hr>{after}"
+        return page if rng.random() < 0.3 else f"<body>{page}</body>"
     body = "".join(parts)
     main = tag("article", 1, body) if rng.random() < 0.5 else tag("div", 1, body, f' class="{name(WITHIN)}"')
     if rng.random() < 0.4:
         main = tag(rng.choice(["main", "div", "section"]), 1, main)
-    return "<body>" + "".join(around() for _ in range(rng.randint(0, 4))) + main + "".join(around() for _ in range(rng.randint(0, 4))) + "</body>"
+    return f"<body>{before}{main}{after}</body>"
 
 
 def train(spark: SparkSession, pages: int = PAGES, seed: int = 5) -> list[tuple[float, list]]:
@@ -235,7 +261,7 @@ def _extract(trees: list[tuple[float, list]]) -> Callable[[list[str | None]], di
         texts = []
         for page, own in zip(parsed, margin):
             kept = kept_nodes(page, own)
-            texts.append("\n\n".join(t for n, t in page.blocks if id(n) in kept and n.tag not in ("html", "body")))
+            texts.append("\n\n".join(t for n, t in page.blocks if id(n) in kept))
         return {"text": texts}
 
     return run
