@@ -13,6 +13,7 @@ Phrases are matched by 64-bit hashes of their words and language.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -62,7 +63,7 @@ class Words(dict):
         return n
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[dict]:
     """Texts as blocks, one language in each."""
     made, held, open_ = TaskContext.get().partitionId() << 32, 0, {}
 
@@ -84,7 +85,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             tokens = (text + "\n").encode("utf-8", "surrogatepass").lower().translate(SEPARATORS).replace(PIECE_END, b" \xff ").split()
             parts.append(np.fromiter(map(words.__getitem__, tokens), np.int32, len(tokens)))
             held += len(text)
-            if held >= BLOCK_CHARS:
+            if held >= block_chars:
                 yield from close()
                 held = 0
     yield from close()
@@ -169,7 +170,8 @@ def _joined(length: int, last: bool) -> Callable:
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
-                  most_words: int = MOST_WORDS, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
+                  most_words: int = MOST_WORDS, least: int = LEAST_COUNT,
+                  block_chars: int = BLOCK_CHARS) -> tuple[DataFrame, DataFrame]:
     """(lang, n_words) for every language, and (lang, length, phrase, f) for phrases found at least that often.
 
     Null and empty texts hold no words; rows without a language count as `und`. A phrase never
@@ -183,7 +185,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")), F.coalesce(F.col(text), F.lit("")))
-    blocks = first = stored(_mapped(texts, BLOCK, _blocks), 0)
+    blocks = first = stored(_mapped(texts, BLOCK, partial(_blocks, block_chars=block_chars)), 0)
     found = []
     for length in range(1, most_words + 1):
         everywhere = Window.partitionBy("key")
@@ -202,13 +204,13 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", most_words: int = MOST_WORDS,
-                 least: int = LEAST_COUNT, most: int = MOST_PHRASES) -> DataFrame:
+                 least: int = LEAST_COUNT, most: int = MOST_PHRASES, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The highest-scoring phrases of each language: (lang, rank, phrase, a, l, r, n, score).
 
     a, l and r count the phrase and its two parts at the cut that binds them least; the score is
     a*a / (l*r) in millionths. Phrases that mostly occur inside a longer one are left out.
     """
-    totals, counts = phrase_counts(docs, text, lang, most_words, least)
+    totals, counts = phrase_counts(docs, text, lang, most_words, least, block_chars)
     part = lambda a, n: F.array_join(F.slice("words", a, n), " ")
     long = counts.where("length > 1").withColumn("words", F.split("phrase", " "))
     cut = F.col("cut")

@@ -39,7 +39,7 @@ def brute(rows, most_words, least, most):
 
 
 @pytest.mark.parametrize("most_words, least, most, block", [(3, 3, 2000, 24_000_000), (3, 10, 7, 50), (4, 2, 2000, 700), (2, 4, 2000, 1)])
-def test_phrases_equal_brute_force(spark, monkeypatch, most_words, least, most, block):
+def test_phrases_equal_brute_force(spark, most_words, least, most, block):
     rng = random.Random(most_words)
     vocabulary = ["The", "the", "ÉT", "ét", "a", "x-y", "\x1c", "🙂", "and", "of", "very", "long"]
     rows = [(None, None), ("en", ""), ("en", "..,;\n"), ("xx", "one two"), (None, "the the the the the")]
@@ -47,9 +47,8 @@ def test_phrases_equal_brute_force(spark, monkeypatch, most_words, least, most,
         words = [rng.choice(vocabulary[:rng.choice((3, 12))]) + rng.choice(["", "", "", "", ".", "\n", ",", "\t", "!?"]) for _ in range(rng.randrange(40))]
         rows.append((rng.choice(["en", "de", None]), " ".join(words)))
     rows += rows[10:14] * 3
-    monkeypatch.setattr(col, "BLOCK_CHARS", block)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
-    got = sorted(tuple(r) for r in col.collocations(docs, most_words=most_words, least=least, most=most).collect())
+    got = sorted(tuple(r) for r in col.collocations(docs, most_words=most_words, least=least, most=most, block_chars=block).collect())
     assert got == sorted(brute(rows, most_words, least, most))
 
 
