@@ -83,6 +83,9 @@ UTILITY_SECTOR = 1
 ROUTE_RETAIL = "electricity/retail-sales"
 ROUTE_GENERATION = "electricity/electric-power-operational-data"
 
+# Records that the API returns with one request of the saved pages.
+PAGE_SIZE = 25
+
 # Indicator files: indicator tag -> fact column.
 INDICATORS = {
     "cpi": "cpi_pct_yoy",

@@ -1,15 +1,10 @@
 """Statistical column expressions: Pearson r from moments and Student-t p-values.
 
-Spark ships no t distribution, so the two-sided p-value of a correlation is computed
-from the finite series for Student's t with an integer number of degrees of freedom
-(Abramowitz & Stegun 26.7.3 and 26.7.4).  With v = n - 2 and c = 1 - r^2:
-
-    even v: p = 1 - |r| * sum_{k<v/2} a_k,        a_0 = 1, a_k = a_(k-1) * c * (2k-1)/(2k)
-    odd v:  p = 1 - 2/pi * (asin|r| + |r| sqrt(c) * sum_{k<v div 2} b_k),
-                                                  b_0 = 1, b_k = b_(k-1) * c * 2k/(2k+1)
-
-The sums run as a Spark higher-order ``aggregate`` over a sequence, so the whole
-computation stays a JVM expression evaluated once per group.
+Spark ships no t distribution. With v = n - 2 degrees of freedom, the two-sided p-value of a
+correlation r is the regularized incomplete beta function I_x(v/2, 1/2) at x = 1 - r^2, which is
+computed here from its continued fraction. Nothing is subtracted from 1 where p is small, so tiny
+values keep their digits. The fraction runs as a higher-order ``aggregate`` over a sequence, a
+JVM expression evaluated once per group.
 """
 
 from __future__ import annotations
@@ -35,20 +30,22 @@ def pearson_r(x: Column | str, y: Column | str) -> Column:
     return F.when(den > 0, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
-def _series_sum(c: Column, terms: Column, odd: bool) -> Column:
-    """sum_{k=0}^{terms-1} of the A&S coefficients times c^k."""
-    seq = F.when(terms >= 2, F.sequence(F.lit(1), terms - 1)).otherwise(
-        F.array().cast("array<int>"))
-    init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
+def _fraction(a: Column, b: Column, x: Column, steps: Column) -> Column:
+    """The continued fraction of the incomplete beta function: x^a (1-x)^b / (a B(a, b)) over it is I_x(a, b)."""
+    def term(k: Column) -> Column:
+        m = F.floor(k / 2).cast("double")
+        odd = -(a + m) * (a + b + m) / ((a + 2 * m) * (a + 2 * m + 1))
+        even = m * (b - m) / ((a + 2 * m - 1) * (a + 2 * m))
+        return F.when(k % 2 == 1, odd).otherwise(even) * x
+
+    return F.aggregate(F.sequence(steps, F.lit(1), F.lit(-1)), F.lit(1.0), lambda below, k: 1 + term(k) / below)
 
-    def step(acc, k):
-        kd = k.cast("double")
-        factor = (2.0 * kd) / (2.0 * kd + 1.0) if odd else (2.0 * kd - 1.0) / (2.0 * kd)
-        t = acc["t"] * c * factor
-        return F.struct(t.alias("t"), (acc["s"] + t).alias("s"))
 
-    total = F.aggregate(seq, init, step, lambda acc: acc["s"])
-    return F.when(terms >= 1, total).otherwise(F.lit(0.0))
+def _gamma_ratio(v: Column) -> Column:
+    """Gamma((v+1)/2) / Gamma(v/2 + 1), by its asymptotic series 20 steps further up and the recurrence back."""
+    z = v / 2 + 20
+    series = 1 - 1 / (8 * z) + 1 / (128 * z**2) + 5 / (1024 * z**3) - 21 / (32768 * z**4) - 399 / (262144 * z**5)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(19)), series / F.sqrt(z), lambda up, j: up * (v + 2 * j + 2) / (v + 2 * j + 1))
 
 
 def two_sided_t_p(r: Column | str, n: Column | str) -> Column:
@@ -57,14 +54,13 @@ def two_sided_t_p(r: Column | str, n: Column | str) -> Column:
     NULL when r is NULL or n < 3; 0 when |r| = 1.
     """
     raw = _col(r).cast("double")
-    rc = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
-    nc = _col(n).cast("long")
-    a = F.abs(rc)
-    c = F.greatest(F.lit(1.0) - a * a, F.lit(0.0))
-    v = (nc - 2).cast("int")
-    terms = (v / 2).cast("int")
-    even_p = F.lit(1.0) - a * _series_sum(c, terms, odd=False)
-    odd_p = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(a) + a * F.sqrt(c) * _series_sum(c, terms, odd=True))
-    p = F.when(v % 2 == 0, even_p).otherwise(odd_p)
-    p = F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
-    return F.when(rc.isNotNull() & (nc >= 3), p)
+    size = F.least(F.abs(raw), F.lit(1.0))
+    v = F.when(_col(n) >= 3, _col(n) - 2).cast("double")
+    half, x = v / 2, (1 - size) * (1 + size)
+    steps = (60 + 5 * F.sqrt(v)).cast("int")
+    front = size * F.pow(x, half) * _gamma_ratio(v) / math.sqrt(math.pi)
+    # The fraction converges fast on either side of the distribution's bulk, at x or at 1 - x.
+    tail = front / _fraction(half, F.lit(0.5), x, steps)
+    bulk = 1 - v * front / _fraction(F.lit(0.5), half, size * size, steps)
+    p = F.when(x < (half + 1) / (half + 2.5), tail).otherwise(bulk)
+    return F.when(raw.isNotNull() & v.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwright.functions.columns import month_name, period_parts
+from gridwright.session import shared_dir
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], variable: str = "variable",
@@ -84,11 +85,10 @@ def add_period_parts(df: DataFrame, period: str = "period",
     return out
 
 
-def transpose_panel(df: DataFrame, index: str, labels: Sequence[str], name: str = "label") -> DataFrame:
-    """Swap entity and period axes: rows become columns and columns rows (unpivot, then pivot)."""
+def transpose_panel(df: DataFrame, index: str, members: Sequence[str], labels: Sequence[str], name: str = "label") -> DataFrame:
+    """Swap entity and period axes: the columns `labels` become rows, and each of `members` a column."""
     long = df.unpivot([index], list(labels), name, "_value")
-    keys = [r[0] for r in df.select(index).distinct().orderBy(index).collect()]
-    return long.groupBy(name).pivot(index, keys).agg(F.first("_value"))
+    return long.groupBy(name).pivot(index, list(members)).agg(F.first("_value"))
 
 
 def densify_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, period: str = "period") -> DataFrame:
@@ -102,25 +102,20 @@ def densify_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, pe
     return grid.join(df, [*keys, period], "left")
 
 
-def surrogate_keys(df: DataFrame, order_by: Sequence[str], out: str, start: int = 1,
-                   partition: str | None = None) -> DataFrame:
-    """Dense ids in `order_by` order, starting at `start`.
+def surrogate_keys(df: DataFrame, order_by: Sequence[str], out: str, start: int = 1) -> DataFrame:
+    """Dense ids in `order_by` order, starting at `start`; rows keep that order, also when written to files.
 
-    Without `partition` one window numbers all rows (for dimensions, bounded by their
-    member lists).  With `partition`, rows are numbered within each partition value and
-    offset by the cumulative counts of the earlier values, which come from a small
-    per-value aggregate, so the numbering of fact rows is spread over the partitions.
+    Rows are dealt to tasks by ranges of the order and sorted there. An id is the row's place in
+    its range after the rows of all earlier ranges, so no task sees more than one range. The rows
+    are checkpointed in between: counted and numbered ranges must be the same.
     """
-    from pyspark.sql import Window
-
-    if partition is None:
-        w = Window.partitionBy(F.lit(0)).orderBy(*order_by)
-        return df.withColumn(out, (F.row_number().over(w) + (start - 1)).cast("long"))
-    counts = df.groupBy(partition).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy(partition)) - F.col("_n")).select(
-        partition, "_offset")
-    inner = Window.partitionBy(partition).orderBy(*order_by)
-    return (df.join(F.broadcast(offsets), partition, "inner")
-            .withColumn(out, (F.col("_offset") + F.row_number().over(inner) + (start - 1)).cast("long"))
-            .drop("_offset"))
+    shared_dir(df.sparkSession)
+    row = F.monotonically_increasing_id()  # range number in the upper half, place in the lower 33 bits
+    ranges = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("_row", row).checkpoint()
+    part = F.shiftright("_row", 33)
+    sizes = ranges.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("_part", before.alias("_before"))  # one row per task
+    place = F.col("_row").bitwiseAND((1 << 33) - 1)
+    numbered = ranges.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.select((F.col("_before") + place + start).alias(out), *df.columns)

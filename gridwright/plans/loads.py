@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright import config as C
 from gridwright.plans import warehouse as WH
-from gridwright.plans.staging import require_indicators
 from gridwright.plans.warehouse import (
     ENERGY_FACT_COLUMNS,
     GENERATION_FACT_COLUMNS,
@@ -17,14 +17,9 @@ from gridwright.plans.warehouse import (
     Warehouse,
 )
 from gridwright.session import shared_dir
-from gridwright.sources.contracts import TABLE_SPECS, assert_no_violations, ensure_table, table_violations
-from gridwright.sources.sinks import (
-    latest_version_path,
-    next_version_path,
-    overwrite_table,
-    read_partitioned,
-    replace_periods_write,
-)
+from gridwright.sources.contracts import TABLE_SPECS
+from gridwright.sources.releases import Release, read_release, summarize
+from gridwright.sources.sinks import latest_version_path, next_version_path
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -106,59 +101,48 @@ FACT_DDL = {name: TABLE_SPECS[name]["ddl"] for name in
             ("fact_generation", "fact_energy_economy", "fact_worldbank_indicators")}
 
 
-def run_daily_load(spark: SparkSession, data_dir: str, target: str) -> dict[str, str]:
-    """Build, validate and load the seven warehouse tables, then refresh the two summaries.
+def _release(release: Release, wh: Warehouse, countries: DataFrame, generation: Callable[[], DataFrame],
+             energy: Callable[[], DataFrame]) -> DataFrame:
+    """Write the seven warehouse tables and the two summaries and publish them; returns the manifest.
 
-    Dimensions are written as a new version (the country dimension is upserted into its
-    previous version, keeping ids); facts replace the periods of today's batches; the
-    summaries are recomputed from the stored facts only after every load succeeded.
-    Returns the paths of the written tables.
+    The retail fact takes its indicators from the stored indicator fact, and the summaries read
+    the stored facts, so each fact is built once.
+    """
+    dim_time = release.add("dim_time", wh.dim_time())
+    dim_sector = release.add("dim_sector", wh.dim_sector())
+    release.add("dim_fuel_type", wh.dim_fuel_type())
+    release.add("dim_country", countries)
+    wh.use("fact_indicators", release.add("fact_worldbank_indicators", wh.fact_indicators().select(*INDICATOR_FACT_COLUMNS), by_period=True))
+    gen = release.add("fact_generation", generation().select(*GENERATION_FACT_COLUMNS), "net_generation_mwh", by_period=True)
+    retail = release.add("fact_energy_economy", energy().select(*ENERGY_FACT_COLUMNS), "retail_sales_mwh", by_period=True)
+    release.add("mv_generation_monthly", generation_summary(gen, dim_time), "total_generation_mwh")
+    release.add("mv_retail_economic", retail_summary(retail, dim_time, dim_sector), "total_sales_mwh")
+    return release.publish()
+
+
+def run_daily_load(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Load today's batches into the warehouse under `target` and publish the result as one release.
+
+    Facts replace the periods that today's batches hold and keep the others. The country dimension
+    is upserted into the published one, keeping ids. Returns the manifest; `read_release` gives
+    the tables.
     """
     wh = Warehouse(spark, data_dir)
-    require_indicators(wh.extracted_indicators())
-    gen = wh.daily_generation_batch().select(*GENERATION_FACT_COLUMNS)
-    ee = wh.daily_energy_batch().select(*ENERGY_FACT_COLUMNS)
-    ind = wh.fact_indicators().select(*INDICATOR_FACT_COLUMNS)
-    prev_country = latest_version_path(spark, f"{target}/dim_country")
-    base_country = spark.read.parquet(prev_country) if prev_country else wh.dim_country()
-    dims = {"dim_time": wh.dim_time(), "dim_sector": wh.dim_sector(), "dim_fuel_type": wh.dim_fuel_type(),
-            "dim_country": WH.upsert_dim_country(base_country, wh.raw.country_members)}
-    facts = {"fact_generation": gen, "fact_energy_economy": ee, "fact_worldbank_indicators": ind}
-    for name, df in {**dims, **facts}.items():
-        assert_no_violations(table_violations(df, name), name)
-    paths = {}
-    for name, df in dims.items():
-        paths[name] = next_version_path(spark, f"{target}/{name}")
-        overwrite_table(df, paths[name])
-    for name, df in facts.items():
-        paths[name] = f"{target}/{name}"
-        ensure_table(spark, paths[name], name, partition_by=["period"])
-        replace_periods_write(df, paths[name])
-    stored = {name: read_partitioned(spark, paths[name], FACT_DDL[name], df.columns) for name, df in facts.items()}
-    dim_time_df = spark.read.parquet(paths["dim_time"])
-    dim_sector_df = spark.read.parquet(paths["dim_sector"])
-    summaries = {
-        "mv_generation_monthly": generation_summary(stored["fact_generation"], dim_time_df),
-        "mv_retail_economic": retail_summary(stored["fact_energy_economy"], dim_time_df, dim_sector_df),
-    }
-    for name, df in summaries.items():
-        paths[name] = f"{target}/{name}"
-        overwrite_table(df, paths[name])
-    return paths
+    countries = read_release(spark, target, "dim_country")
+    countries = WH.upsert_dim_country(wh.dim_country() if countries is None else countries, wh.raw.country_members)
+    return _release(Release(spark, target), wh, countries, wh.daily_generation_batch, wh.daily_energy_batch)
 
 
 def daily_warehouse_etl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run the daily load into the shared folder and report each written table's row count."""
-    target = target or default_target(spark, data_dir, "daily_warehouse_etl")
-    paths = run_daily_load(spark, data_dir, target)
-    out = None
-    for name, path in paths.items():
-        df = (read_partitioned(spark, path, FACT_DDL[name], [c.split()[0] for c in FACT_DDL[name].split(", ")])
-              if name in FACT_DDL else spark.read.parquet(path))
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"),
-                                                              F.lit(path).alias("path"), "rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Run the daily load into the shared folder and report what each table then holds."""
+    return summarize(run_daily_load(spark, data_dir, target or default_target(spark, data_dir, "daily_warehouse_etl")))
+
+
+def publish_warehouse_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the warehouse after all fetches so far as one release, and report what each table holds."""
+    wh = Warehouse(spark, data_dir)
+    release = Release(spark, target or default_target(spark, data_dir, "warehouse_release"))
+    return summarize(_release(release, wh, wh.dim_country(), wh.fact_generation, wh.fact_energy_economy))
 
 
 # ---------------------------------------------------------------------------

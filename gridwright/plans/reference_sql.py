@@ -1107,6 +1107,131 @@ QUERIES["generation_by_state_mix"] = GENERATION_BY_STATE_MIX_SQL
 QUERIES["stream_retail_replace"] = REPLACE_PERIODS_FACT_ENERGY_ECONOMY_SQL
 
 
+# ---------------------------------------------------------------------------
+# States, staging and releases
+# ---------------------------------------------------------------------------
+
+STATE_RETAIL_FACT_SQL = f"""
+WITH latest AS ({LATEST_RETAIL_VALUES_SQL}), {CALENDAR_CTE}
+SELECT row_number() OVER (ORDER BY period, state_id, l.sector_id) AS fact_id, period, t.time_id,
+       'Q' || CAST((CAST(substr(period, 6, 2) AS INT) - 1) // 3 + 1 AS VARCHAR) AS quarter_label,
+       CASE WHEN substr(period, 6, 2) IN ('12', '01', '02') THEN 'Winter' WHEN substr(period, 6, 2) IN ('03', '04', '05') THEN 'Spring'
+            WHEN substr(period, 6, 2) IN ('06', '07', '08') THEN 'Summer' ELSE 'Fall' END AS season,
+       state_id, l.sector_id, CASE l.sector_id WHEN 'RES' THEN 1 WHEN 'COM' THEN 2 WHEN 'IND' THEN 3 ELSE 4 END AS sector_key,
+       price_cents_kwh, retail_sales_mwh, revenue_million_usd
+FROM latest l LEFT JOIN dim_time t USING (period)
+WHERE l.sector_id IN ('RES', 'COM', 'IND', 'ALL') AND NOT (price_cents_kwh IS NULL AND retail_sales_mwh IS NULL)"""
+
+STATE_SUPPLY_BALANCE_SQL = f"""
+WITH g AS (SELECT period, location, net_generation_mwh AS g FROM ({LATEST_GENERATION_VALUES_SQL}) WHERE sector_id = 99 AND fuel_type_id = 'ALL'),
+r AS (SELECT period, state_id AS location, retail_sales_mwh AS s FROM ({LATEST_RETAIL_VALUES_SQL}) WHERE sector_id = 'ALL'),
+places AS (SELECT period, location FROM g UNION SELECT period, location FROM r)
+SELECT period, location, g AS generation_gwh, s AS sales_gwh, g - s AS balance_gwh, CASE WHEN s <> 0 THEN 100 * g / s END AS supply_pct
+FROM places LEFT JOIN g USING (period, location) LEFT JOIN r USING (period, location)"""
+
+
+def _apart(name: str) -> str:
+    return (f"CASE WHEN {name}_total <> 0 THEN CASE WHEN abs({name}_total - {name}_parts) < abs({name}_total) / 1e9 THEN 0 "
+            f"ELSE 100 * ({name}_total - {name}_parts) / {name}_total END END AS {name}_diff_pct")
+
+
+SECTOR_TOTAL_CHECK_SQL = f"""
+WITH latest AS ({LATEST_RETAIL_VALUES_SQL}),
+parts AS (
+    SELECT period, state_id, sum(retail_sales_mwh) AS sales_parts, count(retail_sales_mwh) AS sales_n,
+           sum(revenue_million_usd) AS revenue_parts, count(revenue_million_usd) AS revenue_n
+    FROM latest WHERE sector_id IN ('RES', 'COM', 'IND', 'TRA', 'OTH') GROUP BY ALL),
+both_sides AS (
+    SELECT period, state_id, retail_sales_mwh AS sales_total, sales_parts, CAST(coalesce(sales_n, 0) AS INT) AS sales_part_count,
+           revenue_million_usd AS revenue_total, revenue_parts, CAST(coalesce(revenue_n, 0) AS INT) AS revenue_part_count
+    FROM latest LEFT JOIN parts USING (period, state_id) WHERE sector_id = 'ALL')
+SELECT period, state_id, sales_total, sales_parts, sales_part_count, {_apart('sales')},
+       revenue_total, revenue_parts, revenue_part_count, {_apart('revenue')}
+FROM both_sides"""
+
+GENERATION_MISSING_MONTHS_SQL = f"""
+WITH v AS (SELECT location, sector_id, fuel_type_id, CAST(period || '-01' AS DATE) AS d FROM ({LATEST_GENERATION_VALUES_SQL}) WHERE net_generation_mwh IS NOT NULL),
+grid AS (
+    SELECT location, sector_id, fuel_type_id, last_d, CAST(unnest(range(first_d, (SELECT max(d) FROM v) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS d
+    FROM (SELECT location, sector_id, fuel_type_id, min(d) AS first_d, max(d) AS last_d FROM v GROUP BY ALL)),
+gaps AS (
+    SELECT *, (year(d) * 12 + month(d)) - row_number() OVER (PARTITION BY location, sector_id, fuel_type_id ORDER BY d) AS run
+    FROM grid ANTI JOIN v USING (location, sector_id, fuel_type_id, d))
+SELECT location, sector_id, fuel_type_id, strftime(min(d), '%Y-%m') AS gap_start, strftime(max(d), '%Y-%m') AS gap_end,
+       CAST(count(*) AS INT) AS months, max(d) > max(last_d) AS still_open
+FROM gaps GROUP BY location, sector_id, fuel_type_id, run"""
+
+ROLLING_PRICE_CPI_CORRELATION_SQL = f"""
+WITH {FACT_ENERGY_CTE},
+pairs AS (
+    SELECT i.country_code, i.period, e.price_cents_kwh AS x, i.cpi_pct_yoy AS y,
+           row_number() OVER (PARTITION BY i.country_code ORDER BY i.period) AS n
+    FROM fact_indicators i JOIN fact_energy_economy e USING (period)
+    WHERE e.sector_id = 'ALL' AND e.price_cents_kwh IS NOT NULL AND i.cpi_pct_yoy IS NOT NULL)
+SELECT a.country_code, a.period, min(b.period) AS window_start,
+       CASE WHEN min(b.x) < max(b.x) AND min(b.y) < max(b.y) THEN corr(b.x, b.y) END AS r
+FROM pairs a JOIN pairs b ON a.country_code = b.country_code AND b.n BETWEEN a.n - 11 AND a.n
+WHERE a.n >= 12 GROUP BY a.country_code, a.period"""
+
+RENEWABLES_LEAD_SPELLS_SQL = f"""
+WITH v AS (
+    SELECT location, CAST(period || '-01' AS DATE) AS d, fuel_type_id IN ('WND', 'SUN', 'HYC', 'GEO', 'WAS', 'BIO') AS green, net_generation_mwh AS mwh
+    FROM ({LATEST_GENERATION_VALUES_SQL})
+    WHERE sector_id = 99 AND net_generation_mwh >= 0 AND fuel_type_id IN ('WND', 'SUN', 'HYC', 'GEO', 'WAS', 'BIO', 'COL', 'NG', 'PET', 'OOG')),
+span AS (SELECT location, min(d) AS first_d, max(d) AS last_d FROM v GROUP BY location),
+ends AS (SELECT location, last_d, CAST(unnest(range(first_d + INTERVAL 11 MONTH, last_d + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS e FROM span),
+sums AS (
+    SELECT location, last_d, e, coalesce(sum(mwh) FILTER (WHERE green), 0) AS g, coalesce(sum(mwh) FILTER (WHERE NOT green), 0) AS f, count(mwh) AS n
+    FROM ends LEFT JOIN v USING (location) WHERE d BETWEEN e - INTERVAL 11 MONTH AND e GROUP BY ALL),
+ahead AS (SELECT *, (year(e) * 12 + month(e)) - row_number() OVER (PARTITION BY location ORDER BY e) AS run FROM sums WHERE g - f > 0.0005)
+SELECT location, strftime(min(e), '%Y-%m') AS lead_start, strftime(max(e), '%Y-%m') AS lead_end, CAST(count(*) AS INT) AS months,
+       max(e) = max(last_d) AS still_ahead, arg_max(g, e) AS renewable_gwh, arg_max(f, e) AS fossil_gwh, arg_max(n, e) AS figures
+FROM ahead GROUP BY location, run"""
+
+CSV_STAGING_HANDOFF_SQL = """
+SELECT fetch_id, row_seq, nullif(period, '') AS period, nullif(location, '') AS location, nullif(state_description, '') AS state_description,
+       nullif(sectorid, '') AS sectorid, nullif(sector_description, '') AS sector_description, nullif(fueltypeid, '') AS fueltypeid,
+       nullif(fuel_type_description, '') AS fuel_type_description, nullif(generation, '') AS generation, nullif(generation_units, '') AS generation_units
+FROM generation_records"""
+
+
+def _record_outcomes(table: str, national: str, other: str, same: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(fetch_id AS VARCHAR) AS source, outcome, count(*) AS row_count FROM (
+    SELECT fetch_id, CASE WHEN reason <> 'kept' THEN reason
+                          WHEN row_number() OVER (PARTITION BY reason, fetch_id, {_api_period('period')}, {same} ORDER BY row_seq) = 1 THEN 'kept'
+                          ELSE 'repeat' END AS outcome
+    FROM (SELECT *, CASE WHEN fetch_id NOT IN (SELECT fetch_id FROM fetch_runs WHERE lower(trim(status)) = 'success') THEN 'failed_fetch'
+                         WHEN upper(trim({national})) <> 'US' THEN 'not_national' {other}
+                         WHEN {_api_period('period')} IS NULL THEN 'bad_period' ELSE 'kept' END AS reason FROM {table}))
+GROUP BY ALL"""
+
+
+STAGING_RUN_LEDGER_SQL = f"""
+WITH {_PAGE_CHECK}
+SELECT 'api_pages' AS table_name, CAST(fetch_id AS VARCHAR) AS source,
+       coalesce(cause, CASE WHEN page_id IN (SELECT page_id FROM winners) THEN 'kept' ELSE 'superseded' END) AS outcome, count(*) AS row_count
+FROM checked GROUP BY ALL
+UNION ALL {_record_outcomes('generation_records', 'location', f"WHEN coalesce({_num('sectorid')}, 0) <> 1 THEN 'other_sector'",
+                            f"trim(fueltypeid), {_num('generation')}")}
+UNION ALL {_record_outcomes('retail_records', 'stateid', '', ', '.join(['upper(trim(sectorid))', 'trim(sector_name)', *map(_num, ('sales', 'price', 'revenue'))]))}
+UNION ALL SELECT 'indicator_wide', file_name,
+       CASE WHEN {_indicator_period('period_raw')} IS NULL THEN 'bad_period'
+            WHEN {_indicator_period('period_raw')} BETWEEN '2022-01' AND '2024-12' THEN 'kept' ELSE 'out_of_range' END AS outcome, count(*)
+FROM indicator_wide GROUP BY ALL"""
+
+QUERIES |= {
+    "state_retail_fact": STATE_RETAIL_FACT_SQL,
+    "state_supply_balance": STATE_SUPPLY_BALANCE_SQL,
+    "sector_total_check": SECTOR_TOTAL_CHECK_SQL,
+    "generation_missing_months": GENERATION_MISSING_MONTHS_SQL,
+    "rolling_price_cpi_correlation": ROLLING_PRICE_CPI_CORRELATION_SQL,
+    "renewables_lead_spells": RENEWABLES_LEAD_SPELLS_SQL,
+    "csv_staging_handoff": CSV_STAGING_HANDOFF_SQL,
+    "staging_run_ledger": STAGING_RUN_LEDGER_SQL,
+}
+
+
 def _decimal_rounding(sql: str) -> str:
     """Rewrite round(x, d) to round the decimal text of x, halves away from zero.
 

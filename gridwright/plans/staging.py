@@ -10,6 +10,9 @@ from gridwright.sources import api_pages as P
 from gridwright.sources import workbooks as W
 from gridwright.plans import warehouse as WH
 from gridwright.plans.warehouse import Warehouse
+from gridwright.session import shared_dir
+from gridwright.sources.csv_files import read_csv, write_csv
+from gridwright.sources.sinks import next_version_path
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -38,12 +41,18 @@ def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.fetch_completeness(_wh(spark, data_dir).raw.api_pages)
 
 
-def require_indicators(extracted: DataFrame, expected=tuple(C.INDICATORS)) -> None:
-    """Fail when an expected indicator has no file (collects only the distinct indicator tags)."""
-    found = {r[0] for r in extracted.select("indicator").distinct().collect()}
-    missing = [i for i in expected if i not in found]
-    if missing:
-        raise FileNotFoundError(f"no indicator file for: {', '.join(missing)}")
+def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every fetch read page after page from the saved answers, as a reader of the live API would."""
+    return P.paged_records(_wh(spark, data_dir).raw.api_pages)
+
+
+def csv_staging_handoff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Delivered generation records staged as CSV files and read back for the load, unchanged but for empty texts, which become NULL."""
+    records = _wh(spark, data_dir).raw.generation_records
+    path = next_version_path(spark, target or f"{shared_dir(spark)}/gridwright/csv_staging")
+    write_csv(records, path)
+    back = read_csv(spark, path, records.schema)
+    return back.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in back.dtypes])
 
 
 def extract_indicator_files(spark: SparkSession, data_dir: str) -> DataFrame:

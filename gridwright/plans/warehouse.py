@@ -202,6 +202,15 @@ def extract_indicator_files(indicator_wide: DataFrame,
                        F.col("x.country_code").alias("country_code"), to_number("x.cell").alias("value"))
 
 
+def require_indicators(extracted: DataFrame, indicator_wide: DataFrame, expected: Sequence[str] = tuple(C.INDICATORS)) -> DataFrame:
+    """The extracted rows, from a plan that fails when an expected indicator has no file."""
+    found = F.collect_set(F.regexp_extract("file_name", r"wb_(.+?)_([0-9]{8})_", 1))
+    missing = F.array_except(F.array(*[F.lit(i) for i in expected]), found)
+    complaint = F.concat(F.lit("no indicator file for: "), F.array_join(missing, ", "))
+    complete = indicator_wide.agg(F.when(F.size(missing) > 0, F.raise_error(complaint).cast("boolean")).otherwise(True))
+    return extracted.where(complete.scalar())
+
+
 def clean_indicators(extracted: DataFrame, start: str = C.PERIOD_START, end: str = C.PERIOD_END) -> DataFrame:
     """Long indicator rows with period normalized to 'YYYY-MM' and restricted to [start, end]."""
     return extracted.withColumn("period", indicator_period("period_raw")).filter(
@@ -353,9 +362,9 @@ def attach_us_indicators(facts: DataFrame, indicators: DataFrame) -> DataFrame:
 class Warehouse:
     """Warehouse tables derived from the raw inputs of one folder (all lazy, memoized).
 
-    With `stored_dir` (the folder a load wrote), the three facts are read from their
-    stored period-partitioned tables instead of being recomputed from the raw records,
-    so reports run over the loaded star schema.
+    With `stored_dir` (the folder that loads publish releases in), the three facts are read
+    from the newest release instead of being recomputed from the raw records, so reports run
+    over the loaded star schema.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, start: str = C.PERIOD_START,
@@ -369,19 +378,19 @@ class Warehouse:
     def _stored(self, table: str, columns: list[str]) -> DataFrame | None:
         if not self.stored_dir:
             return None
-        from gridwright.sources.contracts import TABLE_SPECS
-        from gridwright.sources.sinks import path_exists, read_partitioned
+        from gridwright.sources.releases import read_release
 
-        path = f"{self.stored_dir}/{table}"
-        if not path_exists(self.spark, path):
-            return None
-        return read_partitioned(self.spark, path, TABLE_SPECS[table]["ddl"], columns)
+        return read_release(self.spark, self.stored_dir, table, columns)
 
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
         return self._memo[name]
 
+    def use(self, name: str, stored: DataFrame) -> None:
+        """Take a stored table for the derived frame of that name from now on."""
+        self._memo[name] = stored
+
     # staged and cleaned
     def clean_generation(self) -> DataFrame:
         return self._get("clean_generation", lambda: clean_generation(
@@ -399,7 +408,8 @@ class Warehouse:
             self.raw.retail_records, self.raw.fetch_runs))
 
     def extracted_indicators(self) -> DataFrame:
-        return self._get("extracted_indicators", lambda: extract_indicator_files(self.raw.indicator_wide))
+        return self._get("extracted_indicators", lambda: require_indicators(
+            extract_indicator_files(self.raw.indicator_wide), self.raw.indicator_wide))
 
     def clean_indicators(self) -> DataFrame:
         return self._get("clean_indicators", lambda: clean_indicators(

@@ -1,14 +1,13 @@
-"""Table contracts: typed tables created if absent and pre-write checks of key and length rules.
+"""Table contracts: the columns, keys and limits of the warehouse tables, and checks of rows against them.
 
-Checks are aggregates over the batch (duplicate keys per fetch, text lengths), so they
-run distributed before any write; a load is blocked only when a check returns rows.
+A check is one aggregate over the rows, grouped by key; a load stops when it returns any.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Primary keys, NOT NULL columns and text length limits of the warehouse tables.
@@ -50,57 +49,46 @@ def key_violations(batch: DataFrame, table_name: str, key: Sequence[str], length
                    group: Sequence[str] = ("fetch_id",)) -> DataFrame:
     """Rows (table_name, fetch_id, key_text, rule, rows) for duplicate keys and over-long texts."""
     key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in key])
-    too_long = None
-    for c, n in lengths.items():
-        cond = F.coalesce(F.length(c) > n, F.lit(False))
-        too_long = cond if too_long is None else (too_long | cond)
-    g = batch.groupBy(*group, key_text.alias("key_text")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(too_long).alias("_long"))
-    dup = g.filter(F.col("_n") > 1).select(*group, "key_text", F.lit("duplicate_key").alias("rule"),
-                                          F.col("_n").alias("rows"))
-    long = g.filter(F.col("_long") > 0).select(*group, "key_text", F.lit("too_long").alias("rule"),
-                                              F.col("_long").alias("rows"))
-    out = dup.unionByName(long)
-    return out.select(F.lit(table_name).alias("table_name"), *group, "key_text", "rule",
-                      F.col("rows").cast("long").alias("rows"))
+    too_long = F.greatest(F.lit(False), F.lit(False), *[F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths.items()])
+    counted = batch.groupBy(*group, key_text.alias("key_text")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(too_long).alias("too_long"))
+    out = _broken(counted, [*group, "key_text"], ["too_long"])
+    return out.select(F.lit(table_name).alias("table_name"), *group, "key_text", "rule", "rows")
+
+
+def _broken(counted: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
+    """One row per key and broken rule, from the key's number of rows `n` and its count for each rule."""
+    duplicate = F.struct(F.lit("duplicate_key").alias("rule"), F.when(F.col("n") > 1, F.col("n")).alias("rows"))
+    others = [F.struct(F.lit(r).alias("rule"), F.when(F.col(r) > 0, F.col(r)).alias("rows")) for r in rules]
+    return counted.select(*keys, F.inline(F.array(duplicate, *others))).where("rows is not null")
+
+
+def row_rules(table_name: str, columns: Sequence[str]) -> dict[str, Column]:
+    """The rules that a row breaks by itself, by name: NULL in a key or required column, text too long.
+
+    Rules on other columns than the given ones are left out.
+    """
+    spec = TABLE_SPECS[table_name]
+    return ({f"null_{c}": F.col(c).isNull() for c in [*spec["key"], *spec["not_null"]] if c in columns}
+            | {f"too_long_{c}": F.length(c) > n for c, n in spec["lengths"].items() if c in columns})
 
 
 def table_violations(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows (table_name, key_text, rule, rows) breaking the table's key, NOT NULL, UNIQUE or length rules."""
+    """Rows (table_name, key_text, rule, rows) breaking the table's key, NOT NULL, UNIQUE or length rules.
+
+    One pass over df groups it by key; each UNIQUE column, which only dimensions have, takes one
+    more. Rules on columns that df lacks are left out.
+    """
     spec = TABLE_SPECS[table_name]
-    key = spec["key"]
-    key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
-    parts = []
-    g = df.groupBy(key_text.alias("key_text")).agg(F.count(F.lit(1)).alias("rows"))
-    parts.append(g.filter(F.col("rows") > 1).select("key_text", F.lit("duplicate_key").alias("rule"), "rows"))
+    rules = row_rules(table_name, df.columns)
+    key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in spec["key"]])
+    counted = df.groupBy(key_text.alias("key_text")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(broken).alias(r) for r, broken in rules.items()])
+    out = _broken(counted, ["key_text"], list(rules))
     for u in spec.get("unique", []):
-        gu = df.groupBy(F.col(u).cast("string").alias("key_text")).agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(gu.filter(F.col("rows") > 1).select("key_text", F.lit(f"unique_{u}").alias("rule"), "rows"))
-    for c in [*key, *spec.get("not_null", [])]:
-        parts.append(df.filter(F.col(c).isNull()).groupBy(key_text.alias("key_text")).agg(
-            F.count(F.lit(1)).alias("rows")).select("key_text", F.lit(f"null_{c}").alias("rule"), "rows"))
-    for c, n in spec.get("lengths", {}).items():
-        if c in df.columns:
-            parts.append(df.filter(F.length(c) > n).groupBy(key_text.alias("key_text")).agg(
-                F.count(F.lit(1)).alias("rows")).select("key_text", F.lit(f"too_long_{c}").alias("rule"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(table_name).alias("table_name"), "key_text", "rule",
-                      F.col("rows").cast("long").alias("rows"))
-
-
-def ensure_table(spark: SparkSession, path: str, table_name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty typed Parquet table at `path` if nothing is there yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        return
-    empty = spark.createDataFrame([], TABLE_SPECS[table_name]["ddl"])
-    w = empty.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        repeated = df.groupBy(F.col(u).cast("string").alias("key_text")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        out = out.unionByName(repeated.select("key_text", F.lit(f"unique_{u}").alias("rule"), "rows"))
+    return out.select(F.lit(table_name).alias("table_name"), "key_text", "rule", "rows")
 
 
 def assert_no_violations(violations: DataFrame, what: str) -> None:

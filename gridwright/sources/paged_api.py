@@ -1,13 +1,13 @@
 """Offset-paged REST API reader as a Spark Python data source.
 
-The reader asks the API once for the record total (the first page), then plans one
-input partition per page offset; executors fetch their pages in parallel.  Pages are
-requested in a stable order (sorted by the full record key) so that offsets address
-disjoint slices.  A page without the ``response.data`` envelope yields no rows.
+The number of pages is found by asking for pages further and further on until one holds no
+records, then halving the gap; the total that the API announces may be absent or wrong and is not
+used.  Executors then fetch one page per input partition in parallel.  Pages are requested in a
+stable order, so offsets address disjoint slices.
 
 The transport is an option: ``http`` (``urllib`` with a timeout, the default) or
-``dir:<folder>``, which serves saved responses from ``<folder>/<offset>.json`` so the
-reader can be replayed offline.
+``dir:<folder>``, which serves saved responses from ``<folder>/<offset>.json``, a folder that every
+executor can open, so the reader can be replayed offline.  Offsets without a file lie past the end.
 
 Each record is returned as ``fields`` (map from JSON key to text, numbers as written).
 """
@@ -17,7 +17,8 @@ from __future__ import annotations
 import json
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -33,20 +34,37 @@ def http_transport(url: str, params: dict, timeout: float = 30.0) -> str:
 
 
 def saved_transport(folder: str, params: dict) -> str:
-    with open(f"{folder.rstrip('/')}/{params['offset']}.json", encoding="utf-8") as fh:
-        return fh.read()
+    path = Path(folder, f"{params['offset']}.json")
+    return path.read_text(encoding="utf-8") if path.exists() else "{}"
 
 
-def _parse(body: str) -> tuple[int | None, list[dict]]:
+def request_params(frequency: str, start: str, end: str, facets: dict[str, list[str]], measures: Sequence[str],
+                   order: Sequence[str] = ("period",)) -> dict[str, str | list[str]]:
+    """Query parameters of a request: months, facets and measures, sorted so that offsets stay stable."""
+    listed = {f"data[{i}]": m for i, m in enumerate(measures)} | {f"facets[{k}][]": v for k, v in facets.items()}
+    for i, column in enumerate(order):
+        listed |= {f"sort[{i}][column]": column, f"sort[{i}][direction]": "asc"}
+    return {"frequency": frequency, "start": start, "end": end} | listed
+
+
+def _records(body: str) -> list[dict]:
     doc = json.loads(body, parse_float=str, parse_int=str)
     resp = doc.get("response") if isinstance(doc, dict) else None
     data = resp.get("data") if isinstance(resp, dict) else None
-    total = resp.get("total") if isinstance(resp, dict) else None
-    try:
-        total = int(str(total).strip()) if total is not None else None
-    except ValueError:
-        total = None
-    return total, data if isinstance(data, list) else []
+    return data if isinstance(data, list) else []
+
+
+def page_count(has_records: Callable[[int], bool]) -> int:
+    """How many pages hold records, when none does after the first that lacks them."""
+    past = 1
+    while has_records(past - 1):
+        past *= 2
+    held = past // 2  # pages known to hold records; page past - 1 holds none
+    past -= 1
+    while held < past:
+        middle = (held + past) // 2
+        held, past = (middle + 1, past) if has_records(middle) else (held, middle)
+    return held
 
 
 class _Page(InputPartition):
@@ -67,15 +85,12 @@ class PagedApiReader(DataSourceReader):
             return saved_transport(self.transport[4:], params)
         return http_transport(self.url, params)
 
-    def partitions(self):
-        total, data = _parse(self._fetch(0))
-        if total is None:
-            return [_Page(0)] if data else []
-        return [_Page(o) for o in range(0, total, self.page_size)]
+    def partitions(self) -> list[_Page]:
+        pages = page_count(lambda page: bool(_records(self._fetch(page * self.page_size))))
+        return [_Page(page * self.page_size) for page in range(pages)]
 
     def read(self, partition: _Page) -> Iterator[tuple]:
-        _, data = _parse(self._fetch(partition.offset))
-        for i, rec in enumerate(data):
+        for i, rec in enumerate(_records(self._fetch(partition.offset))):
             if isinstance(rec, dict):
                 yield partition.offset, i, {k: (v if isinstance(v, str) else json.dumps(v))
                                             for k, v in rec.items() if v is not None}

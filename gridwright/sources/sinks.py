@@ -1,4 +1,4 @@
-"""Writers of the warehouse: period-replacing fact loads, versioned dimensions, summaries, CSV.
+"""Writers of the warehouse: period-replacing fact loads, versioned and numbered versions of tables.
 
 Fact tables are Parquet partitioned by period.  A batch load overwrites exactly the
 periods present in the batch (dynamic partition overwrite); other periods are not
@@ -30,40 +30,37 @@ def read_partitioned(spark: SparkSession, path: str, ddl: str, columns: list[str
     return spark.read.schema(ddl).parquet(path).select(*columns)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Fully recompute a stored table (used for summaries and dimensions)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def next_version_path(spark: SparkSession, base: str) -> str:
-    """Path of the next numbered version under `base` (v=1, v=2, ...)."""
+def _versions(spark: SparkSession, base: str, prefix: str, marker: str | None = None) -> list[int]:
+    """Numbers of the folders <prefix><n> under `base`, or of those that hold `marker`."""
     if not path_exists(spark, base):
-        return f"{base}/v=1"
+        return []
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(jvm_path)
-                if s.isDirectory() and s.getPath().getName().startswith("v=")
-                and s.getPath().getName()[2:].isdigit()]
-    return f"{base}/v={max(versions, default=0) + 1}"
+    found = [s.getPath() for s in fs.listStatus(jvm_path) if s.isDirectory()]
+    return [int(p.getName()[len(prefix):]) for p in found
+            if p.getName().startswith(prefix) and p.getName()[len(prefix):].isdigit()
+            and (marker is None or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, marker)))]
 
 
-def latest_version_path(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
-    """Path of the newest version under `base` that holds `marker`, the file written last."""
-    if not path_exists(spark, base):
-        return None
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(jvm_path)
-                if s.isDirectory() and s.getPath().getName().startswith("v=")
-                and s.getPath().getName()[2:].isdigit()
-                and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), marker))]
-    return f"{base}/v={max(versions)}" if versions else None
+def next_version(spark: SparkSession, base: str, prefix: str = "v=") -> int:
+    """The next number for a version under `base`, unfinished ones counted."""
+    return max(_versions(spark, base, prefix), default=0) + 1
 
 
-def csv_sink(tables: Mapping[str, DataFrame], directory: str) -> None:
-    """Overwrite each named table as CSV with a header under `directory`/<name>."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").option("header", True).csv(f"{directory.rstrip('/')}/{name}")
+def latest_version(spark: SparkSession, base: str, prefix: str = "v=", marker: str = "_SUCCESS") -> int | None:
+    """Number of the newest version under `base` that holds `marker`, the file written last."""
+    return max(_versions(spark, base, prefix, marker), default=None)
+
+
+def next_version_path(spark: SparkSession, base: str) -> str:
+    """Path of the next numbered version under `base` (v=1, v=2, ...)."""
+    return f"{base}/v={next_version(spark, base)}"
+
+
+def latest_version_path(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """Path of the newest version under `base` that holds `marker`."""
+    number = latest_version(spark, base, marker=marker)
+    return None if number is None else f"{base}/v={number}"
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,

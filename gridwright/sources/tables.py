@@ -91,8 +91,3 @@ class RawTables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files with a header and a declared schema (no inference)."""
-    return spark.read.schema(schema).option("header", True).csv(path)

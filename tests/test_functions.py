@@ -70,6 +70,21 @@ def test_t_p_value_matches_integration(spark, n):
         assert p == pytest.approx(_t_p_numeric(r, n), abs=2e-5)
 
 
+def test_tiny_p_values_keep_their_digits(spark):
+    """Against the series of the incomplete beta function, whose terms are all positive."""
+    def tail(r, n):
+        a, x, term, total, k = (n - 2) / 2, 1 - r * r, 1.0, 0.0, 0
+        while term > 1e-18 * total:
+            total, term, k = total + term, term * (a + 0.5 + k) / (a + 1 + k) * x, k + 1
+        return total * math.exp(a * math.log(x) + math.log(r) - math.log(a) - math.lgamma(a) - math.lgamma(0.5) + math.lgamma(a + 0.5))
+
+    cases = [(r, n) for r in (0.01, 0.3, 0.8, 0.99) for n in (3, 4, 11, 36, 37, 400, 5000)]
+    got = spark.createDataFrame(cases, "r double, n int").select("r", "n", two_sided_t_p("r", "n").alias("p")).collect()
+    assert min(row.p for row in got if row.p > 0) < 1e-30
+    for row in got:
+        assert row.p == pytest.approx(tail(row.r, row.n), rel=1e-9, abs=1e-300)
+
+
 def test_t_p_value_edges(spark):
     df = spark.createDataFrame([(1.0, 10), (-1.0, 7), (0.0, 10), (0.5, 2), (None, 10)], "r double, n int")
     got = [x[0] for x in df.select(two_sided_t_p("r", "n")).collect()]

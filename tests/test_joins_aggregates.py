@@ -56,18 +56,18 @@ def test_densify_periods_fills_the_grid(spark):
     assert {(r.c, r.period): r.v for r in out}[("US", "2022-01")] is None
 
 
-def test_surrogate_keys_dense_in_order(spark):
-    df = spark.createDataFrame([("2022-02", "b"), ("2022-01", "z"), ("2022-01", "a"), ("2022-02", "a")],
-                               "period string, k string")
-    whole = {(r.period, r.k): r.id for r in surrogate_keys(df, ["period", "k"], "id").collect()}
-    assert whole == {("2022-01", "a"): 1, ("2022-01", "z"): 2, ("2022-02", "a"): 3, ("2022-02", "b"): 4}
-    split = {(r.period, r.k): r.id for r in surrogate_keys(df, ["k"], "id", start=10, partition="period").collect()}
-    assert split == {("2022-01", "a"): 10, ("2022-01", "z"): 11, ("2022-02", "a"): 12, ("2022-02", "b"): 13}
+def test_surrogate_keys_dense_in_order(spark, scratch):
+    values = [(i * 7919) % 1000 for i in range(3000)] + [None]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v int, i int").repartition(6)
+    numbered = surrogate_keys(df, ["v", "i"], "id", start=10)
+    want = sorted(((v, i) for i, v in enumerate(values)), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert [(r.v, r.i, r.id) for r in numbered.collect()] == [(*r, 10 + n) for n, r in enumerate(want)]
+    assert surrogate_keys(df.limit(0), ["v"], "id").count() == 0
 
 
 def test_transpose_and_conform_types(spark):
     wide = spark.createDataFrame([("US", 1.0, 2.0), ("CN", 3.0, 4.0)], "c string, p1 double, p2 double")
-    t = {r.label: (r.CN, r.US) for r in transpose_panel(wide, "c", ["p1", "p2"]).collect()}
+    t = {r.label: (r.CN, r.US) for r in transpose_panel(wide, "c", ["CN", "US"], ["p1", "p2"]).collect()}
     assert t == {"p1": (3.0, 1.0), "p2": (4.0, 2.0)}
     raw = spark.createDataFrame([("2022-05", "7", "x")], "period string, n string, label string")
     out = conform_types(raw, {"n": "int", "label": "string"}, period="period").collect()[0]

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from gridwright import config as C
 from gridwright.plans import warehouse as WH
-from gridwright.plans.loads import FACT_DDL, resumable_generation_load
+from gridwright.plans import reports
+from gridwright.plans.loads import FACT_DDL, publish_warehouse_release, resumable_generation_load, run_daily_load
 from gridwright.plans.warehouse import GENERATION_FACT_COLUMNS, Warehouse
-from gridwright.sources.sinks import read_partitioned, replace_periods_write
+from gridwright.sources.contracts import TABLE_SPECS
+from gridwright.sources.releases import Release, read_release, summarize
+from gridwright.sources.sinks import latest_version, read_partitioned, replace_periods_write
 from gridwright.sources.tables import SCHEMAS
 from gridwright.streaming.generation import read_generation_fact, run_generation_stream
 from gridwright.streaming.pages import merge_pages, read_page_records, run_page_stream
@@ -18,7 +21,7 @@ from gridwright.streaming.pages import merge_pages, read_page_records, run_page_
 
 def _rows(df, cols=None):
     cols = cols or df.columns
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
 def test_replace_periods_write_is_idempotent(spark, scratch):
@@ -142,24 +145,59 @@ def test_fact_ddl_matches_columns(name):
     assert sorted(cols) == sorted(expected)
 
 
-def test_daily_run_is_idempotent(spark, small_dir, scratch):
-    from gridwright.plans.loads import run_daily_load
+TABLES = ["dim_time", "dim_sector", "dim_fuel_type", "dim_country", "fact_generation", "fact_energy_economy",
+          "fact_worldbank_indicators", "mv_generation_monthly", "mv_retail_economic"]
+
 
+def test_daily_run_is_idempotent(spark, small_dir, scratch):
     target = f"{scratch}/warehouse"
-    first = run_daily_load(spark, small_dir, target)
-    snap = {name: _rows(read_partitioned(spark, path, FACT_DDL[name], [c.split()[0] for c in FACT_DDL[name].split(", ")])
-                        if name in FACT_DDL else spark.read.parquet(path))
-            for name, path in first.items()}
-    second = run_daily_load(spark, small_dir, target)
-    assert set(second) == set(first)
-    for name, path in second.items():
-        df = (read_partitioned(spark, path, FACT_DDL[name], [c.split()[0] for c in FACT_DDL[name].split(", ")])
-              if name in FACT_DDL else spark.read.parquet(path))
-        assert _rows(df) == snap[name], name
+    first = _rows(summarize(run_daily_load(spark, small_dir, target)))
+    snap = {name: _rows(read_release(spark, target, name)) for name in TABLES}
+    assert _rows(summarize(run_daily_load(spark, small_dir, target))) == first and [r[0] for r in first] == sorted(TABLES)
+    for name in TABLES:
+        assert _rows(read_release(spark, target, name)) == snap[name], name
+    stored = read_release(spark, target, "fact_generation", GENERATION_FACT_COLUMNS)
+    assert _rows(stored) == _rows(Warehouse(spark, small_dir).daily_generation_batch().select(*GENERATION_FACT_COLUMNS))
+    assert latest_version(spark, f"{target}/manifest", "release=") == 2
+
+
+def test_release_replaces_periods_and_appears_as_a_whole(spark, scratch):
+    """The facts here are made up for the test."""
+    ddl = TABLE_SPECS["fact_generation"]["ddl"]
+    row = lambda period, fuel, mwh: (period, fuel, 1, 1, "name", "category", True, mwh, 2022)
+    fact = lambda *rows: spark.createDataFrame([row(*r) for r in rows], ddl)
+
+    def load(df, publish=True):
+        release = Release(spark, scratch)
+        release.add("fact_generation", df, "net_generation_mwh", by_period=True)
+        return _rows(summarize(release.publish())) if publish else None
+
+    current = lambda: _rows(read_release(spark, scratch, "fact_generation", ["period", "fuel_type_id", "net_generation_mwh"]))
+    assert read_release(spark, scratch, "fact_generation") is None
+    assert load(fact(("2022-01", "A", 0.1), ("2022-01", "B", 0.2), ("2022-02", "A", None))) == [("fact_generation", 3, "2022-01", "2022-02", 0.3)]
+    before = current()
+    load(fact(("2022-01", "A", 9.0)), publish=False)
+    assert current() == before
+    for broken in (fact(("2022-01", "A", 1.0), ("2022-01", "A", 1.0)), fact((None, "A", 1.0)), fact(("2022-03", "TOOLONG", 1.0))):
+        with pytest.raises(ValueError, match="contract violations"):
+            load(broken)
+        assert current() == before
+    assert load(fact(("2022-01", "C", 5.0), ("2022-03", "A", 2.0))) == [("fact_generation", 3, "2022-01", "2022-03", 7.0)]
+    assert current() == [("2022-01", "C", 5.0), ("2022-02", "A", None), ("2022-03", "A", 2.0)]
+    assert load(fact()) == [("fact_generation", 3, "2022-01", "2022-03", 7.0)]
+
+
+def test_published_release_matches_the_queries(spark, small_dir, scratch):
     wh = Warehouse(spark, small_dir)
-    stored = read_partitioned(spark, second["fact_generation"], FACT_DDL["fact_generation"], GENERATION_FACT_COLUMNS)
-    assert _rows(stored) == _rows(wh.daily_generation_batch().select(*GENERATION_FACT_COLUMNS))
-    assert second["dim_country"].endswith("v=2")
+    manifest = {r.table_name: r for r in publish_warehouse_release(spark, small_dir, scratch).collect()}
+    assert sorted(manifest) == sorted(TABLES)
+    for name, rows in (("fact_generation", wh.fact_generation()), ("fact_energy_economy", wh.fact_energy_economy()),
+                       ("fact_worldbank_indicators", wh.fact_indicators()), ("mv_retail_economic", reports.mv_retail_economic_frame(wh))):
+        stored = read_release(spark, scratch, name)
+        assert _rows(stored, sorted(stored.columns)) == _rows(rows, sorted(rows.columns)), name
+        assert manifest[name].row_count == rows.count()
+    assert manifest["mv_generation_monthly"].total == pytest.approx(manifest["fact_generation"].total)
+    assert manifest["dim_time"].row_count == 36 and manifest["dim_sector"].first_period is None
 
 
 def test_stream_retail_matches_batch_with_late_fetches(spark, small_dir, scratch):
@@ -179,14 +217,9 @@ def test_stream_retail_matches_batch_with_late_fetches(spark, small_dir, scratch
 
 
 def test_reports_over_the_stored_warehouse(spark, small_dir, scratch):
-    from gridwright.plans.loads import run_daily_load
-    from gridwright.plans.reports import revenue_share_frame
-
     target = f"{scratch}/stored"
-    paths = run_daily_load(spark, small_dir, target)
+    run_daily_load(spark, small_dir, target)
     stored = Warehouse(spark, small_dir, stored_dir=target)
-    direct = read_partitioned(spark, paths["fact_energy_economy"], FACT_DDL["fact_energy_economy"],
-                              WH.ENERGY_FACT_COLUMNS)
-    assert _rows(stored.fact_energy_economy()) == _rows(direct)
-    assert revenue_share_frame(stored).count() > 0
+    assert _rows(stored.fact_energy_economy()) == _rows(read_release(spark, target, "fact_energy_economy", WH.ENERGY_FACT_COLUMNS))
+    assert reports.revenue_share_frame(stored).count() > 0
     assert _rows(stored.fact_indicators()) == _rows(Warehouse(spark, small_dir).fact_indicators())

@@ -10,9 +10,12 @@ from gridwright import config as C
 from gridwright.sources.api_pages import (
     extract_generation_pages,
     extract_retail_pages,
+    failed_reads,
     fetch_completeness,
+    paged_records,
     rejected_pages,
 )
+from gridwright.sources.paged_api import PagedApiDataSource, page_count
 from gridwright.sources.tables import SCHEMAS
 
 
@@ -73,25 +76,49 @@ def test_fetch_completeness(spark):
     assert got[11].reported_total is None and got[11].complete is None
 
 
-def test_paged_api_reader_over_saved_pages(spark, scratch):
-    from gridwright.sources.paged_api import PagedApiDataSource
-
-    # three made-up pages of two records each, served from files by offset
-    for offset in (0, 2, 4):
-        data = [{"period": f"2024-0{offset + i + 1}", "price": 10.50 + i, "note": None} for i in range(2)]
-        if offset == 4:
-            data = data[:1]
-        body = '{"response": {"total": "5", "data": ' + json.dumps(data).replace("10.5,", "10.50,") + "}}"
-        with open(f"{scratch}/{offset}.json", "w") as fh:
-            fh.write(body)
+def test_paged_api_reader_needs_no_total(spark, scratch):
+    """Seven made-up pages of two records, the last one short, with a total that is absent or wrong."""
     spark.dataSource.register(PagedApiDataSource)
+    for page in range(7):
+        data = [{"period": f"2024-{page + 1:02d}", "price": 10.50 + i, "note": None} for i in range(1 if page == 6 else 2)]
+        total = '"total": "3", ' if page % 2 else ""
+        with open(f"{scratch}/{2 * page}.json", "w") as fh:
+            fh.write('{"response": {' + total + '"data": ' + json.dumps(data).replace("10.5,", "10.50,") + "}}")
     df = (spark.read.format("paged_api").option("url", "https://example.invalid/v2/route/data")
           .option("page_size", "2").option("transport", f"dir:{scratch}").load())
     rows = sorted((r.request_offset, r.record_index, dict(r.fields)) for r in df.collect())
-    assert [r[:2] for r in rows] == [(0, 0), (0, 1), (2, 0), (2, 1), (4, 0)]
+    assert [r[:2] for r in rows] == [(n // 2 * 2, n % 2) for n in range(13)]
     assert rows[0][2] == {"period": "2024-01", "price": "10.50"}
 
 
+def test_page_count_asks_few_pages():
+    for pages in range(70):
+        asked = []
+        assert page_count(lambda page: asked.append(page) or page < pages) == pages
+        assert len(asked) <= 2 + 2 * pages.bit_length()
+
+
+def test_saved_pages_are_read_like_the_api(spark):
+    """Every fetch here is made up, with the way its reading ends."""
+    t = dt.datetime(2025, 1, 1)
+    rec = lambda *v: [{"period": x} for x in v]
+    answers = [
+        (1, 0, 200, _page(rec("a", "b"), 3)), (1, 25, 200, _page(rec("c"), 3)), (1, 50, 200, _page(rec("never"), 3)),  # complete by its total
+        (2, 0, 200, _page(rec("a"), "?")), (2, 25, 200, '{"warning": 1}'),  # ends at an answer without records
+        (3, 0, 200, _page(rec("a"), 9)), (3, 50, 200, _page(rec("b"), 2)),  # one answer is missing
+        (4, 0, 200, _page(rec("a"), 9)), (4, 25, 500, _page(rec("b"), 2)),  # one request failed
+        (5, 0, 200, "{1:2}"),  # not JSON
+        (6, 25, 200, _page(rec("a"), 1)),  # the first answer is missing
+        (7, 0, 500, "x"), (7, 0, 200, _page(rec("kept", "kept"), 1)), (7, 0, 503, "later"),  # a good answer counts before a later failure
+        (8, 0, 200, _page([], 0)),
+    ]
+    rows = [(i, f, o, status, t + dt.timedelta(minutes=i), body) for i, (f, o, status, body) in enumerate(answers)]
+    pages = spark.createDataFrame(rows, SCHEMAS["api_pages"])
+    got = sorted((r.fetch_id, r.record_no, r.request_offset, r.fields["period"]) for r in paged_records(pages).collect())
+    assert got == [(1, 1, 0, "a"), (1, 2, 0, "b"), (1, 3, 25, "c"), (2, 1, 0, "a"), (7, 1, 0, "kept"), (7, 2, 0, "kept")]
+    assert sorted(r.fetch_id for r in failed_reads(pages).collect()) == [3, 4, 5, 6]
+
+
 def test_text_that_looks_like_a_number_keeps_its_page(spark):
     from gridwright.sources.api_pages import parsed_body
 
