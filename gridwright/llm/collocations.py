@@ -3,11 +3,11 @@
 Phrases are mined set by set. The occurrence relation (position, phrase), sorted by position, is
 written to the shared folder in blocks of whole documents. Each pass counts the phrases of one
 length over the corpus, keeps the frequent ones in the relation (a semi-join), and merges
-occurrences at adjacent positions of a piece into candidates that are one word longer. Only counts
-per block and the frequent phrases of a block travel, so a very common word costs no more than a
-row for each block.
+occurrences at adjacent positions of a piece into candidates that are one word longer. Counts per
+block and the frequent phrases of a block travel, so a very common word costs no more than a row
+for each block.
 
-Phrases are matched by 64-bit hashes of their words and language.
+Between the first pass and the last, phrases are matched by 64-bit hashes of their words and language.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ PIECE_END = b"\xff"
 SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", PIECE_END * 10)
 
 #: One block: its distinct words, the word at each position (0: end of a piece) and a bit for each
-#: position at which a phrase of the current length starts; found: the frequent phrases it is first to hold.
-BLOCK = ("block long, lang string, n_words long, words array<string>, positions int, codes binary, starts binary, "
+#: position at which a phrase of the next length may start; found: the frequent phrases it is first to hold.
+BLOCK = ("block long, lang string, n_words long, text_size int, words binary, positions int, codes binary, starts binary, "
          "found array<struct<phrase: string, f: long>>")
-COUNTS = "block long, key long, n long"
+KEYS = "block long, key long, n long"
+PHRASES = "lang string, phrase string, n long"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -63,6 +64,12 @@ class Words(dict):
         return n
 
 
+def _block(number: int, lang: str, n_words: int, words: list[bytes], codes: np.ndarray, starts: np.ndarray, found: list[dict]) -> dict:
+    text = b" ".join(words)
+    return {"block": number, "lang": lang, "n_words": n_words, "text_size": len(text), "words": pa.compress(text, "zstd", asbytes=True),
+            "positions": len(codes), "codes": _packed(codes), "starts": np.packbits(starts).tobytes(), "found": found}
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[dict]:
     """Texts as blocks, one language in each."""
     made, held, open_ = TaskContext.get().partitionId() << 32, 0, {}
@@ -72,11 +79,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[dic
         for lang, (words, parts) in open_.items():
             codes = np.concatenate(parts)
             made += 1
-            yield {
-                "block": made, "lang": lang, "n_words": int(np.count_nonzero(codes)), "positions": len(codes),
-                "words": [w.decode("utf-8", "surrogatepass") for w in list(words)[1:]],
-                "codes": _packed(codes), "starts": np.packbits(codes > 0).tobytes(), "found": [],
-            }
+            pairs = (codes > 0) & np.r_[codes[1:] > 0, False]
+            yield _block(made, lang, int(np.count_nonzero(codes)), list(words)[1:], codes, pairs, [])
         open_.clear()
 
     for batch in batches:
@@ -91,43 +95,43 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[dic
     yield from close()
 
 
-def _occurrences(block: dict, length: int, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word codes of the block, the sorted positions of its phrases, and the phrases' keys."""
-    codes = _unpacked(block["codes"], block["positions"])
-    starts = np.flatnonzero(np.unpackbits(np.frombuffer(block["starts"], np.uint8), count=len(codes)))
-    lang = np.uint64(hashes[b"\xff" + block["lang"].encode()])
-    word = np.fromiter((hashes[w.encode("utf-8", "surrogatepass")] for w in block["words"]), np.uint64, len(block["words"]))
-    word = np.r_[np.uint64(0), word]
-    keys = np.full(len(starts), lang, np.uint64)
-    for k in range(length):
-        keys = mixed(keys * STEP + word[codes[starts + k]])
-    return codes, starts, keys.view(np.int64)
+class Occurrences:
+    """The phrases of one length in a block: their sorted positions and keys."""
+
+    def __init__(self, block: dict, length: int, hashes: WordHashes):
+        self.length = length
+        self.words = pa.decompress(block["words"], block["text_size"], "zstd", asbytes=True).split(b" ") if block["text_size"] else []
+        self.codes = _unpacked(block["codes"], block["positions"])
+        if length == 1:
+            self.starts = np.flatnonzero(self.codes)
+        else:
+            self.starts = np.flatnonzero(np.unpackbits(np.frombuffer(block["starts"], np.uint8), count=len(self.codes)))
+        word = np.r_[np.uint64(0), np.fromiter(map(hashes.__getitem__, self.words), np.uint64, len(self.words))]
+        keys = np.full(len(self.starts), hashes[PIECE_END + block["lang"].encode()], np.uint64)
+        for k in range(length):
+            keys = mixed(keys * STEP + word[self.codes[self.starts + k]])
+        self.keys = keys.view(np.int64)
+
+    def spelled(self, starts: np.ndarray) -> list[str]:
+        words = np.array([b"", *self.words], object)[self.codes[starts[:, None] + np.arange(self.length)]]
+        return [b" ".join(w).decode("utf-8", "surrogatepass") for w in words]
 
 
-def _extended(block: dict, length: int, last: bool, hashes: WordHashes, frequent: pa.StructArray) -> dict:
+def _extended(block: dict, length: int, hashes: WordHashes, frequent: np.ndarray, first: pa.StructArray) -> dict:
     """The block with the frequent phrases it is first to hold, and its candidates of one word more."""
-    codes, starts, keys = _occurrences(block, length, hashes)
-    known, total, first = (frequent.field(n).to_numpy(zero_copy_only=False) for n in ("key", "f", "first"))
-    order = np.argsort(known)
-    known, total, first = known[order], total[order], first[order]
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    kept = known[at] == keys
-    starts, at = starts[kept], at[kept]
-    _, places = np.unique(at, return_index=True)
-    places = places[first[at[places]]]
-    words = np.array(["", *block["words"]], object)
-    spelled = [" ".join(p) for p in words[codes[starts[places, None] + np.arange(length)]]]
-    block |= {"found": [{"phrase": p, "f": f} for p, f in zip(spelled, total[at[places]].tolist())]}
-    if last:
-        return block | {"words": [], "codes": None, "starts": None}
+    own = Occurrences(block, length, hashes)
+    starts = own.starts[np.isin(own.keys, frequent)]
+    key, at = np.unique(own.keys, return_index=True)
+    named, total = (first.field(n).to_numpy(zero_copy_only=False) for n in ("key", "f"))
+    found = [{"phrase": p, "f": f} for p, f in zip(own.spelled(own.starts[at[np.searchsorted(key, named)]]), total.tolist())]
     joined = starts[:-1][starts[1:] == starts[:-1] + 1]  # merge-join with the next position
-    live = np.zeros(len(codes), bool)
+    live, used = np.zeros(len(own.codes), bool), np.zeros(len(own.words) + 1, bool)
     live[joined] = True
-    used = np.zeros(len(words), bool)
     for k in range(length + 1):
-        used[codes[joined + k]] = True
-    codes = np.where(used, np.cumsum(used), 0)[codes]  # words that no candidate holds leave the relation
-    return block | {"words": words[used].tolist(), "codes": _packed(codes), "starts": np.packbits(live).tobytes()}
+        used[own.codes[joined + k]] = True
+    codes = np.where(used, np.cumsum(used), 0)[own.codes]  # words that no candidate holds leave the relation
+    words = [w for w, u in zip(own.words, used[1:].tolist()) if u]
+    return _block(block["block"], block["lang"], block["n_words"], words, codes, live, found)
 
 
 def _mapped(df: DataFrame, schema: str, make: Callable) -> DataFrame:
@@ -145,28 +149,28 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBa
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
-            yield {n: row.column(n)[0].as_py() for n in row.schema.names if n not in ("found", "frequent")}, row
+            yield {n: row.column(n)[0].as_py() for n in row.schema.names if n not in ("found", "frequent", "first")}, row
 
 
-def _counted(length: int) -> Callable:
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for block, _ in _rows(batches):
-            keys, n = np.unique(_occurrences(block, length, hashes)[2], return_counts=True)
-            for i in range(0, len(keys), 100_000):
-                part = keys[i:i + 100_000]
-                yield pa.record_batch({"block": np.full(len(part), block["block"]), "key": part, "n": n[i:i + 100_000]})
+def _counted(batches: Iterator[pa.RecordBatch], length: int, spell: bool) -> Iterator[pa.RecordBatch]:
+    """How often a block holds each of its phrases, by key or by text."""
+    hashes = WordHashes()
+    for block, _ in _rows(batches):
+        own = Occurrences(block, length, hashes)
+        keys, at, n = np.unique(own.keys, return_index=True, return_counts=True)
+        for i in range(0, len(keys), 100_000):
+            part = slice(i, i + 100_000)
+            if spell:
+                texts = own.spelled(own.starts[at[part]])
+                yield pa.record_batch({"lang": pa.array([block["lang"]] * len(texts), pa.string()), "phrase": pa.array(texts, pa.string()), "n": n[part]})
+            else:
+                yield pa.record_batch({"block": np.full(len(keys[part]), block["block"]), "key": keys[part], "n": n[part]})
 
-    return make
 
-
-def _joined(length: int, last: bool) -> Callable:
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        hashes = WordHashes()
-        for block, row in _rows(batches):
-            yield _extended(block, length, last, hashes, row.column("frequent").flatten())
-
-    return make
+def _joined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[dict]:
+    hashes = WordHashes()
+    for block, row in _rows(batches):
+        yield _extended(block, length, hashes, row.column("frequent").flatten().to_numpy(), row.column("first").flatten())
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -180,26 +184,29 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/phrases-{uuid4().hex}"
 
-    def stored(df: DataFrame, name: int) -> DataFrame:
+    def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def spelled(length: int) -> DataFrame:
+        counted = _mapped(blocks, PHRASES, partial(_counted, length=length, spell=True))
+        return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select("lang", F.lit(length).alias("length"), "phrase", "f")
+
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")), F.coalesce(F.col(text), F.lit("")))
-    blocks = first = stored(_mapped(texts, BLOCK, partial(_blocks, block_chars=block_chars)), 0)
-    found = []
-    for length in range(1, most_words + 1):
+    blocks = first = stored(_mapped(texts, BLOCK, partial(_blocks, block_chars=block_chars)), "1")
+    counts = spelled(1)
+    for length in range(2, most_words):
         everywhere = Window.partitionBy("key")
         frequent = (
-            _mapped(blocks.where("n_words > 0"), COUNTS, _counted(length))
-            .select("block", "key", F.sum("n").over(everywhere).alias("f"), (F.min("block").over(everywhere) == F.col("block")).alias("first"))
+            _mapped(blocks, KEYS, partial(_counted, length=length, spell=False))
+            .select("block", "key", F.sum("n").over(everywhere).alias("f"), F.min("block").over(everywhere).alias("earliest"))
             .where(F.col("f") >= least)
-            .groupBy("block").agg(F.collect_list(F.struct("key", "f", "first")).alias("frequent"))
+            .groupBy("block").agg(F.collect_list("key").alias("frequent"),
+                                  F.collect_list(F.when(F.col("earliest") == F.col("block"), F.struct("key", "f"))).alias("first"))
         )
-        blocks = stored(_mapped(blocks.join(frequent, "block"), BLOCK, _joined(length, length == most_words)), length)
-        found.append(blocks.select("lang", F.lit(length).alias("length"), F.inline("found")))
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.unionByName(more)
+        blocks = stored(_mapped(blocks.join(frequent, "block"), BLOCK, partial(_joined, length=length)), str(length))
+        counts = counts.unionByName(blocks.select("lang", F.lit(length).alias("length"), F.inline("found")))
+    counts = stored(counts.unionByName(spelled(most_words)), "counts")
     return first.groupBy("lang").agg(F.sum("n_words").alias("n_words")), counts
 
 
