@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 
 from gridwright.llm.components import stored
 from gridwright.llm.shingles import STEP, WordHashes, mixed
-from gridwright.llm.texts import Span, digest, map_texts, span_list
+from gridwright.llm.texts import aside, Span, digest, map_texts, span_list
 
 VALUE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*VALUE_KINDS, "term")
@@ -275,8 +275,7 @@ def find_disclosures(docs: DataFrame, text: str = "text", keep_text: bool = Fals
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs with personal values masked by their kind and disclosing terms generalised or removed."""
-    found = find_disclosures(docs, text, keep_text=True)
-    return found.withColumn(text, _masked(text, "spans")).select(*docs.columns)
+    return aside(docs, text, lambda rows: find_disclosures(rows, keep_text=True).withColumn("text", _masked("text", "spans")))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

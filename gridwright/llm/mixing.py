@@ -137,15 +137,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     docs needs doc_id, source and text, and keeps all its columns.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = rows.select(F.col("_row").alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    chance = F.pmod(F.xxhash64("row", "doc_id", F.lit(SEED)), F.lit(1 << 30)) / (1 << 30)
-    copies = mix(stored(sizes)).where("taken > 0").select(
-        F.col("row").alias("_row"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_copies"))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document")))
+    chance = F.pmod(F.xxhash64("doc_id", "size", F.lit(SEED)), F.lit(1 << 30)) / (1 << 30)
+    copies = mix(rows.select("row", "doc_id", "source", "size")).where("taken > 0").select(
+        "row", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies"))
     return (
-        rows.join(copies.where("_copies > 0"), "_row")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
+        rows.join(copies.where("copies > 0"), "row")
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .select("document.*")
     )
 
 

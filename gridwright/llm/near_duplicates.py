@@ -144,42 +144,57 @@ def _confirmed_links(docs: DataFrame, text: str, classes: DataFrame) -> DataFram
     return filled.groupBy("pivot", "i", "j").applyInPandas(_links_of_block, "a string, b string")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_shingles, component_id, kept) for every row of docs.
+def _components(docs: DataFrame) -> DataFrame:
+    """docs (key, text) as (key, text_hash, n_shingles, set_id, component_id, chosen).
 
-    component_id is the smallest key among the texts reachable over links, and kept is true for
-    rows with that key. Texts without words have no shingles and stand alone. A null key is
-    never the smallest one unless its component has no other. Rows that repeat a key and text
-    get equal results.
+    chosen is the (nameless, key, text_hash) of the one text that stands for the component, that of
+    the smallest key; it is null for texts without words.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = stored(map_texts(docs.withColumn("text_hash", F.xxhash64("text")), "text", SIGNATURES, _sign))
     classes = signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min("key").alias("least"), F.min(F.struct("key", "text_hash")).alias("first"),
+        F.min("key").alias("least"), F.min(F.struct(F.col("key").isNull().alias("nameless"), "key", "text_hash")).alias("first"),
         F.min("signature").alias("signature"))
     classes = stored(classes)
     roots = connected_components(_confirmed_links(docs, "text", classes))
     least = (
         classes.join(roots, classes["set_id"] == roots["node"], "left")
-        .select("set_id", "least", F.coalesce("root", "set_id").alias("root"))
+        .select("set_id", "least", "first", F.coalesce("root", "set_id").alias("root"))
     )
     moved = least.join(roots.select(F.col("root")).distinct(), "root", "left_semi")
-    smallest = moved.groupBy("root").agg(F.min("least").alias("smallest"))
-    named = least.join(smallest, "root", "left").select("set_id", F.coalesce("smallest", "least").alias("component_id"))
+    smallest = moved.groupBy("root").agg(F.min("least").alias("smallest"), F.min("first").alias("foremost"))
+    named = least.join(smallest, "root", "left").select(
+        "set_id", F.coalesce("smallest", "least").alias("component_id"), F.coalesce("foremost", "first").alias("chosen"))
+    return signed.join(named, "set_id", "left")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_shingles, component_id, kept) for every row of docs.
+
+    component_id is the smallest key among the texts reachable over links, and kept is true for
+    rows with that key. Texts without words have no shingles and stand alone. A null key is
+    never the smallest one unless its component has no other. Rows that repeat a key and text
+    get equal results.
+    """
     component = F.when(F.col("set_id").isNull(), F.col("key")).otherwise(F.col("component_id"))
     return (
-        signed.join(named, "set_id", "left")
+        _components(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
         .select(F.col("key").alias(key), "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
     )
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """docs with one document of every component, that of the smallest key; equal rows count once."""
-    result = near_duplicates(docs, key, text)
-    kept = result.where("kept").select(F.col(key).alias("_key")).distinct()
-    rows = docs.withColumn("_hash", F.xxhash64(text))
-    return rows.join(kept, rows[key].eqNullSafe(kept["_key"]), "left_semi").dropDuplicates([key, "_hash"]).select(*docs.columns)
+    """docs with one document of every component, that of the smallest key.
+
+    Keys may be null or repeat, also among different texts. Rows with equal key and text count
+    once; texts without words all stay but for such repeats.
+    """
+    found = _components(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    stays = F.col("chosen").isNull() | (F.col("key").eqNullSafe(F.col("chosen.key")) & (F.col("text_hash") == F.col("chosen.text_hash")))
+    kept = found.where(stays).select(F.col("key").alias("kept_key"), F.col("text_hash").alias("kept_hash")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
+    here = F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("text_hash") == F.col("kept_hash"))
+    return rows.join(kept, here, "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

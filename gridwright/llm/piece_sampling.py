@@ -4,6 +4,8 @@ The pieces that match a word form a lattice. Forward filtering sums the weight o
 each place; backward sampling then draws a path from the end, each piece in proportion to the
 weight of the paths through it. Draws come from a hash of the row's key and the place, so a row
 gets the same segmentation wherever and whenever it is encoded.
+
+As in the library, a text gets a space in front, which decoding takes off again.
 """
 
 from __future__ import annotations
@@ -30,16 +32,19 @@ from xxhash import xxh3_64_intdigest
 
 from gridwright.llm.pieces import SPACE, load_pieces
 from gridwright.llm.shingles import MIX, STEP, mixed
-from gridwright.llm.texts import map_texts
+from gridwright.llm.texts import groups_of_texts, map_texts
 
 MODEL = "piece_bpe_32k.model"
 #: A piece of rank r weighs exp(-SHARPNESS * (COST + log(r + 1))): fewer and more frequent pieces are likelier.
 SHARPNESS, COST = 1.0, 6.0
+#: Logarithm of the weight of a character that is no piece.
+OTHER = -12.0
 SEED = 11
-#: Lattice edges that a task keeps before it starts anew.
-MOST_EDGES = 6_000_000
-#: A unit is a word with the blanks before it. Longer ones are cut, so that each lattice stays small.
-UNIT = re.compile(r" {0,16}[^ \n]{1,32}| {1,32}|\n")
+#: Lattice edges that a task keeps before it starts anew, characters that new lattices are built for at a time,
+#: and characters of texts that are sampled together.
+MOST_EDGES, LATTICE_CHARS, SAMPLE_CHARS = 3_000_000, 200_000, 500_000
+#: A unit is a word with the blanks before it, however long.
+UNIT = re.compile(r" *[^ \n]+| +|\n")
 
 SCHEMA = StructType([
     StructField("pieces", ArrayType(IntegerType())), StructField("n_pieces", LongType()), StructField("lossless", BooleanType())])
@@ -68,8 +73,7 @@ class PieceSampler:
                     ids.append(-1)
                     weights.append(0.0)
             ids[node] = pieces.ids[piece]
-            # All paths of a unit have its length, so a factor per character changes no share but keeps sums in range.
-            weights[node] = math.exp(4 * len(piece) - SHARPNESS * (COST + math.log1p(min(best - score, pieces.size))))
+            weights[node] = -SHARPNESS * (COST + math.log1p(min(best - score, pieces.size)))
             self.text[ids[node]] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, pieces.ids))
         self.ids, self.weights = np.array(ids), np.array(weights)
@@ -82,8 +86,8 @@ class PieceSampler:
     def clear(self) -> None:
         self.ends: dict[str, int] = {}  # last place of each unit
         self.places = 0
-        self.heads = np.empty(0, np.int64)  # first edge into each place
-        self.shares, self.back, self.piece = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.heads = np.empty(0, np.int32)  # first edge into each place
+        self.shares, self.back, self.piece = np.empty(0, np.float32), np.empty(0, np.int32), np.empty(0, np.int32)
 
     def matches(self, chars: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, trie node) of every piece found in chars that ends by its start's limit."""
@@ -113,17 +117,21 @@ class PieceSampler:
         other = np.flatnonzero(single)
         start, end = np.r_[start, other], np.r_[end, other + 1]
         spelled = np.where(chars[other] < 128, np.array(self.bytes)[chars[other] % 128], self.size + chars[other])
-        piece, weight = np.r_[piece, spelled], np.r_[weight, np.full(len(other), math.exp(-8))]
+        piece, weight = np.r_[piece, spelled], np.r_[weight, np.full(len(other), OTHER)]
         depth = end - first[start]
-        order = np.argsort(depth << 48 | end << 8 | end - start)
+        order = np.argsort(depth << 35 | end << 8 | np.minimum(end - start, 255))
         start, end, piece, weight, depth = (x[order] for x in (start, end, piece, weight, depth))
-        total, through = np.zeros(len(chars) + 1), np.empty(len(start))
+        total, share = np.zeros(len(chars) + 1), np.empty(len(start))  # total: logarithms
         borders = np.searchsorted(depth, np.arange(1, sizes.max() + 2))
         for a, b in zip(borders[:-1], borders[1:]):
-            through[a:b] = weight[a:b] * np.where(start[a:b] == first[start[a:b]], 1.0, total[start[a:b]])
+            value = weight[a:b] + np.where(start[a:b] == first[start[a:b]], 0, total[start[a:b]])
             heads = np.flatnonzero(np.r_[True, end[a + 1:b] != end[a:b - 1]])
-            total[end[a:b][heads]] = np.add.reduceat(through[a:b], heads)
-        share = through / total[end]
+            counts = np.diff(np.r_[heads, b - a])
+            top = np.maximum.reduceat(value, heads)
+            part = np.exp(value - np.repeat(top, counts))
+            sums = np.add.reduceat(part, heads)
+            total[end[a:b][heads]] = top + np.log(sums)
+            share[a:b] = part / np.repeat(sums, counts)
         order = np.argsort(end << 28 | ((1 - share) * (1 << 19)).astype(np.int64) << 8 | end - start)
         start, end, piece, share = (x[order] for x in (start, end, piece, share))
         heads = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
@@ -132,10 +140,10 @@ class PieceSampler:
             more = heads[counts > k] + k
             share[more] += share[more - 1]
         share[heads + counts - 1] = 1
-        self.heads = np.r_[self.heads, len(self.shares) + heads]
-        self.shares = np.r_[self.shares, share]
-        self.back = np.r_[self.back, np.where(start == first[start], -1, self.places + start)]
-        self.piece = np.r_[self.piece, piece]
+        self.heads = np.r_[self.heads, (len(self.shares) + heads).astype(np.int32)]
+        self.shares = np.r_[self.shares, share.astype(np.float32)]
+        self.back = np.r_[self.back, np.where(start == first[start], -1, self.places + start).astype(np.int32)]
+        self.piece = np.r_[self.piece, piece.astype(np.int32)]
         self.ends.update(zip(units, (self.places + lasts).tolist()))
         self.places += len(chars)
 
@@ -145,8 +153,9 @@ class PieceSampler:
             self.clear()
         units = [UNIT.findall(t) for t in texts]
         ends = self.ends
-        if new := list({u: None for own in units for u in own if u not in ends}):
-            self.add_lattices(new)
+        new = list({u: None for own in units for u in own if u not in ends})
+        for some in groups_of_texts(new, LATTICE_CHARS):
+            self.add_lattices(some)
         at = np.array([ends[u] for own in units for u in own], np.int64)
         counts = np.array([len(own) for own in units])
         firsts = np.cumsum(counts) - counts
@@ -184,7 +193,7 @@ class PieceSampler:
         return out
 
     def decode(self, pieces: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, pieces)).decode("utf-8", "surrogatepass")
+        return b"".join(map(self.text.__getitem__, pieces)).decode("utf-8", "surrogatepass")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -198,7 +207,10 @@ def _encode(model: str) -> Callable[[list[str | None], list], dict[str, list]]:
 
     def run(texts: list[str | None], keys: list) -> dict[str, list]:
         seeds = [xxh3_64_intdigest(f"{SEED}:{k}") for k in keys]
-        drawn = sampler.sample([t or "" for t in texts], seeds)
+        drawn, at = [], 0
+        for some in groups_of_texts([" " + t if t else "" for t in texts], SAMPLE_CHARS):
+            drawn += sampler.sample(some, seeds[at:at + len(some)])
+            at += len(some)
         return {
             "pieces": [None if t is None else p.astype(np.int32) for t, p in zip(texts, drawn)],
             "n_pieces": [len(p) for p in drawn],

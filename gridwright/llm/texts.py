@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Texts are handed to Python functions in groups of about this many characters (a longer text is a group of its own).
@@ -70,6 +71,17 @@ def map_texts(
     return docs.mapInArrow(run, out)
 
 
+def aside(docs: DataFrame, text: str, run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """run applied to docs as (row, text), row holding all other columns: so none of them can clash with its own.
+
+    run keeps both columns. The result has the columns of docs, in their order.
+    """
+    others = [c for c in docs.columns if c != text]
+    row = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.struct(F.lit(None).alias("none"))
+    result = run(docs.select(row.alias("row"), F.col(text).alias("text")))
+    return result.select(*[F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def span_list(spans: Iterable[Span], kinds: Sequence[str]) -> str:
     """Spans as kind:start:end, by start and then in the order of kinds, joined with commas."""
     rank = {k: i for i, k in enumerate(kinds)}
