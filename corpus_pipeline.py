@@ -10,18 +10,20 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridwright.llm.disclosure import sanitise
 from gridwright.llm.mixing import mixed_documents
 from gridwright.llm.near_duplicates import without_near_duplicates
 from gridwright.llm.piece_sampling import encode_pieces
 from gridwright.llm.repetition import assess_repetition
+from gridwright.llm.texts import aside
 from gridwright.session import shared_dir
 
 
 def keep_sound_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are too short or repeat themselves."""
-    return assess_repetition(docs, keep_text=True).where("kept").select(*docs.columns)
+    return aside(docs, "text", lambda rows: assess_repetition(rows, keep_text=True).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask personal values and the terms that give them away."""
-    return sanitise(docs)
+    """Mask personal values and the terms that give them away; n_chars follows the text."""
+    masked = sanitise(docs)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
