@@ -30,6 +30,8 @@ from gridwright.session import shared_dir
 LEAST_COUNT, MOST_WORDS, MOST_PHRASES = 10, 3, 2000
 #: A phrase goes if a longer one accounts for this percentage of its occurrences.
 ABSORBED_PERCENT = 50
+#: Shares that the phrases of a language are ranked in before the final ranking.
+SHARES = 200
 BLOCK_CHARS = 24_000_000
 #: A byte that no UTF-8 text holds stands for the end of a piece, which takes a position of its own.
 PIECE_END = b"\xff"
@@ -236,11 +238,14 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", most_w
         "lang", "f", "words", "length", F.explode(F.expr("sequence(2, length - 1)")).alias("n"))
     inner = inner.select("lang", "f", "words", "n", F.explode(F.expr("sequence(1, length - n + 1)")).alias("at"))
     inner = inner.groupBy("lang", part(F.col("at"), F.col("n")).alias("phrase")).agg(F.max("f").alias("longer"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best = (F.desc("score"), F.desc("a"), F.asc("phrase"))
+    # The first of each share of a language, then the first of those: no task ranks a whole language.
+    share, order = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*best), Window.partitionBy("lang").orderBy(*best)
     return (
         scored.join(inner, ["lang", "phrase"], "left")
         .where(F.expr(f"longer is null or 100 * longer < {ABSORBED_PERCENT} * a"))
         .select("lang", "phrase", "a", "least.l", "least.r", "least.score")
+        .withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= most)
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
         .join(totals, "lang")
         .select("lang", "rank", "phrase", "a", "l", "r", F.col("n_words").alias("n"), "score")
