@@ -191,10 +191,11 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     found = _components(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
     stays = F.col("chosen").isNull() | (F.col("key").eqNullSafe(F.col("chosen.key")) & (F.col("text_hash") == F.col("chosen.text_hash")))
-    kept = found.where(stays).select(F.col("key").alias("kept_key"), F.col("text_hash").alias("kept_hash")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
-    here = F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("text_hash") == F.col("kept_hash"))
-    return rows.join(kept, here, "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")
+    # Both the join and the removal of repeats go by these two columns, so whole texts are shuffled once.
+    named = [F.xxhash64("key").alias("key_hash"), "text_hash"]
+    kept = found.where(stays).select(*named).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")).select("row", *named)
+    return rows.join(kept, ["key_hash", "text_hash"], "left_semi").dropDuplicates(["key_hash", "text_hash"]).select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
