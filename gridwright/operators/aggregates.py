@@ -21,11 +21,6 @@ def having(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, tuple[str, str
     return group_aggregate(df, keys, aggs).filter(predicate)
 
 
-def distinct_values(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct values of a column and their exact count (as a one-row frame)."""
-    return df.select(col).distinct(), df.agg(F.count_distinct(col).alias("distinct_count"))
-
-
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Rows per category."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
@@ -52,10 +47,3 @@ def resample(df: DataFrame, keys: Sequence[str], grain: str, aggs: Mapping[str,
         raise ValueError(f"unknown grain {grain!r}")
     cols = [(F.count(F.lit(1)) if c == "*" else _FUNCS[f](c)).alias(out) for out, (f, c) in aggs.items()]
     return df.groupBy(*keys, *groups).agg(*cols)
-
-
-def endpoint_change(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
-    """Last minus first value per key, in `order` (NULL values ignored)."""
-    v = F.col(value)
-    g = df.filter(v.isNotNull()).groupBy(*keys)
-    return g.agg((F.max_by(value, order) - F.min_by(value, order)).alias(f"{value}_change"))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from gridwright import config as C
 from gridwright.functions.columns import round_half_away, significance_label
 from gridwright.functions.stats import pearson_r, two_sided_t_p
+from gridwright.operators.aggregates import conditional_shares
 from gridwright.operators.cleaning import with_global
+from gridwright.operators.joins import align_series
 from gridwright.operators.stats import correlation_matrix as corr_matrix
 from gridwright.operators.stats import linear_fit, pearson_test
 from gridwright.operators.timeseries import average_rank, pct_change, rolling_std, row_index, series_window
@@ -41,7 +43,7 @@ def country_pairs(wh: Warehouse, sector: str, price: str, indicator: str) -> Dat
     """(country, period, x = US sector price, y = country indicator) with both present."""
     x = _us_series(wh, sector, price)
     y = wh.fact_indicators().select("period", "country_code", F.col(indicator).alias("y"))
-    return y.join(F.broadcast(x), "period", "inner").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return align_series(x, y)
 
 
 def _direction(r):
@@ -155,12 +157,8 @@ def h2_us_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_mix_volatility_frame(wh: Warehouse, window: int = 6) -> DataFrame:
-    g = wh.fact_generation().groupBy("period").agg(
-        F.sum("net_generation_mwh").alias("_total"),
-        F.sum(F.when(F.col("is_renewable"), F.col("net_generation_mwh"))).alias("_renew"),
-        F.sum(F.when(F.col("fuel_category") == "Fossil", F.col("net_generation_mwh"))).alias("_fossil"))
-    g = g.select("period", F.try_divide(F.col("_renew") * 100.0, F.col("_total")).alias("renew_share"),
-                 F.try_divide(F.col("_fossil") * 100.0, F.col("_total")).alias("fossil_share"))
+    g = conditional_shares(wh.fact_generation(), ["period"], "net_generation_mwh",
+                           {"renew_share": F.col("is_renewable"), "fossil_share": F.col("fuel_category") == "Fossil"})
     cpi = _us_series(wh, C.TOTAL_SECTOR, "cpi_pct_yoy", "cpi_pct_yoy")
     vol = rolling_std(cpi.filter(F.col("cpi_pct_yoy").isNotNull()), [], ["period"], "cpi_pct_yoy", window,
                       "cpi_volatility").select("period", "cpi_volatility")
@@ -174,18 +172,13 @@ def monthly_mix_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def h3_frame(wh: Warehouse) -> DataFrame:
+    """All three correlations from one pass over the months."""
     m = monthly_mix_volatility_frame(wh).filter(
         F.col("renew_share").isNotNull() & F.col("cpi_volatility").isNotNull() & F.col("cpi_pct_yoy").isNotNull())
-    tests = [("renew_share", "cpi_volatility", m), ("renew_share", "cpi_pct_yoy", m),
-             ("fossil_share", "cpi_volatility", m.filter(F.col("fossil_share").isNotNull()))]
-    out = None
-    for x, y, rows in tests:
-        t = rows.agg(F.count(F.lit(1)).alias("n"), pearson_r(x, y).alias("_r")).select(
-            F.lit(x).alias("x"), F.lit(y).alias("y"), F.col("n").cast("long").alias("n"),
-            F.when(F.col("n") >= 3, F.col("_r")).alias("r"))
-        t = t.withColumn("p", two_sided_t_p("r", "n"))
-        out = t if out is None else out.unionByName(t)
-    return out
+    tests = [("renew_share", "cpi_volatility"), ("renew_share", "cpi_pct_yoy"), ("fossil_share", "cpi_volatility")]
+    moments = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.count(x).alias("n"), pearson_r(x, y).alias("r")) for x, y in tests])
+    rows = m.agg(moments.alias("tests")).select(F.inline("tests"))
+    return rows.select("x", "y", "n", F.when(F.col("n") >= 3, F.col("r")).alias("r")).withColumn("p", two_sided_t_p("r", "n"))
 
 
 def h3_mix_vs_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,8 +307,12 @@ def exchange_rate_price_regression(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def hypothesis_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four hypothesis result tables reduced to verdicts by fixed counting rules."""
+    """The four hypothesis result tables reduced to verdicts by fixed counting rules.
+
+    All tests read the same facts, which are built and checkpointed first: each raw table is read once.
+    """
     wh = _wh(spark, data_dir)
+    wh.keep_facts()
 
     def counts(df, r, p):
         rr = F.round(F.col(r), 4)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwright import config as C
+from gridwright.operators.reshape import surrogate_keys
 from gridwright.plans import warehouse as WH
 from gridwright.plans.warehouse import (
     ENERGY_FACT_COLUMNS,
@@ -177,6 +178,37 @@ def resumable_generation_load(spark: SparkSession, data_dir: str, target: str |
     return spark.read.parquet(f"{latest}/fact").select(*GENERATION_FACT_COLUMNS)
 
 
+# ---------------------------------------------------------------------------
+# Change feed
+# ---------------------------------------------------------------------------
+
+def changes_by_load(batches: DataFrame, key: str, value: str) -> DataFrame:
+    """What each batch inserted, updated or deleted when it replaced its periods, in no order.
+
+    Every batch that holds a period replaces the one before it there, so a batch's rows are the new
+    state of one load and the old state of the next, and both meet by period, load and key.
+    """
+    loads = batches.select("period", "started_at", "fetch_id").distinct()
+    turns = loads.withColumn("next", F.lead(F.struct("started_at", "fetch_id")).over(Window.partitionBy("period").orderBy("started_at", "fetch_id")))
+    new = batches.select("period", "started_at", "fetch_id", key, F.struct(F.col(value).alias("value")).alias("new"), F.lit(None).alias("old"))
+    old = batches.join(turns.where("next is not null"), ["period", "started_at", "fetch_id"]).select(
+        "period", "next.started_at", "next.fetch_id", key, F.lit(None).alias("new"), F.struct(F.col(value).alias("value")).alias("old"))
+    both = new.unionByName(old).groupBy("started_at", "fetch_id", "period", key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    kind = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
+            .when(~F.col("old.value").eqNullSafe(F.col("new.value")), "update"))
+    return both.withColumn("change_type", kind).where("change_type is not null").select(
+        "started_at", "fetch_id", "period", key, "change_type", F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"))
+
+
+def generation_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every change that the loads made to the generation fact, numbered and written in the order in which they happened."""
+    changes = changes_by_load(Warehouse(spark, data_dir).generation_batches(), "fuel_type_id", "net_generation_mwh")
+    feed = surrogate_keys(changes, ["started_at", "fetch_id", "period", "fuel_type_id"], "change_no").drop("started_at")
+    path = next_version_path(spark, target or default_target(spark, data_dir, "generation_change_feed"))
+    feed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Ad-hoc SQL
 # ---------------------------------------------------------------------------

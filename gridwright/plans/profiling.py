@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridwright import config as C
 from gridwright.functions.columns import is_plain_number, round_half_away
 from gridwright.functions.columns import indicator_period
+from gridwright.operators.joins import reindex_labels
 from gridwright.operators import quality as Q
 from gridwright.plans.warehouse import Warehouse, clean_generation, clean_retail
 
@@ -75,9 +76,10 @@ def fact_indicator_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interquartile-range outlier profile of each macro indicator in the indicator fact."""
+    """Interquartile-range outlier profile of each macro indicator; one without values has count 0."""
     wh = _wh(spark, data_dir)
-    p = Q.iqr_profile(_macro_long(wh), ["measure"], "value")
+    measures = spark.createDataFrame([(m,) for m in C.MACRO_MEASURES], "measure string")
+    p = reindex_labels(measures, Q.iqr_profile(_macro_long(wh), ["measure"], "value"), "measure").na.fill(0, ["count", "outliers"])
     return p.select("measure", "count", "q1", "q3", "lower", "upper", "outliers",
                     round_half_away(F.try_divide(F.col("outliers") * 100.0, F.col("count")), 2).alias("pct"),
                     "min", "max")

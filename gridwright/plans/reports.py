@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwright import config as C
-from gridwright.functions.columns import fuel_attributes, quarter_label, round_half_away
+from gridwright.functions.columns import fuel_attributes, period_label, quarter_label, round_half_away
 from gridwright.operators.cleaning import with_global
+from gridwright.operators.aggregates import having, resample, value_counts
+from gridwright.operators.joins import prior_year_join
+from gridwright.operators.ordering import top_k
+from gridwright.operators.timeseries import share_of_total
 from gridwright.plans.warehouse import Warehouse
 
 INF = float("inf")
@@ -111,9 +115,7 @@ def yoy_price_change(spark: SparkSession, data_dir: str, sectors=("RES", "COM",
     base = _star(_wh(spark, data_dir)).filter(F.col("sector_id").isin(*sectors))
     yearly = base.groupBy(F.col("dim_year").alias("year"), "sector_name").agg(
         F.avg("price_cents_kwh").alias("avg_price"))
-    prev = yearly.select(F.col("sector_name"), (F.col("year") + 1).alias("year"), F.col("avg_price").alias("prev"))
-    cur = yearly.filter(F.col("year").isin(*years))
-    out = cur.join(prev, ["sector_name", "year"], "left")
+    out = prior_year_join(yearly, ["sector_name"], "avg_price").filter(F.col("year").isin(*years))
     return out.select(
         "sector_name", "year", round_half_away("avg_price", 4).alias("avg_price_current"),
         round_half_away("prev", 4).alias("avg_price_prev_year"),
@@ -156,8 +158,7 @@ def exchange_rate_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_rate_quarterly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly unweighted means of the monthly exchange rate and retail price."""
     m = exchange_rate_vs_price_frame(_wh(spark, data_dir))
-    g = m.groupBy("year", (((F.col("month") - 1) / 3).cast("int") + 1).alias("quarter")).agg(
-        F.avg("avg_exchange_rate").alias("avg_exchange_rate"), F.avg("avg_price_cents_kwh").alias("avg_price_cents_kwh"))
+    g = resample(m, [], "quarter", {c: ("avg", c) for c in ("avg_exchange_rate", "avg_price_cents_kwh")})
     return g.select("year", "quarter", quarter_label("year", "quarter", "YYYYQn").alias("quarter_label"),
                     "avg_exchange_rate", "avg_price_cents_kwh")
 
@@ -173,10 +174,10 @@ def measure_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector with any exchange-rate value: non-NULL count, row count and mean rate."""
     wh = _wh(spark, data_dir)
     j = wh.fact_energy_economy().join(F.broadcast(wh.dim_sector()), "sector_id", "inner")
-    g = j.groupBy("sector_name").agg(
-        F.count("exchange_rate_lcu_usd").alias("non_null_exchange"), F.count(F.lit(1)).alias("total_records"),
-        F.avg("exchange_rate_lcu_usd").alias("_avg"))
-    return g.filter(F.col("non_null_exchange") > 0).select(
+    rate = "exchange_rate_lcu_usd"
+    g = having(j, ["sector_name"], {"non_null_exchange": ("count", rate), "total_records": ("count", "*"), "_avg": ("avg", rate)},
+               F.col("non_null_exchange") > 0)
+    return g.select(
         "sector_name", "non_null_exchange", "total_records", round_half_away("_avg", 4).alias("avg_exchange"))
 
 
@@ -213,11 +214,8 @@ def revenue_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_price_quarters(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """The k quarters with the highest mean industrial retail price (ties to the earlier quarter)."""
     f = _wh(spark, data_dir).fact_energy_economy().filter(F.col("sector_id") == "IND")
-    q = (((F.substring("period", 6, 2).cast("int") - 1) / 3).cast("int") + 1)
-    g = f.groupBy(F.substring("period", 1, 4).cast("int").alias("year"), q.alias("quarter")).agg(
-        F.avg("price_cents_kwh").alias("avg_price_cents_kwh")).filter(F.col("avg_price_cents_kwh").isNotNull())
-    w = Window.partitionBy(F.lit(0)).orderBy(F.desc("avg_price_cents_kwh"), "year", "quarter")
-    ranked = g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    g = resample(f, [], "quarter", {"avg_price_cents_kwh": ("avg", "price_cents_kwh")})
+    ranked = top_k(g, "avg_price_cents_kwh", k, ["year", "quarter"])
     return ranked.select("rank", "year", "quarter", quarter_label("year", "quarter", "YYYY-Qn").alias("quarter_label"),
                          "avg_price_cents_kwh")
 
@@ -255,20 +253,15 @@ def mv_retail_economic(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's generation by fuel category as percent of the quarter's total, zero-filled.
 
-    The category list is a global distinct over a handful of values, attached to each
-    quarter with a one-row broadcast and exploded, then the totals are left-joined.
+    One pass over the fact sums quarters and categories; the grid of both is built from those sums.
     """
     f = _wh(spark, data_dir).fact_generation()
-    q = (((F.substring("period", 6, 2).cast("int") - 1) / 3).cast("int") + 1)
-    f = f.withColumn("quarter_label", F.concat(F.substring("period", 1, 4), F.lit("Q"), q.cast("string")))
-    totals = f.groupBy("quarter_label", "fuel_category").agg(F.sum("net_generation_mwh").alias("total"))
-    cats = f.agg(F.collect_set("fuel_category").alias("_cats"))
-    quarters = f.select("quarter_label").distinct()
-    grid = with_global(quarters, cats).select("quarter_label", F.explode("_cats").alias("fuel_category"))
-    out = grid.join(totals, ["quarter_label", "fuel_category"], "left").withColumn(
-        "total", F.coalesce("total", F.lit(0.0)))
-    qsum = F.sum("total").over(Window.partitionBy("quarter_label"))
-    return out.withColumn("pct", F.try_divide(F.col("total") * 100.0, qsum))
+    sums = f.groupBy(period_label("period", "YYYYQn").alias("quarter_label"), "fuel_category").agg(F.sum("net_generation_mwh").alias("total"))
+    quarters = sums.groupBy("quarter_label").agg(F.map_from_entries(F.collect_list(F.struct("fuel_category", "total"))).alias("held"))
+    categories = F.array_distinct(F.flatten(F.collect_set(F.map_keys("held")).over(Window.partitionBy())))
+    grid = quarters.withColumn("categories", categories).withColumn("fuel_category", F.explode("categories"))
+    out = grid.select("quarter_label", "fuel_category", F.coalesce(F.try_element_at("held", F.col("fuel_category")), F.lit(0.0)).alias("total"))
+    return share_of_total(out, ["quarter_label"], "total", "pct")
 
 
 def yearly_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +303,7 @@ def production_mean_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean generation rows per fuel code."""
-    return _wh(spark, data_dir).clean_generation().groupBy("fuel_type_id").agg(F.count(F.lit(1)).alias("rows"))
+    return value_counts(_wh(spark, data_dir).clean_generation(), "fuel_type_id")
 
 
 # ---------------------------------------------------------------------------
@@ -332,9 +325,7 @@ def state_yoy_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = _wh(spark, data_dir).latest_retail_values()
     yearly = cur.groupBy("state_id", "sector_id", F.substring("period", 1, 4).cast("int").alias("year")).agg(
         F.avg("price_cents_kwh").alias("avg_price")).filter(F.col("avg_price").isNotNull())
-    prev = yearly.select("state_id", "sector_id", (F.col("year") + 1).alias("year"),
-                         F.col("avg_price").alias("avg_price_prev_year"))
-    out = yearly.join(prev, ["state_id", "sector_id", "year"], "left")
+    out = prior_year_join(yearly, ["state_id", "sector_id"], "avg_price", out="avg_price_prev_year")
     return out.select("state_id", "sector_id", "year", "avg_price", "avg_price_prev_year",
                       F.try_divide((F.col("avg_price") - F.col("avg_price_prev_year")) * 100.0,
                                    F.col("avg_price_prev_year")).alias("yoy_change_pct"))

@@ -29,8 +29,10 @@ from gridwright.functions.columns import (
     whole_number_int,
 )
 from gridwright.operators.cleaning import first_by, latest_by
+from gridwright.operators.joins import enrich_by_period, star_join
 from gridwright.operators.reshape import annual_to_monthly, month_calendar, time_id
 from gridwright.operators.timeseries import forward_fill, series_window
+from gridwright.session import shared_dir
 from gridwright.sources.tables import RawTables
 
 GENERATION_FACT_COLUMNS = ["period", "fuel_type_id", "fetch_id", "time_id", "fuel_name", "fuel_category",
@@ -355,8 +357,7 @@ def replace_periods(batches: DataFrame, period: str = "period") -> DataFrame:
 
 def attach_us_indicators(facts: DataFrame, indicators: DataFrame) -> DataFrame:
     """Attach the US row of the indicator fact for the same period (NULL if none)."""
-    us = indicators.filter(F.col("country_code") == "US").select("period", *US_INDICATORS)
-    return facts.join(F.broadcast(us), "period", "left")
+    return enrich_by_period(facts, indicators, "country_code", "US", US_INDICATORS)
 
 
 class Warehouse:
@@ -391,6 +392,12 @@ class Warehouse:
         """Take a stored table for the derived frame of that name from now on."""
         self._memo[name] = stored
 
+    def keep_facts(self) -> None:
+        """Build the three facts once, for plans that read them many times."""
+        shared_dir(self.spark)
+        for name in ("fact_indicators", "fact_energy_economy", "fact_generation"):
+            self.use(name, getattr(self, name)().checkpoint())
+
     # staged and cleaned
     def clean_generation(self) -> DataFrame:
         return self._get("clean_generation", lambda: clean_generation(
@@ -482,5 +489,4 @@ class Warehouse:
         """Retail-economy fact inner-joined to the time and sector dimensions (star join)."""
         t = self.dim_time().select("time_id", F.col("quarter").alias("dim_quarter"), "month",
                                    "month_name", F.col("year").alias("dim_year"))
-        s = self.dim_sector()
-        return fact.join(F.broadcast(t), "time_id", "inner").join(F.broadcast(s), "sector_id", "inner")
+        return star_join(fact, [(t, "time_id"), (self.dim_sector(), "sector_id")])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BinaryType,
     IntegerType,
     LongType,
     StringType,
@@ -48,6 +49,7 @@ SCHEMAS: dict[str, StructType] = {
     "sheet_cells": _schema(
         ("workbook_id", L), ("sheet_index", I), ("sheet_name", S), ("row_idx", I), ("col_idx", I),
         ("cell", S)),
+    "workbook_uploads": _schema(("upload_id", L), ("file_name", S), ("received_at", T), ("content", BinaryType())),
     "country_members": _schema(
         ("change_id", L), ("country_code", S), ("country_name", S), ("region", S),
         ("income_group", S), ("changed_at", T)),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from gridwright.operators.aggregates import conditional_shares, endpoint_change, having, resample, value_counts
+from gridwright.operators.aggregates import conditional_shares, having, resample, value_counts
 from gridwright.operators.cleaning import conform_types
 from gridwright.operators.joins import indicator_panel, prior_year_join, reindex_labels
 from gridwright.operators.reshape import densify_periods, surrogate_keys, transpose_panel
@@ -39,14 +39,13 @@ def test_conditional_shares_and_value_counts(spark):
     assert {r.cat: r.rows for r in value_counts(df, "cat").collect()} == {"Fossil": 2, "Renewable": 1}
 
 
-def test_resample_having_and_endpoint_change(spark):
+def test_resample_and_having(spark):
     df = spark.createDataFrame([("US", "2022-01", 1.0), ("US", "2022-02", 3.0), ("US", "2022-04", 5.0),
                                 ("US", "2023-01", 9.0)], "c string, period string, v double")
     q = {(r.year, r.quarter): r.m for r in resample(df, ["c"], "quarter", {"m": ("avg", "v")}).collect()}
     assert q == {(2022, 1): 2.0, (2022, 2): 5.0, (2023, 1): 9.0}
     h = having(df, ["c"], {"n": ("count", "*")}, F.col("n") > 3).collect()
     assert len(h) == 1 and h[0].n == 4
-    assert endpoint_change(df, ["c"], "period", "v").collect()[0].v_change == 8.0
 
 
 def test_densify_periods_fills_the_grid(spark):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 from gridwright import config as C
 from gridwright.plans import warehouse as WH
 from gridwright.plans import reports
-from gridwright.plans.loads import FACT_DDL, publish_warehouse_release, resumable_generation_load, run_daily_load
+from gridwright.plans.loads import (
+    FACT_DDL,
+    changes_by_load,
+    generation_change_feed,
+    publish_warehouse_release,
+    resumable_generation_load,
+    run_daily_load,
+)
 from gridwright.plans.warehouse import GENERATION_FACT_COLUMNS, Warehouse
 from gridwright.sources.contracts import TABLE_SPECS
 from gridwright.sources.releases import Release, read_release, summarize
@@ -216,6 +224,40 @@ def test_stream_retail_matches_batch_with_late_fetches(spark, small_dir, scratch
     assert _rows(read_retail_fact(spark, target, wh.fact_indicators())) == want
 
 
+def test_change_feed_follows_every_load(spark, scratch):
+    """Loads made up at random, replayed one after another."""
+    rng = random.Random(5)
+    start = dt.datetime(2025, 1, 1)
+    loads = [(start + dt.timedelta(hours=rng.randrange(6)), fetch) for fetch in range(12)]
+    rows = [(t, f, p, k, rng.choice([None, 1.0, 2.0])) for t, f in loads for p in rng.sample("abcd", rng.randrange(4)) for k in rng.sample("xyz", rng.randrange(1, 4))]
+    want, fact = [], {}
+    for t, f in sorted(loads):
+        new = {(p, k): v for tt, ff, p, k, v in rows if (tt, ff) == (t, f)}
+        periods = {p for p, _ in new}
+        for key in sorted({*new, *(k for k in fact if k[0] in periods)}):
+            if key not in fact:
+                want.append((f, *key, "insert", None, new[key]))
+            elif key not in new:
+                want.append((f, *key, "delete", fact[key], None))
+            elif fact[key] != new[key]:
+                want.append((f, *key, "update", fact[key], new[key]))
+        fact = {k: v for k, v in fact.items() if k[0] not in periods} | new
+    batches = spark.createDataFrame(rows, "started_at timestamp_ntz, fetch_id long, period string, fuel string, v double")
+    assert _rows(changes_by_load(batches, "fuel", "v").drop("started_at")) == sorted(want, key=str)
+
+
+def test_change_feed_rebuilds_the_fact(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    fact, feed = {}, generation_change_feed(spark, folder, scratch).orderBy("change_no").collect()
+    for r in feed:
+        assert fact.get((r.period, r.fuel_type_id)) == r.old_value
+        fact[r.period, r.fuel_type_id] = r.new_value
+        if r.change_type == "delete":
+            del fact[r.period, r.fuel_type_id]
+    assert [r.change_no for r in feed] == list(range(1, len(feed) + 1))
+    assert fact == {(r.period, r.fuel_type_id): r.net_generation_mwh for r in Warehouse(spark, folder).fact_generation().collect()}
+
+
 def test_reports_over_the_stored_warehouse(spark, small_dir, scratch):
     target = f"{scratch}/stored"
     run_daily_load(spark, small_dir, target)
