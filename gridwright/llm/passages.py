@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from gridwright.llm.components import stored
 from gridwright.llm.shingles import STEP, WordHashes, mixed
 from gridwright.llm.texts import map_texts
+from gridwright.session import shared_dir
 
 RUN, LEAST_WORDS, WINDOW = 3, 20, 8
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -31,8 +32,8 @@ BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 RUNS = StructType([
     StructField("n_sentences", IntegerType()),
     StructField("runs", ArrayType(LongType())),  # hash of the run from each sentence on; null: none, or a repeat inside the text
-    StructField("starts", ArrayType(IntegerType())),
-    StructField("ends", ArrayType(IntegerType())),
+    StructField("gaps", ArrayType(IntegerType())),  # characters from the start of the sentence before to that of the run
+    StructField("lengths", ArrayType(IntegerType())),  # characters of the run
     StructField("repeats", ArrayType(IntegerType())),  # runs that repeat an earlier one of the same text
 ])
 
@@ -95,8 +96,8 @@ def _runs() -> Callable[[list[str | None]], dict[str, list]]:
             first[at[np.unique(values[at], return_index=True)[1]]] = True
             out["n_sentences"].append(len(values))
             out["runs"].append([v if f else None for v, f in zip(values.tolist(), first.tolist())])
-            out["starts"].append(starts)
-            out["ends"].append(ends)
+            out["gaps"].append(np.diff(starts, prepend=0))
+            out["lengths"].append(ends - starts)
             out["repeats"].append(np.flatnonzero(whole & ~first))
         return out
 
@@ -104,9 +105,11 @@ def _runs() -> Callable[[list[str | None]], dict[str, list]]:
 
 
 @F.pandas_udf(ArrayType(ArrayType(IntegerType())))
-def _joined(starts: pd.Series, ends: pd.Series, runs: pd.Series) -> pd.Series:
+def _joined(gaps: pd.Series, lengths: pd.Series, runs: pd.Series) -> pd.Series:
     """Character spans under the given runs, overlapping ones joined."""
-    def join(start: np.ndarray, end: np.ndarray, own: np.ndarray) -> list[list[int]]:
+    def join(gap: np.ndarray, length: np.ndarray, own: np.ndarray) -> list[list[int]]:
+        start = np.cumsum(gap)
+        end = start + length
         spans: list[list[int]] = []
         for i in sorted(own):
             if spans and start[i] <= spans[-1][1]:
@@ -115,7 +118,7 @@ def _joined(starts: pd.Series, ends: pd.Series, runs: pd.Series) -> pd.Series:
                 spans.append([int(start[i]), int(end[i])])
         return spans
 
-    return pd.Series([join(*x) for x in zip(starts, ends, runs)], dtype=object)
+    return pd.Series([join(*x) for x in zip(gaps, lengths, runs)], dtype=object)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,7 +129,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts have no runs and keep everything.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = stored(map_texts(docs, "text", RUNS, _runs)).withColumn("row", F.monotonically_increasing_id())
+    path = f"{shared_dir(docs.sparkSession)}/passages-{uuid4().hex}"
+    map_texts(docs, "text", RUNS, _runs).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
     order = F.coalesce(F.col("key").cast("long"), F.lit((1 << 63) - 1) - F.col("row"))
     places = rows.select("row", order.alias("order"), F.posexplode("runs").alias("at", "run")).where("run is not null")
     repeated = places.groupBy("run").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last")
@@ -137,7 +142,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     removed = F.concat("repeats", F.coalesce("later", F.expr("cast(array() as array<int>)")))
     return (
         rows.join(later, "row", "left")
-        .select(F.col("key").alias(key), "n_sentences", _joined("starts", "ends", removed).alias("removed_spans"))
+        .select(F.col("key").alias(key), "n_sentences", _joined("gaps", "lengths", removed).alias("removed_spans"))
         .withColumn("removed_chars", F.aggregate("removed_spans", F.lit(0), lambda n, s: n + s[1] - s[0]))
     )
 
