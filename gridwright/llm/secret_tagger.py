@@ -35,7 +35,7 @@ SHAPE = (
     re.compile(rb"^[\"']*[:=]+[\"']*$|[:=][\"']*$"),  # ends in an assignment
     re.compile(rb"^[\"']?(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}[\"',;]*$"),  # long, letters with digits
     re.compile(rb"(?:[a-z][0-9]|[0-9][a-z]|[A-Z][0-9]|[0-9][A-Z]).*(?:[A-Za-z][0-9]|[0-9][A-Za-z])"),  # they alternate
-    re.compile(rb"[a-z].*[A-Z].*[a-z]"),  # mixed case inside
+    re.compile(rb"^[^a-z]*[a-z][^A-Z]*[A-Z][^a-z]*[a-z]"),  # mixed case inside
     re.compile(rb"^[^A-Za-z]*$"),  # no letters
     re.compile(rb"[@\\]|://|\.[a-z]{2,4}(?:/|$)"),  # an address or path
     re.compile(rb"^[\"']?.{8,}$"),  # eight characters or more
@@ -58,8 +58,7 @@ class Shapes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > 400_000:
             self.clear()
-        short = word[:200]
-        self[word] = value = sum(1 << i for i, p in enumerate(SHAPE) if p.search(short))
+        self[word] = value = sum(1 << i for i, p in enumerate(SHAPE) if p.search(word))
         return value
 
 
