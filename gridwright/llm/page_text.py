@@ -39,6 +39,8 @@ copyright disclaimer dialog discussion feedback footer form gdpr header login ma
 notice pagination popup promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
 subscribe tags teaser toolbar topbar widget""".split())
 WITHIN = frozenset("article body content entry main post story text".split())
+#: Names that say nothing about what they hold.
+NEUTRAL = ["col-8", "row", "wrapper", "container", "inner", "left", "grid", "block", "page", "x1 y2"]
 KINDS = ({"nav", "menu"}, {"aside"}, {"footer"}, {"header"}, {"form", "fieldset"}, {"article", "main"}, {"p", "pre", "blockquote"},
          {"h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "ul", "ol", "dl"}, {"#text"})
 
@@ -46,7 +48,7 @@ NO_KIND = (0.0,) * len(KINDS)
 KIND_FLAGS = {t: tuple(float(t in k) for k in KINDS) for own in KINDS for t in own}
 
 #: Generated pages to learn from, and the size of the model.
-PAGES, TREES, DEPTH = 250, 8, 4
+PAGES, TREES, DEPTH = 500, 8, 5
 
 
 class Node:
@@ -163,7 +165,7 @@ def features(page: Page) -> np.ndarray:
     chars, links, ends, nodes = total.T
     return np.column_stack([
         np.log1p(chars), links / (chars + 1), ends / (chars / 100 + 1), np.log1p(chars / nodes), nodes, chars / (chars[above] + 1),
-        depth, siblings, around, within, around - around[above], kinds])
+        chars / (chars[0] + 1), chars[above] / (chars[0] + 1), depth, siblings, around, within, around - around[above], kinds])
 
 
 def layout(rng: random.Random) -> str:
@@ -177,11 +179,15 @@ def layout(rng: random.Random) -> str:
     name = lambda group: rng.choice(sorted(group)) + rng.choice(["", "-box", "_1", " wide"])
     tag = lambda t, keep, inner, extra="": f'<{t} data-label="{keep}"{extra}>{inner}</{t}>'
 
+    neutral = lambda: rng.choice(["", "", f' class="{rng.choice(NEUTRAL)}"'])
+
     def around() -> str:
         links = "".join(tag("li", 0, f'<a href="#">{words(1, 3)}</a>') for _ in range(rng.randint(2, 9)))
         inner = rng.choice([tag("ul", 0, links), tag("p", 0, prose()), words(2, 12), tag("p", 0, words(1, 9)) + tag("div", 0, prose()),
                             "".join(tag("div", 0, tag("p", 0, prose())) for _ in range(rng.randint(1, 5)))])
         kind = rng.choice(["nav", "aside", "footer", "header", "form", "div", "div", "div", "div", "section"])
+        if kind in ("div", "section") and rng.random() < 0.25:  # links or a few words tell a nameless box
+            return tag(kind, 0, rng.choice([tag("ul", 0, links), tag("p", 0, words(1, 9)), words(2, 9)]), neutral())
         named = kind in ("div", "section") or rng.random() < 0.3
         return tag(kind, 0, inner, f' {rng.choice(["class", "id"])}="{name(AROUND)}"' if named else "")
 
@@ -203,9 +209,10 @@ def layout(rng: random.Random) -> str:
         page = "".join(headed) if alone else f"{before}<hr>{''.join(rng.choice([headed, headed, parts]))}<hr>{after}"
         return page if rng.random() < 0.3 else f"<body>{page}</body>"
     body = "".join(parts)
-    main = tag("article", 1, body) if rng.random() < 0.5 else tag("div", 1, body, f' class="{name(WITHIN)}"')
-    if rng.random() < 0.4:
-        main = tag(rng.choice(["main", "div", "section"]), 1, main)
+    main = rng.choices([tag("article", 1, body), tag("div", 1, body, f' class="{name(WITHIN)}"'), tag(rng.choice(["div", "section"]), 1, body, neutral())], [3, 2, 5])[0]
+    for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
+        # A name that surroundings bear as well, as in "with-sidebar", says little where nearly the whole text is.
+        main = tag(rng.choice(["main", "div", "div", "section"]), 1, main, f' class="{name(AROUND)}"' if rng.random() < 0.3 else neutral())
     return f"<body>{before}{main}{after}</body>"
 
 
