@@ -219,63 +219,75 @@ def disclosing_terms(held: DataFrame, counts: DataFrame, total: int) -> DataFram
     return pairs.join(known, ["value", "term"]).groupBy("_row", "term").agg(F.max("disclosed").alias("disclosed"))
 
 
-@F.pandas_udf(SPANS)
-def _places(text: pd.Series, values: pd.Series, terms: pd.Series) -> pd.Series:
+def _term_spans(text: str | None, values: list[dict], terms: list[dict] | None, hashes: WordHashes) -> list[dict]:
     """Spans of every place of the terms (term, disclosed) in the text."""
-    hashes = WordHashes()
+    if text is None or terms is None:
+        return []
+    masks = {x["term"]: x["disclosed"] for x in terms}
+    out = []
+    for term, start, end in terms_of(text, [(v["start"], v["end"]) for v in values]):
+        if (disclosed := masks.get(_id(term, hashes))) is not None:
+            mask = "" if disclosed >= REMOVE else "[number]" if any("0" <= c <= "9" for c in term) else "[word]"
+            out.append({"kind": "term", "start": start, "end": end, "mask": mask})
+    return out
 
-    def places(t: str | None, spans: list[dict], found: list[dict] | None) -> list[dict]:
-        if t is None or found is None:
-            return []
-        masks = {x["term"]: x["disclosed"] for x in found}
-        out = []
-        for term, start, end in terms_of(t, [(v["start"], v["end"]) for v in spans]):
-            if (disclosed := masks.get(_id(term, hashes))) is not None:
-                mask = "" if disclosed >= REMOVE else "[number]" if any("0" <= c <= "9" for c in term) else "[word]"
-                out.append({"kind": "term", "start": start, "end": end, "mask": mask})
-        return out
 
-    return pd.Series([places(*x) for x in zip(text, values, terms)], dtype=object)
+@F.pandas_udf(SPANS)
+def _places(text: pd.Series, values: pd.Series, terms: pd.Series) -> pd.Series:
+    hashes = WordHashes()
+    return pd.Series([_term_spans(*x, hashes) for x in zip(text, values, terms)], dtype=object)
 
 
 @F.pandas_udf(StringType())
-def _masked(text: pd.Series, spans: pd.Series) -> pd.Series:
-    def mask(t: str | None, found: list[dict]) -> str | None:
-        if t is None or found is None or not len(found):
+def _masked(text: pd.Series, values: pd.Series, terms: pd.Series) -> pd.Series:
+    """The texts with their values and terms masked, in one pass over each."""
+    hashes = WordHashes()
+
+    def mask(t: str | None, held: list[dict], found: list[dict] | None) -> str | None:
+        spans = [{"start": v["start"], "end": v["end"], "mask": f"[{v['kind']}]"} for v in ([] if held is None else held)]
+        if t is None or not spans:
             return t
         parts, at = [], 0
-        for s in sorted(found, key=lambda s: (s["start"], -s["end"])):
+        for s in sorted(spans + _term_spans(t, held, found, hashes), key=lambda s: (s["start"], -s["end"])):
             if s["start"] >= at:
                 parts += [t[at:s["start"]], s["mask"]]
             at = max(at, s["end"])
         return "".join([*parts, t[at:]])
 
-    return pd.Series([mask(t, s) for t, s in zip(text, spans)], dtype=object)
+    return pd.Series([mask(*x) for x in zip(text, values, terms)], dtype=object)
 
 
-def find_disclosures(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
-    """Append spans (kind, start, end, mask) of values and disclosing terms, and base_sha256, to every row.
+def _values_and_terms(docs: DataFrame, text: str, keep_text: bool) -> DataFrame:
+    """docs with values, the personal values of each row, terms, those that disclose one of them, and base_sha256.
 
-    Offsets are code points. base_sha256 identifies the values alone. Null and empty texts have
-    no spans; repeated rows get equal ones.
+    The text of rows with values is in _held, or stays in its own column with keep_text.
     """
     found = stored(map_texts(docs, text, FOUND, partial(_find, keep_text), keep_text)).withColumn("_row", F.monotonically_increasing_id())
-    whole = F.col(text if keep_text else "_held")
-    held = found.where(F.size("values") > 0).select("_row", whole.alias("text"), "values")
+    held = found.where(F.size("values") > 0).select("_row", F.col(text if keep_text else "_held").alias("text"), "values")
     terms = (
         disclosing_terms(held, term_counts((found if keep_text else docs).select(text)), found.count())
         .groupBy("_row").agg(F.collect_list(F.struct("term", "disclosed")).alias("terms"))
     )
+    return found.join(terms, "_row", "left").drop("_row")
+
+
+def find_disclosures(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Append spans (kind, start, end, mask) of values and disclosing terms, and base_sha256, to every row.
+
+    Offsets are code points. base_sha256 identifies the values alone. Null and empty texts have
+    no spans; repeated rows get equal ones.
+    """
+    found = _values_and_terms(docs, text, keep_text)
     values = F.transform("values", lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         F.concat(F.lit("["), s["kind"], F.lit("]")).alias("mask")))
-    spans = F.concat(values, _places(F.when(F.col("terms").isNotNull(), whole), "values", "terms"))
-    return found.join(terms, "_row", "left").withColumn("spans", spans).drop("_row", "_held", "terms", "values")
+    whole = F.when(F.col("terms").isNotNull(), F.col(text if keep_text else "_held"))
+    return found.withColumn("spans", F.concat(values, _places(whole, "values", "terms"))).drop("_held", "terms", "values")
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs with personal values masked by their kind and disclosing terms generalised or removed."""
-    return aside(docs, text, lambda rows: find_disclosures(rows, keep_text=True).withColumn("text", _masked("text", "spans")))
+    return aside(docs, text, lambda rows: _values_and_terms(rows, "text", True).withColumn("text", _masked("text", "values", "terms")))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
