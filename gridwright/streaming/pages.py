@@ -1,39 +1,42 @@
 """Streaming extract of raw API pages into staged records, with superseded pages retracted.
 
-Each micro-batch of pages is merged into two tables partitioned by fetch_id:
-``page_winners`` (the accepted page of every (fetch_id, request_offset)) and
-``records`` (the flattened records of accepted pages).  For the fetches a micro-batch
-touches, the stored winners and the batch's valid pages are combined with the same
-"received last, then larger page_id" rule as the batch extract; records of pages that
-lost are dropped and records of new winners added.  Pages may arrive in any order and
-split over any micro-batches; the final tables equal the batch extract.
+Each micro-batch of pages is merged into two tables: ``page_winners`` (the accepted page of
+every (fetch_id, request_offset)) and ``records`` (the flattened records of accepted pages).
+Both are partitioned by ``folder``, a group of fetches, so the number of files stays small
+however many fetches there are.  For the folders a micro-batch touches, the stored winners and
+the batch's valid pages are combined with the same "received last, then larger page_id" rule as
+the batch extract; records of pages that lost are dropped and records of new winners added.
+Pages may arrive in any order and split over any micro-batches; the final tables equal the
+batch extract.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwright import config as C
 from gridwright.session import shared_dir
 from gridwright.sources.api_pages import records_as_fields, with_validity
-from gridwright.sources.sinks import path_exists
+from gridwright.sources.sinks import path_exists, replace_periods_write
 from gridwright.sources.tables import SCHEMAS, stream_path, table_path
-from gridwright.streaming.merge import overwrite_partitions, read_touched
+from gridwright.streaming.merge import read_touched
 
-WINNERS_DDL = "fetch_id BIGINT, request_offset INT, page_id BIGINT, received_at TIMESTAMP_NTZ"
+WINNERS_DDL = "fetch_id BIGINT, request_offset INT, page_id BIGINT, received_at TIMESTAMP_NTZ, folder INT"
 RECORDS_DDL = ("fetch_id BIGINT, request_offset INT, record_index INT, route STRING, "
-               "fields MAP<STRING, STRING>, page_id BIGINT")
+               "fields MAP<STRING, STRING>, page_id BIGINT, folder INT")
 OUTPUT_COLUMNS = ["fetch_id", "request_offset", "record_index", "route", "fields"]
+#: Fetches with neighbouring ids, which arrive together, share a folder: a micro-batch then rewrites few of them.
+FOLDER = "cast(pmod(xxhash64(fetch_id div 100), 64) as int)"
 
 
 def _flatten(accepted: DataFrame) -> DataFrame:
     parts = []
     for route, fields in ((C.ROUTE_GENERATION, C.GENERATION_FIELDS), (C.ROUTE_RETAIL, C.RETAIL_FIELDS)):
         rows = accepted.filter(F.col("route") == route)
-        parts.append(records_as_fields(rows, fields, route, carry=["page_id"]))
+        parts.append(records_as_fields(rows, fields, route, carry=["page_id", "folder"]))
     return parts[0].unionByName(parts[1])
 
 
@@ -42,18 +45,22 @@ def merge_pages(batch: DataFrame, fetch_runs: DataFrame, target: str) -> None:
     spark = batch.sparkSession
     winners_path, records_path = f"{target}/page_winners", f"{target}/records"
     routes = fetch_runs.filter(F.col("route").isin(C.ROUTE_GENERATION, C.ROUTE_RETAIL)).select("fetch_id", "route")
+    batch = batch.withColumn("folder", F.expr(FOLDER))
     valid = with_validity(batch.join(routes, "fetch_id", "inner")).filter(F.col("cause").isNull())
-    cand = valid.select("fetch_id", "request_offset", "page_id", "received_at")
-    old_w = read_touched(spark, winners_path, WINNERS_DDL, "fetch_id", cand)
-    new_w = cand.unionByName(old_w).groupBy("fetch_id", "request_offset").agg(
-        F.max_by(F.struct("page_id", "received_at"), F.struct("received_at", "page_id")).alias("w")).select(
-        "fetch_id", "request_offset", "w.page_id", "w.received_at")
-    old_r = read_touched(spark, records_path, RECORDS_DDL, "fetch_id", cand)
-    fresh = _flatten(valid.join(new_w.select("page_id"), "page_id", "left_semi"))
-    kept = old_r.join(new_w.select("page_id"), "page_id", "left_semi")
-    records = kept.unionByName(fresh).dropDuplicates(["fetch_id", "request_offset", "record_index"])
-    overwrite_partitions(records, records_path, "fetch_id")
-    overwrite_partitions(new_w, winners_path, "fetch_id")
+    winner = ["fetch_id", "request_offset", "page_id", "received_at", "folder"]
+    stored = read_touched(spark, winners_path, WINNERS_DDL, "folder", batch)
+    turn = Window.partitionBy("fetch_id", "request_offset").orderBy(
+        F.desc("received_at"), F.desc("page_id"), F.col("data").isNull())
+    pages = valid.select(*winner, "route", "data").unionByName(stored, allowMissingColumns=True)
+    # Only pages of this batch have data. They are parsed once, for both tables.
+    shared_dir(spark)
+    newest = pages.withColumn("turn", F.row_number().over(turn)).filter("turn = 1").drop("turn").checkpoint(eager=True)
+    kept = read_touched(spark, records_path, RECORDS_DDL, "folder", batch).join(
+        newest.filter("data is null").select("fetch_id", "page_id"), ["fetch_id", "page_id"], "left_semi")
+    records = kept.unionByName(_flatten(newest.filter("data is not null")))
+    # New files replace the ones read here when the write commits. The winners come last: until then a repeated batch finds the old ones.
+    for table, path in ((records, records_path), (newest.select(*winner), winners_path)):
+        replace_periods_write(table.hint("rebalance", "folder"), path, "folder")
 
 
 def run_page_stream(spark: SparkSession, source_dir: str, fetch_runs: DataFrame, target: str,

@@ -139,3 +139,26 @@ def test_streamed_page_table_may_be_a_folder(spark, tmp_path):
     folder = stream_page_records(spark, f"{tmp_path}/in", f"{tmp_path}/folder")
     file = stream_page_records(spark, source, f"{tmp_path}/file")
     assert folder.count() == file.count() > 0
+
+
+def test_page_stream_keeps_few_folders_and_retracts_superseded_pages(spark, tmp_path):
+    """Made-up pages of 300 fetches in three deliveries; the later ones supersede pages, also by empty ones."""
+    from gridwright.streaming.pages import read_page_records, run_page_stream
+
+    t = dt.datetime(2025, 1, 1)
+    runs = spark.createDataFrame([(f, C.ROUTE_RETAIL if f % 2 else C.ROUTE_GENERATION, "monthly", "2023-01", "2023-12", "{}", 25, 1, t, t, "success", 1)
+                                  for f in range(1000, 301000, 1000)], SCHEMAS["fetch_runs"])
+    page = lambda n, fetch, minute, *periods: (n, fetch, 0, 200, t + dt.timedelta(minutes=minute), _page([{"period": p} for p in periods], 1))
+    deliveries = [
+        [page(f, f, 5, "first", "second") for f in range(1000, 301000, 1000)],
+        [page(1, 1000, 9, "newer"), page(2, 2000, 1, "older"), page(3, 3000, 9)],
+        [page(4, 1000, 9, "newest"), page(3000, 3000, 5, "first", "second")],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, SCHEMAS["api_pages"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        run_page_stream(spark, f"{tmp_path}/in", runs, f"{tmp_path}/out")
+    got = sorted((r.fetch_id, r.record_index, r.fields["period"]) for r in read_page_records(spark, f"{tmp_path}/out").collect())
+    others = [(f, i, p) for f in [2000, *range(4000, 301000, 1000)] for i, p in enumerate(("first", "second"))]
+    assert got == [(1000, 0, "newest"), *others]
+    for table in ("records", "page_winners"):
+        assert len([x for x in os.listdir(f"{tmp_path}/out/{table}") if "=" in x]) <= 64
