@@ -27,6 +27,7 @@ from gridwright.streaming.merge import read_touched
 WINNERS_DDL = "fetch_id BIGINT, request_offset INT, page_id BIGINT, received_at TIMESTAMP_NTZ, folder INT"
 RECORDS_DDL = ("fetch_id BIGINT, request_offset INT, record_index INT, route STRING, "
                "fields MAP<STRING, STRING>, page_id BIGINT, folder INT")
+WINNER_COLUMNS = ["fetch_id", "request_offset", "page_id", "received_at", "folder"]
 OUTPUT_COLUMNS = ["fetch_id", "request_offset", "record_index", "route", "fields"]
 #: Fetches with neighbouring ids, which arrive together, share a folder: a micro-batch then rewrites few of them.
 FOLDER = "cast(pmod(xxhash64(fetch_id div 100), 64) as int)"
@@ -40,26 +41,36 @@ def _flatten(accepted: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def newest_pages(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The accepted page of every request, from raw pages with their route and the winners stored before.
+
+    Only pages of the batch have `data`, their parsed records. Bodies take by far the most time, so they are
+    spread over all tasks, however few row groups the files have. Valid pages are told apart after the
+    comparison: a filter before it would parse each body again.
+    """
+    checked = with_validity(batch.repartition("page_id")).withColumn("valid", F.col("cause").isNull())
+    pages = checked.select(*WINNER_COLUMNS, "route", "data", "valid").unionByName(
+        stored.withColumn("valid", F.lit(True)), allowMissingColumns=True)
+    turn = Window.partitionBy("fetch_id", "request_offset").orderBy(
+        F.desc("valid"), F.desc("received_at"), F.desc("page_id"), F.col("data").isNull())
+    return pages.withColumn("turn", F.row_number().over(turn)).filter("turn = 1 and valid").drop("turn", "valid")
+
+
 def merge_pages(batch: DataFrame, fetch_runs: DataFrame, target: str) -> None:
     """Merge one micro-batch of raw pages into the winners and records tables under `target`."""
     spark = batch.sparkSession
     winners_path, records_path = f"{target}/page_winners", f"{target}/records"
     routes = fetch_runs.filter(F.col("route").isin(C.ROUTE_GENERATION, C.ROUTE_RETAIL)).select("fetch_id", "route")
     batch = batch.withColumn("folder", F.expr(FOLDER))
-    valid = with_validity(batch.join(routes, "fetch_id", "inner")).filter(F.col("cause").isNull())
-    winner = ["fetch_id", "request_offset", "page_id", "received_at", "folder"]
     stored = read_touched(spark, winners_path, WINNERS_DDL, "folder", batch)
-    turn = Window.partitionBy("fetch_id", "request_offset").orderBy(
-        F.desc("received_at"), F.desc("page_id"), F.col("data").isNull())
-    pages = valid.select(*winner, "route", "data").unionByName(stored, allowMissingColumns=True)
-    # Only pages of this batch have data. They are parsed once, for both tables.
+    # Pages are parsed once, for both tables.
     shared_dir(spark)
-    newest = pages.withColumn("turn", F.row_number().over(turn)).filter("turn = 1").drop("turn").checkpoint(eager=True)
+    newest = newest_pages(batch.join(routes, "fetch_id", "inner"), stored).checkpoint(eager=True)
     kept = read_touched(spark, records_path, RECORDS_DDL, "folder", batch).join(
         newest.filter("data is null").select("fetch_id", "page_id"), ["fetch_id", "page_id"], "left_semi")
     records = kept.unionByName(_flatten(newest.filter("data is not null")))
     # New files replace the ones read here when the write commits. The winners come last: until then a repeated batch finds the old ones.
-    for table, path in ((records, records_path), (newest.select(*winner), winners_path)):
+    for table, path in ((records, records_path), (newest.select(*WINNER_COLUMNS), winners_path)):
         replace_periods_write(table.hint("rebalance", "folder"), path, "folder")
 
 

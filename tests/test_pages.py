@@ -162,3 +162,15 @@ def test_page_stream_keeps_few_folders_and_retracts_superseded_pages(spark, tmp_
     assert got == [(1000, 0, "newest"), *others]
     for table in ("records", "page_winners"):
         assert len([x for x in os.listdir(f"{tmp_path}/out/{table}") if "=" in x]) <= 64
+
+
+def test_page_stream_parses_each_body_once_and_in_many_tasks(spark):
+    from gridwright.streaming.pages import WINNERS_DDL, newest_pages
+
+    pages, runs = _pages(spark)
+    batch = pages.coalesce(1).join(runs.select("fetch_id", "route"), "fetch_id").withColumn("folder", F.lit(0))
+    newest = newest_pages(batch, spark.createDataFrame([], WINNERS_DDL))
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert "RepartitionByExpression" in plan[plan.index("parseJson"):]
+    assert sorted(r.page_id for r in newest.collect()) == [1, 7, 8, 9]
