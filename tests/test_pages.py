@@ -174,3 +174,14 @@ def test_page_stream_parses_each_body_once_and_in_many_tasks(spark):
     assert plan.count("parseJson") == 1
     assert "RepartitionByExpression" in plan[plan.index("parseJson"):]
     assert sorted(r.page_id for r in newest.collect()) == [1, 7, 8, 9]
+
+
+def test_pages_are_judged_without_sorting_their_bodies(spark):
+    from gridwright.sources.api_pages import judged_pages
+
+    pages, _ = _pages(spark)
+    judged = judged_pages(pages.unionByName(pages.where("page_id = 8")))
+    plan = judged._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "Window" not in plan
+    # A page that is there twice is kept twice.
+    assert sorted(r.page_id for r in judged.where("outcome = 'kept'").collect()) == [1, 7, 8, 8, 9]
