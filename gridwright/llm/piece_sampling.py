@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,8 @@ SEED = 11
 #: Lattice edges that a task keeps before it starts anew, characters that new lattices are built for at a time,
 #: and characters of texts that are sampled together.
 MOST_EDGES, LATTICE_CHARS, SAMPLE_CHARS = 3_000_000, 200_000, 500_000
+#: The trie's edges are found by a hash of so many bits.
+SLOT_BITS = 20
 #: A unit is a word with the blanks before it, however long.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 
@@ -62,7 +65,9 @@ class PieceSampler:
         pieces = load_pieces(model)
         self.size, self.bytes = pieces.size, pieces.bytes
         best = max(pieces.scores.values())
-        self.text = {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.text = np.full(self.size, None, object)  # bytes of each piece
+        for b, i in enumerate(self.bytes):
+            self.text[i] = bytes([b])
         edges: dict[tuple[int, str], int] = {}
         ids, weights = [-1], [0.0]
         for piece, score in pieces.scores.items():
@@ -81,14 +86,37 @@ class PieceSampler:
         keys = np.array([node * 0x110000 + ord(char) for node, char in edges])
         order = np.argsort(keys)
         self.keys, self.children = keys[order], np.array(list(edges.values()))[order]
+        # Where a hash leads among the keys; -1 if several keys share it.
+        slots, first, shared = np.unique(self.slot(self.keys), return_index=True, return_counts=True)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slots[slots] = np.where(shared > 1, -1, first)
         self.clear()
 
     def clear(self) -> None:
         self.ends: dict[str, int] = {}  # last place of each unit
-        self.places = 0
+        self.places = self.edges = 0  # how many; the columns below have room for more
         self.heads = np.empty(0, np.int32)  # first edge into each place
         self.shares, self.back, self.piece = np.empty(0, np.float32), np.empty(0, np.int32), np.empty(0, np.int32)
 
+    def append(self, name: str, at: int, values: np.ndarray) -> None:
+        """Write values at the end of a column, which grows by half or more when it is full."""
+        column = getattr(self, name)
+        if at + len(values) > len(column):
+            column = np.concatenate([column[:at], np.empty(max(at // 2, len(values)), column.dtype)])
+            setattr(self, name, column)
+        column[at:at + len(values)] = values
+
+    @staticmethod
+    def slot(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * STEP >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+    def places_of(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is in self.keys, or any place if it is not there."""
+        at = self.slots[self.slot(keys)]
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.minimum(np.searchsorted(self.keys, keys[shared]), len(self.keys) - 1)
+        return at
+
     def matches(self, chars: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, trie node) of every piece found in chars that ends by its start's limit."""
         start, node, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), []
@@ -96,7 +124,7 @@ class PieceSampler:
             inside = start + k < limit[start]
             start, node = start[inside], node[inside]
             key = node * 0x110000 + chars[start + k]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            at = self.places_of(key)
             known = self.keys[at] == key
             start, node = start[known], self.children[at[known]]
             whole = self.ids[node] >= 0
@@ -140,24 +168,27 @@ class PieceSampler:
             more = heads[counts > k] + k
             share[more] += share[more - 1]
         share[heads + counts - 1] = 1
-        self.heads = np.r_[self.heads, (len(self.shares) + heads).astype(np.int32)]
-        self.shares = np.r_[self.shares, share.astype(np.float32)]
-        self.back = np.r_[self.back, np.where(start == first[start], -1, self.places + start).astype(np.int32)]
-        self.piece = np.r_[self.piece, piece.astype(np.int32)]
+        self.append("heads", self.places, self.edges + heads)
+        self.append("shares", self.edges, share)
+        self.append("back", self.edges, np.where(start == first[start], -1, self.places + start))
+        self.append("piece", self.edges, piece)
+        self.edges += len(start)
         self.ends.update(zip(units, (self.places + lasts).tolist()))
         self.places += len(chars)
 
     def sample(self, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
         """Backward sampling: the drawn pieces of each text."""
-        if len(self.shares) > MOST_EDGES:
+        if self.edges > MOST_EDGES:
             self.clear()
-        units = [UNIT.findall(t) for t in texts]
-        ends = self.ends
-        new = list({u: None for own in units for u in own if u not in ends})
-        for some in groups_of_texts(new, LATTICE_CHARS):
-            self.add_lattices(some)
-        at = np.array([ends[u] for own in units for u in own], np.int64)
-        counts = np.array([len(own) for own in units])
+        found = [UNIT.findall(t) for t in texts]
+        units, ends = list(chain.from_iterable(found)), self.ends
+        new = [u for u in dict.fromkeys(units) if u not in ends]
+        borders = np.flatnonzero(np.diff(np.cumsum(np.fromiter(map(len, new), np.int64, len(new))) // LATTICE_CHARS)) + 1
+        for a, b in zip([0, *borders], [*borders, len(new)]):
+            if a < b:
+                self.add_lattices(new[a:b])
+        at = np.fromiter(map(ends.__getitem__, units), np.int64, len(units))
+        counts = np.array([len(own) for own in found])
         firsts = np.cumsum(counts) - counts
         seed = np.repeat(np.array(seeds, np.uint64), counts) + (np.arange(len(at)) - np.repeat(firsts, counts)).astype(np.uint64) * STEP
         unit, taken = np.arange(len(at)), []
@@ -192,8 +223,8 @@ class PieceSampler:
         out[np.repeat(pieces >= self.size, counts)] = [b for s in spelled for b in s]
         return out
 
-    def decode(self, pieces: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, pieces)).decode("utf-8", "surrogatepass")[1:]
+    def decode(self, pieces: Sequence[int] | np.ndarray) -> str:
+        return b"".join(self.text[np.asarray(pieces, np.int64)].tolist()).decode("utf-8", "surrogatepass")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -214,7 +245,7 @@ def _encode(model: str) -> Callable[[list[str | None], list], dict[str, list]]:
         return {
             "pieces": [None if t is None else p.astype(np.int32) for t, p in zip(texts, drawn)],
             "n_pieces": [len(p) for p in drawn],
-            "lossless": [sampler.decode(p.tolist()) == (t or "") for t, p in zip(texts, drawn)],
+            "lossless": [sampler.decode(p) == (t or "") for t, p in zip(texts, drawn)],
         }
 
     return run
@@ -232,7 +263,7 @@ def decode_pieces(rows: DataFrame, pieces: str = "pieces", text: str = "text", m
     """Append the text that each row's pieces spell."""
     @F.pandas_udf(StringType())
     def decode(column: pd.Series) -> pd.Series:
-        return column.map(lambda p: None if p is None else _sampler(model).decode(p.tolist()))
+        return column.map(lambda p: None if p is None else _sampler(model).decode(p))
 
     return rows.withColumn(text, decode(pieces))
 
